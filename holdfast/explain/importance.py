@@ -1,60 +1,63 @@
 """Which inputs matter to a model, by its own account and by all three methods together."""
 
 import logging
-import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.explain.contributions import summarise_contributions, with_contributions
 from holdfast.explain.permutation import permutation_importance
+from holdfast.functions import numeric, sql
 from holdfast.models.conversion import open_model
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import VectorModel
 from holdfast.models.trees import TreeEnsemble
-from holdfast.operators.columns import Roles
+from holdfast.operators.columns import Roles, aggregate, over, with_formulas
 from holdfast.operators.splitting import DEFAULT_SEED, sample_rows
 from holdfast.runtime import in_parallel, small_table, spread
+from holdfast.sources.saved_models import node_table, term_table
 
 logger = logging.getLogger(__name__)
 
 METHODS = ("model", "permutation", "shap")
 
 
-def built_in_importance(
-    model: LinearModel | TreeEnsemble | VectorModel, features: Sequence[str] = ()
-) -> dict[str, tuple[float, int | None]]:
-    """Each input's importance and, where the model lists its splits, their number.
+def split_importance(nodes: DataFrame, features: Sequence[str] = ()) -> DataFrame:
+    """From a table of tree nodes: each feature's mean split gain, scaled so that all sum to 1.
 
-    A linear term has its absolute weight. A tree feature has the mean gain of its splits, scaled so that
-    all sum to 1; listed ``features`` without splits have 0. An MLlib model reports for itself.
+    Listed ``features`` that no split uses get 0.
     """
-    if isinstance(model, LinearModel):
-        return {term.name: (abs(term.weight), None) for term in model.terms}
-    if isinstance(model, VectorModel):
-        reported = next((a for a in ("featureImportances", "coefficients") if hasattr(model.model, a)), None)
-        values = getattr(model.model, reported).toArray().tolist() if reported else [0.0] * len(model.inputs)
-        return {name: (abs(value), None) for name, value in zip(model.inputs, values, strict=True)}
-
-    gains: dict[str, list[float]] = {feature: [] for feature in features}
-    for split in model.splits:
-        gains.setdefault(split.feature, []).append(split.gain)
-    means = {feature: statistics.fmean(found or [0]) for feature, found in gains.items()}
-    total = sum(means.values()) or 1
-    return {feature: (mean / total, len(gains[feature])) for feature, mean in means.items()}
-
-
-def rank_inputs(
-    spark: SparkSession, models: Mapping[str, LinearModel | TreeEnsemble | VectorModel], features: Sequence[str] = ()
+    unused = small_table(nodes.sparkSession, [(feature, None) for feature in features], "feature string, gain double")
+    gains = nodes.where("kind != 'leaf'").select("feature", "gain").unionByName(unused)
+    means = aggregate(gains, ["feature"], {"split_count": "int(count(gain))", "gain": "avg(gain)"})
+    share = numeric.ratio("gain", f"sum(gain) {over([])}")
+    return means.selectExpr("feature AS input_name", "split_count", f"{share} AS importance")
+
+
+def term_importance(terms: DataFrame) -> DataFrame:
+    """From a table of linear terms: each term's absolute weight."""
+    figures = {"input_name": "term", "split_count": "int(NULL)", "importance": "abs(weight)"}
+    return terms.where("kind != 'intercept'").selectExpr(*sql.aliased(figures))
+
+
+def model_importance(
+    spark: SparkSession, model: LinearModel | TreeEnsemble | VectorModel, features: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``built_in_importance`` of named models, with each input's ``place``. Ties go to the smaller name."""
-    rows = []
-    for model_name, model in models.items():
-        ranking = sorted(built_in_importance(model, features).items(), key=lambda item: (-item[1][0], item[0]))
-        for place, (input_name, (importance, split_count)) in enumerate(ranking, start=1):
-            rows.append((model_name, input_name, split_count, importance, place, place <= 10))
-    layout = "model string, input_name string, split_count int, importance double, place int, in_top_ten boolean"
-    return small_table(spark, rows, layout)
+    """A model's own account of its inputs. An MLlib model gives importances, else coefficients, else zeros."""
+    if isinstance(model, LinearModel):
+        return term_importance(term_table(spark, model))
+    if isinstance(model, TreeEnsemble):
+        return split_importance(node_table(spark, model), features)
+    reported = next((name for name in ("featureImportances", "coefficients") if hasattr(model.model, name)), None)
+    values = getattr(model.model, reported).toArray().tolist() if reported else [0.0] * len(model.inputs)
+    rows = [(name, None, abs(value)) for name, value in zip(model.inputs, values, strict=True)]
+    return small_table(spark, rows, "input_name string, split_count int, importance double")
+
+
+def rank_inputs(importances: DataFrame) -> DataFrame:
+    """Add each input's ``place`` among one model's inputs, ties going to the smaller name, and ``in_top_ten``."""
+    placed = with_formulas(importances, {"place": f"row_number() {over([], ['importance DESC', 'input_name'])}"})
+    return with_formulas(placed, {"in_top_ten": "place <= 10"})
 
 
 def importances_by_method(
@@ -73,7 +76,7 @@ def importances_by_method(
     spark = rows.sparkSession
 
     def own_account() -> list:
-        return [(name, value) for name, (value, _) in built_in_importance(model).items()]
+        return model_importance(spark, model).select("input_name", "importance").collect()
 
     def permutation() -> list:
         drops = permutation_importance(rows, model, roles, model.inputs, repeats, seed=seed)

@@ -63,7 +63,7 @@ def boost_until_no_gain(
     data = training_set(preparation.transform(train), roles)
     validation = spread(cut_lineage(preparation.transform(validation)))
 
-    budget = min(family.trees, 2 * max(patience, 1))
+    budget = min(family.trees, BUDGET_GROWTH * max(patience, 1))
     while True:
         model = open_model(train.sparkSession, data.fit(dataclasses.replace(family, trees=budget)))
         aucs = staged_roc_auc(model, validation, roles.label)

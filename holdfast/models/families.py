@@ -34,7 +34,7 @@ class Logistic(Family):
     c: float = 1.0
     penalty: str = "l2"
     iteration_limit: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
 
     def __post_init__(self) -> None:
         if self.penalty not in _L1_SHARE or self.c <= 0:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import numeric, sql
 from holdfast.models.families import Family
-from holdfast.operators.columns import Roles, numeric_columns, require_columns, with_formulas
+from holdfast.operators.columns import Roles, numeric_columns, require_columns, with_costly_formula, with_formulas
 from holdfast.operators.splitting import balanced_weight, class_sizes
 from holdfast.runtime import CONCURRENT_JOBS, cut_lineage, shared_folder
 from holdfast.stages.base import Step
@@ -42,9 +42,9 @@ class VectorModel(Step):
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Add ``probability`` to rows whose inputs are assembled in ``features`` already."""
-        scored = self.model.transform(vectors)
+        scored = self.model.transform(vectors).withColumn("probability", vector_to_array("probability"))
         # A tree that has only seen class 0 gives a single probability.
-        return scored.withColumn("probability", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
+        return with_costly_formula(scored, "probability", "coalesce(get(probability, 1), 0D)")
 
 
 @dataclass(eq=False)
@@ -55,8 +55,9 @@ class Classifier(Step):
     scorer: Step
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prepared = self.preparation.transform(dataset.selectExpr("*", "struct(*) AS _raw"))
-        return self.scorer.transform(prepared).select("_raw.*", "probability")
+        copies = {f"_raw{i}": sql.name(column) for i, column in enumerate(dataset.columns)}
+        scored = self.scorer.transform(self.preparation.transform(with_formulas(dataset, copies)))
+        return scored.selectExpr(*(f"{copy} AS {column}" for copy, column in copies.items()), "probability")
 
 
 @dataclass(frozen=True)

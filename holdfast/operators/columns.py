@@ -1,13 +1,17 @@
 """Column roles, table checks and projections that the other operators build on."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from holdfast.functions import sql
+from holdfast.functions import numeric, sql
+
+# More columns than this are aggregated as rows, since Spark would take longer to compile the aggregates
+# of so many columns than to run them.
+SIDE_BY_SIDE_COLUMNS = 20
 
 
 @dataclass(frozen=True)
@@ -87,6 +91,16 @@ def summarise[Key](df: DataFrame, aggregates: Mapping[Key, Iterable[str]]) -> di
     return {key: tuple(values) for key, values in zip(aggregates, row, strict=True)}
 
 
+def column_statistics(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> dict[str, tuple]:
+    """The same aggregates, written over ``{0}``, for each numeric column, in one pass."""
+    if len(columns) > SIDE_BY_SIDE_COLUMNS:
+        cells = df.selectExpr(f"posexplode({numeric.numbers(columns)}) AS (position, value)")
+        figures = f"struct({', '.join(formula.format('value') for formula in aggregates)})"
+        if found := dict(aggregate(cells, ["position"], {"figures": figures}).collect()):
+            return {column: tuple(found[position]) for position, column in enumerate(columns)}
+    return summarise(df, {c: [formula.format(numeric.number(c)) for formula in aggregates] for c in columns})
+
+
 def over(by: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
     """A window clause that partitions by columns and orders by SQL expressions."""
     keys, ordering = ", ".join(sql.names(by)), ", ".join(order)

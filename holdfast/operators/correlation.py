@@ -1,14 +1,15 @@
 """Correlation between all pairs of numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.operators import lookups
-from holdfast.operators.columns import aggregate, summarise
+from holdfast.operators.columns import aggregate, column_statistics, summarise
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import cut_lineage, small_table
 
@@ -65,31 +66,28 @@ def _centred_ranks(values: DataFrame) -> DataFrame:
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The correlations of many columns, nulls counting as 0; NaN wherever a column is constant.
 
-    Each task multiplies its own centred rows as a matrix, and Spark sums the products row by row.
+    Each task multiplies its own centred rows as a matrix, and Spark sums those products cell by cell.
     """
-    filled = [f"coalesce({numeric.number(column)}, 0D)" for column in columns]
-    cells = df.selectExpr(f"posexplode({sql.array(filled)}) AS (position, value)")
-    means, varies = np.zeros(len(columns)), np.zeros(len(columns), dtype=bool)
-    moments = {"mean": "avg(value)", "varies": "min(value) < max(value)"}
-    for row in aggregate(cells, ["position"], moments).collect():
-        means[row.position], varies[row.position] = row.mean, row.varies
-
-    def cross_products(batches):
-        import pyarrow as pa
-
-        total = np.zeros((len(means), len(means)))
+    width = len(columns)
+    if width == 0:
+        return np.empty((0, 0))
+    filled = df.selectExpr(*sql.aliased({column: f"coalesce({numeric.number(column)}, 0D)" for column in columns}))
+    moments = column_statistics(filled, columns, ["coalesce(avg({0}), 0D)", "(min({0}) < max({0})) IS TRUE"])
+    means, varies = (np.array(figures) for figures in zip(*moments.values(), strict=True))
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
         for batch in batches:
-            centred = batch.column(0).flatten().to_numpy().reshape(-1, len(means)) - means
+            centred = batch.column(0).flatten().to_numpy().reshape(-1, width) - means
             total += centred.T @ centred
-        first, second = np.triu_indices(len(means))
-        yield pa.record_batch([first, second, total[first, second]], ["first", "second", "product"])
-
-    partial = df.selectExpr(f"{sql.array(filled)} AS cells").mapInArrow(
-        cross_products, "first bigint, second bigint, product double"
-    )
-    summed = aggregate(partial, ["first", "second"], {"product": "sum(product)"}).toArrow()
-    first, second, product = (column.to_numpy() for column in summed.columns)
-    products = np.zeros((len(columns), len(columns)))
-    products[first, second] = products[second, first] = product
+        upper = np.triu_indices(width)
+        yield pa.record_batch([*upper, total[upper]], ["a", "b", "product"])
+
+    cells = filled.selectExpr(f"{sql.array(sql.names(columns))} AS cells")
+    partial = cells.mapInArrow(cross_products, "a bigint, b bigint, product double")
+    summed = aggregate(partial, ["a", "b"], {"product": "sum(product)"}).toArrow()
+    a, b, product = (column.to_numpy() for column in summed.columns)
+    products = np.zeros((width, width))
+    products[a, b] = products[b, a] = product
     lengths = np.where(varies, np.sqrt(np.diag(products)), np.nan)
     return np.clip(products / np.outer(lengths, lengths), -1.0, 1.0)

@@ -86,7 +86,6 @@ QUICK_BOOSTING = {"kind": "boosted", "trees": 10, "max_depth": 3, "learning_rate
 QUICK_MODELS = {
     "logistic": {
         "kind": "logistic",
-        "tolerance": 1e-4,
         "grids": {"wide": {"c": [0.1, 10.0]}, "narrow": {"c": [0.5, 2.0]}},
     },
     "forest": {
@@ -107,7 +106,7 @@ QUICK_MODELS = {
 }
 
 QUICK_F1_MODELS = {
-    "logistic": {"kind": "logistic", "tolerance": 1e-4, "grids": {"f1": {"degree": [1, 2]}}},
+    "logistic": {"kind": "logistic", "grids": {"f1": {"degree": [1, 2]}}},
     "forest": {"kind": "forest", "trees": 20, "grids": {"f1": {"degree": [1, 2]}}},
     "tree": {"kind": "tree", "min_leaf_rows": 20, "grids": {"f1": {"degree": [1, 2]}}},
     "boosted": {**QUICK_BOOSTING, "grids": {"f1": {"degree": [1, 2]}}},

@@ -31,14 +31,3 @@ FEATURES = [column for column in CUSTOMER_COLUMNS if column not in ROLES.columns
 NUMERIC = [column for column in FEATURES if CUSTOMER_COLUMNS[column] != "string"]
 DOUBLES = [column for column in FEATURES if CUSTOMER_COLUMNS[column] == "double"]
 TEXT = [column for column in FEATURES if CUSTOMER_COLUMNS[column] == "string"]
-
-# Streams need their schemas declared: refreshed customer rows, scoring requests and logged scores.
-FEED_SCHEMA = (
-    "feed_id bigint, customer_id bigint, as_of timestamp_ntz, arrived_at timestamp_ntz, "
-    + "".join(f"{column} {CUSTOMER_COLUMNS[column]}, " for column in FEATURES)
-    + "support_note string"
-)
-REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, customer_id bigint, payload string"
-SCORE_LOG_SCHEMA = (
-    "score_id bigint, customer_id bigint, model_name string, scored_at timestamp_ntz, y_prob double, y_true int"
-)

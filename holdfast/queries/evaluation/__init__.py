@@ -8,13 +8,13 @@ from holdfast.models.calibration import calibration_gain, fit_sigmoids
 from holdfast.operators import curves, errors, metrics
 from holdfast.plans.evaluation import evaluate
 from holdfast.presets import SHOP, rules
-from holdfast.presets.tables import FEATURES, NUMERIC, SCORE_LOG_SCHEMA
+from holdfast.presets.tables import FEATURES, NUMERIC
 from holdfast.queries import table, table_path
 from holdfast.runtime import cut_lineage, scratch_folder
 from holdfast.sources.files import write_csv, write_parquet
 from holdfast.sources.saved_models import load_trees
 from holdfast.streaming.files import FileStream
-from holdfast.streaming.monitoring import monitor_models
+from holdfast.streaming.monitoring import SCORE_LOG_SCHEMA, monitor_models
 
 _MODEL = ["model_name"]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.explain import contributions, permutation
-from holdfast.explain.importance import rank_inputs
+from holdfast.explain.importance import rank_inputs, split_importance, term_importance
 from holdfast.models.trees import TreeEnsemble
 from holdfast.operators.cleaning import deduplicate, labelled
 from holdfast.plans.scoring import flagged_customers
@@ -29,8 +29,9 @@ def _per_customer_and_feature(explained: DataFrame) -> DataFrame:
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved models' inputs, by split gain for the trees and absolute weight for the linear model."""
-    models = {"trees": _trees(spark, data_dir), "linear": load_linear(spark, table_path(data_dir, "linear_terms"))}
-    ranking = rank_inputs(spark, models, FEATURES)
+    trees = rank_inputs(split_importance(table(spark, data_dir, "tree_nodes"), FEATURES))
+    linear = rank_inputs(term_importance(table(spark, data_dir, "linear_terms")))
+    ranking = cut_lineage(trees.selectExpr("'trees' AS model", "*").union(linear.selectExpr("'linear'", "*")))
     write_csv(ranking, scratch_folder(spark, "importance"))
     return ranking
 

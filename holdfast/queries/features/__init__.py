@@ -8,7 +8,7 @@ from holdfast.operators.columns import aggregate
 from holdfast.operators.quantiles import with_percentile_rank
 from holdfast.plans.preparation import build_features
 from holdfast.presets import SHOP, recipes, rules
-from holdfast.presets.tables import FEED_SCHEMA, NUMERIC
+from holdfast.presets.tables import NUMERIC
 from holdfast.queries import table, table_path
 from holdfast.runtime import cut_lineage, scratch_folder
 from holdfast.stages.arithmetic import Arithmetic
@@ -19,7 +19,7 @@ from holdfast.stages.recipe import Recipe
 from holdfast.stages.rules import Bins, CompositeScores, Flags, Segments
 from holdfast.stages.scaling import ZScores
 from holdfast.streaming.files import FileStream
-from holdfast.streaming.scoring import feature_stream
+from holdfast.streaming.scoring import feature_stream, feed_schema
 
 _RISK_SCORE = {"churn_risk_score": rules.SCORES["churn_risk_score"]}
 
@@ -141,6 +141,6 @@ def stream_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder = scratch_folder(spark, "feed-features")
     recipe.fit(table(spark, data_dir, "shoppers")).save(f"{folder}/recipe")
-    feed = FileStream(table_path(data_dir, "shopper_feed"), FEED_SCHEMA, f"{folder}/progress")
+    feed = FileStream(table_path(data_dir, "shopper_feed"), feed_schema(SHOP), f"{folder}/progress")
     features = feature_stream(spark, feed, f"{folder}/recipe", f"{folder}/features")
     return features.selectExpr("feed_id", "customer_id", "tenure AS tenure_filled", *built)

@@ -1,5 +1,7 @@
 """Checking and loading the shop's CSV exports."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.exports import check_files
@@ -22,5 +24,6 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the exports to an evaluated model in six stored stages, and give each stage's key figures."""
-    return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), SHOP_QUICK).complete()
+    """Go from the exports to an evaluated logistic or forest model in six stored stages, and give their figures."""
+    settings = dataclasses.replace(SHOP_QUICK, models={name: SHOP_QUICK.models[name] for name in ("logistic", "forest")})
+    return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), settings).complete()

@@ -6,13 +6,12 @@ from holdfast.operators.campaigns import top_share
 from holdfast.operators.cleaning import deduplicate
 from holdfast.plans import scoring
 from holdfast.presets import SHOP, rules
-from holdfast.presets.tables import FEED_SCHEMA, REQUEST_SCHEMA
 from holdfast.queries import table, table_path
 from holdfast.runtime import scratch_folder
 from holdfast.sources.saved_models import load_linear, load_trees
 from holdfast.stages.rules import Segments
 from holdfast.streaming.files import FileStream
-from holdfast.streaming.scoring import answer_stream, upsert_scores
+from holdfast.streaming.scoring import answer_stream, feed_schema, request_schema, upsert_scores
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def score_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as a stream that can stop and resume without losing or doubling answers."""
     folder = scratch_folder(spark, "request-stream")
-    requests = FileStream(table_path(data_dir, "score_requests"), REQUEST_SCHEMA, f"{folder}/progress")
+    requests = FileStream(table_path(data_dir, "score_requests"), request_schema(SHOP), f"{folder}/progress")
     answers = answer_stream(spark, requests, table_path(data_dir, "tree_nodes"), f"{folder}/answers", SHOP)
     return answers.drop("received_at")
 
@@ -59,6 +58,6 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed's increments into a table of every customer's current churn risk."""
     folder = scratch_folder(spark, "current-scores")
-    feed = FileStream(table_path(data_dir, "shopper_feed"), FEED_SCHEMA, f"{folder}/progress")
+    feed = FileStream(table_path(data_dir, "shopper_feed"), feed_schema(SHOP), f"{folder}/progress")
     current = upsert_scores(spark, feed, table_path(data_dir, "tree_nodes"), f"{folder}/scores", SHOP)
     return current.selectExpr("customer_id", "feed_id", "date(as_of) AS as_of_date", "probability", "flagged")

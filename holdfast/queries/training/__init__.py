@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.explain.importance import rank_inputs
+from holdfast.explain.importance import model_importance, rank_inputs
 from holdfast.functions import sql
 from holdfast.models import preparations, validation
 from holdfast.models.conversion import open_model
@@ -46,7 +46,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, preparation: Preparatio
     together(
         spark,
         lambda: model.save(f"{folder}/model"),
-        lambda: write_csv(rank_inputs(spark, {type(family).__name__: model.scorer}), f"{folder}/importance"),
+        lambda: write_csv(rank_inputs(model_importance(spark, model.scorer)), f"{folder}/importance"),
     )
     scored = model.transform(_test_rows(spark, data_dir)).select(*ROLES.columns, "probability")
     return apply_thresholds(scored, {"prediction": SHOP.threshold})

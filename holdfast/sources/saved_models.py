@@ -1,35 +1,39 @@
-"""Loading models: those that this package saved, and those that other tools exported as tables."""
+"""Loading models, and the two table layouts in which models are exchanged with other tools."""
 
-from pyspark.sql import Row, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.models.linear import LinearModel, Term
 from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.operators.columns import require_columns
-from holdfast.runtime import collect_bounded
+from holdfast.runtime import collect_bounded, small_table
 from holdfast.sources.files import matching_paths, require_path
 from holdfast.stages.base import Step
 
 MAX_MODEL_ROWS = 1_000_000
 
-_SPLIT_COLUMNS = ("feature", "threshold", "category", "missing_left", "gain")
-NODE_COLUMNS = ("tree_no", "node_no", "kind", "leaf_value", "cover", *_SPLIT_COLUMNS)
-TERM_COLUMNS = ("term", "kind", "feature", "category", "center", "spread", "weight")
+# A node's kind is numeric, category or leaf. The root is node 1, and node n has the children 2n (left)
+# and 2n + 1 (right). See ``Node`` for the other columns.
+NODE_LAYOUT = (
+    "tree_no int, node_no bigint, kind string, feature string, threshold double, category string, "
+    "missing_left boolean, leaf_value double, cover double, gain double"
+)
+# A term's kind is intercept, numeric or category. See ``Term`` for the other columns.
+TERM_LAYOUT = "term string, kind string, feature string, category string, center double, spread double, weight double"
 
 
 def load_model(spark: SparkSession, path: str) -> Step:
-    """Whichever kind of model is at ``path``."""
+    """Whichever kind of model is at ``path``: one that this package saved, or a table of nodes or terms."""
     if matching_paths(spark, f"{require_path(spark, path)}/metadata"):
         return Step.load(path)
     return load_trees(spark, path) if "tree_no" in spark.read.parquet(path).columns else load_linear(spark, path)
 
 
 def load_trees(spark: SparkSession, path: str) -> TreeEnsemble:
-    """Boosted trees from a Parquet table of ``NODE_COLUMNS``.
-
-    ``kind`` is ``numeric``, ``category`` or ``leaf``. The root is node 1, and node n has the children 2n
-    (left) and 2n + 1 (right).
-    """
-    nodes = {(row.tree_no, row.node_no): row for row in _model_rows(spark, path, NODE_COLUMNS)}
+    """Boosted trees from a Parquet table in the ``NODE_LAYOUT``."""
+    nodes = {(row.tree_no, row.node_no): row for row in _model_rows(spark, path, NODE_LAYOUT)}
 
     def build(tree_no: int, node_no: int) -> Node:
         row = nodes.get((tree_no, node_no))
@@ -41,7 +45,7 @@ def load_trees(spark: SparkSession, path: str) -> TreeEnsemble:
             row.cover,
             feature=row.feature,
             threshold=row.threshold,
-            category=row.category if row.kind == "category" else None,
+            category=_category(row),
             missing_left=row.missing_left,
             gain=row.gain,
             left=build(tree_no, 2 * node_no),
@@ -52,17 +56,42 @@ def load_trees(spark: SparkSession, path: str) -> TreeEnsemble:
 
 
 def load_linear(spark: SparkSession, path: str) -> LinearModel:
-    """A logistic model from a Parquet table of ``TERM_COLUMNS``: an ``intercept``, ``numeric`` and ``category`` rows."""
-    rows = sorted(_model_rows(spark, path, TERM_COLUMNS))
-    terms = [
-        Term(row.term, row.feature, row.weight, row.center, row.spread, row.category if row.kind == "category" else None)
-        for row in rows
-        if row.kind != "intercept"
-    ]
+    """A logistic model from a Parquet table in the ``TERM_LAYOUT``."""
+    rows = sorted(_model_rows(spark, path, TERM_LAYOUT))
+    terms = [Term(r.term, r.feature, r.weight, r.center, r.spread, _category(r)) for r in rows if r.kind != "intercept"]
     return LinearModel(float(sum(row.weight for row in rows if row.kind == "intercept")), terms)
 
 
-def _model_rows(spark: SparkSession, path: str, columns: tuple[str, ...]) -> list[Row]:
+def node_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
+    """The trees in the ``NODE_LAYOUT``."""
+
+    def rows(node: Node, tree_no: int, node_no: int) -> Iterator[tuple]:
+        kind = "leaf" if node.is_leaf else _kind(node.category)
+        test = node.feature or "", node.threshold, node.category or "", node.missing_left
+        yield tree_no, node_no, kind, *test, node.value, node.cover, node.gain
+        if not node.is_leaf:
+            yield from rows(node.left, tree_no, 2 * node_no)
+            yield from rows(node.right, tree_no, 2 * node_no + 1)
+
+    return small_table(spark, [row for i, tree in enumerate(model.trees) for row in rows(tree, i, 1)], NODE_LAYOUT)
+
+
+def term_table(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """The model in the ``TERM_LAYOUT``."""
+    terms = [(t.name, _kind(t.category), t.feature, t.category or "", t.center, t.spread, t.weight) for t in model.terms]
+    return small_table(spark, [("intercept", "intercept", "", "", 0.0, 1.0, model.intercept), *terms], TERM_LAYOUT)
+
+
+def _kind(category: str | None) -> str:
+    return "numeric" if category is None else "category"
+
+
+def _category(row: Row) -> str | None:
+    return row.category if row.kind == "category" else None
+
+
+def _model_rows(spark: SparkSession, path: str, layout: str) -> list[Row]:
+    columns = StructType.fromDDL(layout).names
     table = require_columns(spark.read.parquet(require_path(spark, path)), columns)
     rows = collect_bounded(table.select(*columns), MAX_MODEL_ROWS, f"rows in the model at {path}")
     if not rows:

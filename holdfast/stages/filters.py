@@ -6,8 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from holdfast.functions import numeric
-from holdfast.operators.columns import aggregate, nan_to_null, numeric_columns, with_formulas
+from holdfast.operators.columns import column_statistics, nan_to_null, numeric_columns, with_formulas
 from holdfast.operators.correlation import pearson_matrix
 from holdfast.operators.profile import column_overview
 from holdfast.stages.base import Learner, Step
@@ -71,10 +70,8 @@ class VarianceFilter(Learner):
     exclude: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> ColumnChoice:
-        columns = numeric_columns(dataset, self.exclude)
-        cells = dataset.selectExpr(f"posexplode({numeric.numbers(columns)}) AS (position, value)")
-        found = dict(aggregate(cells, ["position"], {"variance": "var_pop(value)"}).collect())
-        variances = {column: found.get(position) for position, column in enumerate(columns)}
+        found = column_statistics(dataset, numeric_columns(dataset, self.exclude), ["var_pop({0})"])
+        variances = {column: variance for column, (variance,) in found.items()}
         return ColumnChoice(variances, [c for c, v in variances.items() if v is None or v <= self.threshold])
 
 

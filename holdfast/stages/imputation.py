@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from holdfast.functions import numeric, sql
-from holdfast.operators.columns import aggregate, numeric_columns, summarise
+from holdfast.functions import sql
+from holdfast.operators.columns import aggregate, column_statistics, numeric_columns
 from holdfast.operators.quantiles import column_quantiles, level_counts, value_counts
 from holdfast.runtime import together
 from holdfast.stages.base import Learner, Projection, changed_cells
@@ -63,7 +63,7 @@ class Impute(Learner):
         medians, means, number_modes, text_modes = together(
             dataset.sparkSession,
             lambda: column_quantiles(dataset, by_median, [0.5]),
-            lambda: summarise(dataset, {column: [f"avg({numeric.number(column)})"] for column in by_mean}),
+            lambda: column_statistics(dataset, by_mean, ["avg({0})"]),
             lambda: _modes(value_counts(dataset, numbers)) if numbers else {},
             lambda: _modes(level_counts(dataset, texts)) if texts else {},
         )

@@ -1,10 +1,12 @@
 """Exact percentile ranks against the training distribution, also for values that it never held."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions import numeric, sql
 from holdfast.operators.columns import aggregate, with_formulas
@@ -13,8 +15,8 @@ from holdfast.operators.quantiles import AVERAGE_RANK, ranked, value_counts
 from holdfast.runtime import cut_lineage
 from holdfast.stages.base import Learner, Step
 
-# A column with up to this many distinct values is searched as a constant array, without a shuffle.
-INLINE_VALUES = 100_000
+# A column with up to this many distinct values (4 MB) is sent to the tasks, which saves all shuffles.
+INLINE_VALUES = 250_000
 SUFFIX = "_percentile_rank"
 
 
@@ -31,7 +33,7 @@ class RankLookup(Step):
     table: DataFrame | None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        result = with_formulas(dataset, {c + SUFFIX: _search(c, *known) for c, known in self.inline.items()})
+        result = self._searched_ranks(dataset) if self.inline else dataset
         large = [column for column in self.columns if column not in self.inline]
         if not large:
             return result
@@ -43,6 +45,23 @@ class RankLookup(Step):
             result = cut_lineage(look_up(rows, table, ["_value"], broadcast=False).drop("_value"))
         return result.select(*sql.names(dict.fromkeys([*dataset.columns, *(c + SUFFIX for c in self.columns)])))
 
+    def _searched_ranks(self, dataset: DataFrame) -> DataFrame:
+        """Rank each batch of rows by binary search in the training values, which travel with the tasks."""
+        known = [(np.array(values, dtype=float), np.cumsum([0, *counts])) for values, counts in self.inline.values()]
+
+        @F.arrow_udf("array<double>")
+        def search(cells: pa.Array) -> pa.Array:
+            asked = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(known))
+            ranks = np.empty_like(asked)
+            for i, (values, rows_before) in enumerate(known):
+                below, up_to = (rows_before[np.searchsorted(values, asked[:, i], side)] for side in ("left", "right"))
+                ranks[:, i] = np.minimum((below + up_to + 1) / 2 / (rows_before[-1] or np.nan), 1)
+            found = pa.array(ranks.ravel(), mask=(np.isnan(asked) | np.isnan(ranks)).ravel())
+            return pa.ListArray.from_arrays(np.arange(len(asked) + 1, dtype=np.int32) * len(known), found)
+
+        searched = dataset.withColumn("_ranks", search(F.expr(numeric.numbers(self.inline))))
+        return with_formulas(searched, {c + SUFFIX: f"_ranks[{i}]" for i, c in enumerate(self.inline)}, drop=["_ranks"])
+
     def _merged_ranks(self, dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Rank the new values by sorting them in among the training values, with a count of 0."""
         asked = with_formulas(value_counts(dataset, columns), {"row_count": "0L", "is_asked": "true"})
@@ -69,18 +88,3 @@ class PercentileRanks(Learner):
             values.append(row["value"])
             frequencies.append(row["row_count"])
         return RankLookup(columns, inline, None if len(inline) == len(columns) else counts.where(f"NOT {is_inline}"))
-
-
-def _search(column: str, values: Sequence[float], counts: Sequence[int]) -> str:
-    """The rank as a step function, with one step on each training value and one just after it."""
-    if not values:
-        return "double(NULL)"
-    total, below = sum(counts), 0
-    edges, ranks = [], [0.5]
-    for value, count in zip(values, counts, strict=True):
-        edges += [value, math.nextafter(value, math.inf)]
-        ranks += [below + (count + 1) / 2, min(below + count + 0.5, total)]
-        below += count
-    x = numeric.number(column)
-    step = sql.sorted_position(x, sql.double_array(edges), len(edges))
-    return f"IF({x} IS NULL, NULL, get({sql.double_array(ranks)}, {step}) / {total})"

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, Observation
 
 from holdfast.functions import sql
@@ -85,7 +85,10 @@ class FittedRecipe(Step):
 
 @dataclass(eq=False)
 class Recipe(Learner):
-    """Stages by name. Each is fitted on the output of the ones before it."""
+    """Stages by name. Each is fitted on the output of the ones before it.
+
+    A stage may itself be a recipe. As that makes several passes, its input is computed once and stored.
+    """
 
     stages: dict[str, Stage]
 
@@ -107,5 +110,10 @@ class Recipe(Learner):
         return cls(stages)
 
     def _fit(self, dataset: DataFrame) -> FittedRecipe:
-        fitted = Pipeline(stages=list(self.stages.values())).fit(dataset)
-        return FittedRecipe(dict(zip(self.stages, fitted.stages, strict=True)))
+        steps: dict[str, Step] = {}
+        for name, stage in self.stages.items():
+            if steps:
+                dataset = list(steps.values())[-1].transform(dataset)
+                dataset = cut_lineage(dataset) if isinstance(stage, Recipe) else dataset
+            steps[name] = stage.fit(dataset) if isinstance(stage, Estimator) else stage
+        return FittedRecipe(steps)

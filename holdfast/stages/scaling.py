@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
-from holdfast.operators.columns import numeric_columns, summarise
+from holdfast.operators.columns import column_statistics, numeric_columns
 from holdfast.operators.quantiles import column_quantiles
 from holdfast.stages.base import Learner, Projection
 
@@ -64,8 +64,5 @@ class ZScores(Learner):
 
 def _moments(df: DataFrame, columns: Sequence[str], *, sample: bool) -> dict[str, tuple]:
     """Mean and standard deviation. The mean of equal values is that value, free of rounding."""
-
-    def aggregates(x: str) -> list[str]:
-        return [f"IF(min({x}) = max({x}), min({x}), avg({x}))", numeric.deviation(x, sample=sample)]
-
-    return summarise(df, {column: aggregates(numeric.number(column)) for column in columns})
+    mean = "IF(min({0}) = max({0}), min({0}), avg({0}))"
+    return column_statistics(df, columns, [mean, numeric.deviation("{0}", sample=sample)])

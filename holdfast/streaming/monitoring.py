@@ -8,7 +8,9 @@ from holdfast.operators.columns import aggregate, with_formulas
 from holdfast.sources.snapshots import SnapshotTable
 from holdfast.streaming.files import FileStream
 
-_SCHEMA = (
+SCORE_LOG_SCHEMA = "model_name string, scored_at timestamp_ntz, y_prob double, y_true int"
+
+_FIGURES = (
     "model_name string, score_date date, row_count bigint, unscored bigint, flagged bigint, mean_prob double, "
     "tp bigint, fp bigint, fn bigint, tn bigint, precision double, recall double"
 )
@@ -16,7 +18,7 @@ _SCHEMA = (
 
 def daily_figures(folder: str) -> SnapshotTable:
     """The stored table of figures. A day's row count only grows, so the larger one is the newer."""
-    return SnapshotTable(folder, _SCHEMA, keys=["model_name", "score_date"], newest_by=["row_count"])
+    return SnapshotTable(folder, _FIGURES, keys=["model_name", "score_date"], newest_by=["row_count"])
 
 
 def monitor_models(spark: SparkSession, stream: FileStream, output: str, threshold: float) -> DataFrame:

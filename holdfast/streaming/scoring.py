@@ -14,6 +14,20 @@ from holdfast.streaming.files import FileStream
 NEWEST_BY = ("as_of", "feed_id")
 
 
+def _declared(settings: Settings, columns: list[str]) -> str:
+    return ", ".join(f"{sql.name(column)} {settings.columns[column]}" for column in columns)
+
+
+def request_schema(settings: Settings) -> str:
+    """A scoring request: its id, time of arrival and customer, and the features as JSON in ``payload``."""
+    return f"request_id bigint, received_at timestamp_ntz, {_declared(settings, [settings.id_column])}, payload string"
+
+
+def feed_schema(settings: Settings) -> str:
+    """A feed row: an id that rises with arrival, and a customer's features as they were ``as_of`` a time."""
+    return f"feed_id bigint, as_of timestamp_ntz, {_declared(settings, [settings.id_column, *settings.feature_names])}"
+
+
 def answer_stream(spark: SparkSession, stream: FileStream, model_path: str, output: str, settings: Settings) -> DataFrame:
     """Append an answer for every delivered request. It keeps no state, so it equals batch scoring."""
     model = load_model(spark, model_path)
@@ -29,7 +43,7 @@ def feature_stream(spark: SparkSession, stream: FileStream, recipe_path: str, ou
 
 def current_scores(folder: str, settings: Settings) -> SnapshotTable:
     """The stored table of each customer's latest score."""
-    key = f"{sql.name(settings.id_column)} {settings.columns[settings.id_column]}"
+    key = _declared(settings, [settings.id_column])
     schema = f"{key}, feed_id bigint, as_of timestamp_ntz, probability double, flagged int"
     return SnapshotTable(folder, schema, [settings.id_column], NEWEST_BY)
 
@@ -46,6 +60,5 @@ def upsert_scores(spark: SparkSession, stream: FileStream, model_path: str, outp
         scored = model.transform(latest_per_key(increment, table.keys, NEWEST_BY))
         table.merge(apply_thresholds(scored, {"flagged": settings.business_threshold}))
 
-    feed = stream.read(spark).select(*sql.names([settings.id_column, *NEWEST_BY, *settings.feature_names]))
-    stream.run(feed.writeStream.foreachBatch(merge))
+    stream.run(stream.read(spark).writeStream.foreachBatch(merge))
     return table.read(spark)
