@@ -70,5 +70,6 @@ def boost_until_no_gain(
         best = best_round(aucs, patience)
         last = min(family.trees, best + patience)
         if last <= budget:
-            return StoppedBoosting(Classifier(preparation, TreeEnsemble(model.trees[:best])), best, last, aucs[best - 1])
+            shortened = Classifier(preparation, TreeEnsemble(model.trees[:best]))
+            return StoppedBoosting(shortened, best, last, aucs[best - 1])
         budget = min(family.trees, budget * BUDGET_GROWTH)

@@ -51,7 +51,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def score_table(model: VectorModel, vectors: DataFrame, **tags: object) -> DataFrame:
     """A scored table of ``id``, ``y_true`` and ``y_prob``, with a constant column for each tag."""
     constants = sql.aliased({name: sql.literal(value) for name, value in tags.items()})
-    return model.score_vectors(vectors).selectExpr(*constants, "id", "_fold", "label AS y_true", "probability AS y_prob")
+    scored = model.score_vectors(vectors)
+    return scored.selectExpr(*constants, "id", "_fold", "label AS y_true", "probability AS y_prob")
 
 
 @dataclass(frozen=True)

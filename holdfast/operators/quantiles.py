@@ -121,6 +121,7 @@ def _statistics_with_large_groups(
     counts = value_counts(marked.where("_is_large"), sorted(set(medians.values())), by)
     per_column = aggregate(ranked(counts, [*by, "column_name"]), [*by, "column_name"], {"middle": quantile(0.5)})
     picks = {f"_large_{out}": f"max(IF(column_name = {sql.literal(c)}, middle, NULL))" for out, c in medians.items()}
-    both = look_up(aggregate(marked, by, formulas), aggregate(per_column, by, picks), by, broadcast=few, nulls_match=True)
+    large_medians = aggregate(per_column, by, picks)
+    both = look_up(aggregate(marked, by, formulas), large_medians, by, broadcast=few, nulls_match=True)
     merged = {output: f"coalesce({sql.name(output)}, {sql.name('_large_' + output)})" for output in medians}
     return with_formulas(both, merged, drop=picks)

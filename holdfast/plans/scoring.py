@@ -17,7 +17,9 @@ from holdfast.sources.files import write_parquet
 from holdfast.stages.rules import Segments
 
 
-def score_customers(customers: DataFrame, models: Mapping[str, Transformer], folder: str, settings: Settings) -> DataFrame:
+def score_customers(
+    customers: DataFrame, models: Mapping[str, Transformer], folder: str, settings: Settings
+) -> DataFrame:
     """Write and return ``scores``: a row per customer and model, cut at the default and business thresholds.
 
     All models score in the same pass. ``margin`` is null for a model that only gives probabilities.

@@ -75,7 +75,12 @@ F1_MODELS = {
     "boosted": {
         "kind": "boosted",
         "grids": {
-            "f1": {"degree": [1, 2], "trees": [100, 150, 200], "max_depth": [7, 9, 11], "learning_rate": [0.3, 0.5, 0.7]}
+            "f1": {
+                "degree": [1, 2],
+                "trees": [100, 150, 200],
+                "max_depth": [7, 9, 11],
+                "learning_rate": [0.3, 0.5, 0.7],
+            }
         },
     },
 }

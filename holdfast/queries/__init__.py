@@ -6,8 +6,10 @@ folder under the shared checkpoint folder; call the job in ``plans`` or ``stream
 Beside the code of a query, ``<query>.sql`` states the same result in DuckDB's SQL where that is possible.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the packages in this one."""
+    found = {}
+    for package in pkgutil.iter_modules(__path__, f"{__name__}."):
+        functions = inspect.getmembers(import_module(package.name), inspect.isfunction)
+        found |= {name: f for name, f in functions if f.__module__ == package.name and not name.startswith("_")}
+    return found
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The query's SQL statement, if it has one, with each ``{name}`` replaced by ``shared/<name>.sql``."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"

@@ -25,8 +25,9 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _known_cases(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     """The logged cases of known customers, judged at the business threshold, with some of their features."""
-    marked = errors.mark_errors(_log(spark, data_dir), SHOP.business_threshold).select(*_MODEL, "customer_id", "is_error")
-    return errors.with_features(marked, table(spark, data_dir, "shoppers").select("customer_id", *features), "customer_id")
+    marked = errors.mark_errors(_log(spark, data_dir), SHOP.business_threshold)
+    customers = table(spark, data_dir, "shoppers").select("customer_id", *features)
+    return errors.with_features(marked.select(*_MODEL, "customer_id", "is_error"), customers, "customer_id")
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each model's misses and false alarms at five thresholds, and mark the cheapest."""
     priced = metrics.cost_sweep(_log(spark, data_dir), rules.COSTED_THRESHOLDS, by=_MODEL, **rules.ERROR_COSTS)
-    return priced.select(*_MODEL, "threshold", "fn", "fp", "cost", "accuracy", "precision", "recall", "f1", "is_cheapest")
+    figures = ["fn", "fp", "cost", "accuracy", "precision", "recall", "f1"]
+    return priced.select(*_MODEL, "threshold", *figures, "is_cheapest")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ _RISK_SCORE = {"churn_risk_score": rules.SCORES["churn_risk_score"]}
 def lifecycle_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lifecycle stages churn most, and how risky their customers look."""
     filled = ["tenure", "order_count", "day_since_last_order", "warehouse_to_home"]
-    needed = table(spark, data_dir, "shoppers").select("customer_id", "churn", "complain", "satisfaction_score", *filled)
-    customers = cut_lineage(deduplicate(needed))
+    needed = ["customer_id", "churn", "complain", "satisfaction_score", *filled]
+    customers = cut_lineage(deduplicate(table(spark, data_dir, "shoppers").select(*needed)))
     recipe = Recipe(
         {
             "impute": Impute(dict.fromkeys(filled, "median")),
@@ -51,7 +51,7 @@ def arithmetic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = [
         {"name": "order_value", "operation": "product", "operands": ["order_count", "cashback_amount"]},
         {"name": "full_price_orders", "operation": "difference", "operands": ["order_count", "coupon_used"]},
-        {"name": "contact_points", "operation": "sum", "operands": ["number_of_device_registered", "number_of_address"]},
+        {"name": "contact_points", "operation": "sum", "operands": contacts},
         {"name": "growth_power", "operation": "power", "operands": ["order_amount_hike_from_last_year"], "power": 1.5},
         {"name": "cashback_root", "operation": "sqrt", "operands": ["cashback_amount"]},
         {"name": "log_idle_days", "operation": "log", "operands": ["day_since_last_order"]},
@@ -128,7 +128,11 @@ def fitted_ranks_for_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features for arriving feed rows from statistics that were learned once and saved."""
-    by_mode = {"name": "avg_cashback_by_payment_mode", "group_by": "preferred_payment_mode", "column": "cashback_amount"}
+    by_mode = {
+        "name": "avg_cashback_by_payment_mode",
+        "group_by": "preferred_payment_mode",
+        "column": "cashback_amount",
+    }
     built = ["order_count_zscore", by_mode["name"], *_RISK_SCORE]
     recipe = Recipe(
         {

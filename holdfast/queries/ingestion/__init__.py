@@ -25,5 +25,6 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the exports to an evaluated logistic or forest model in six stored stages, and give their figures."""
-    settings = dataclasses.replace(SHOP_QUICK, models={name: SHOP_QUICK.models[name] for name in ("logistic", "forest")})
+    models = {family: SHOP_QUICK.models[family] for family in ("logistic", "forest")}
+    settings = dataclasses.replace(SHOP_QUICK, models=models)
     return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), settings).complete()

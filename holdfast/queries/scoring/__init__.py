@@ -26,9 +26,9 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tenth of the customers with the highest churn risk, in rank order, for a campaign."""
     model = load_trees(spark, table_path(data_dir, "tree_nodes"))
+    scored = model.transform(table(spark, data_dir, "shoppers")).select("customer_id", "margin", "probability")
     # Copies of a customer score alike, so it is the narrow scores that are deduplicated.
-    scored = deduplicate(model.transform(table(spark, data_dir, "shoppers")).select("customer_id", "margin", "probability"))
-    riskiest = top_share(scored, "margin", "customer_id", rules.CAMPAIGN_SHARE)
+    riskiest = top_share(deduplicate(scored), "margin", "customer_id", rules.CAMPAIGN_SHARE)
     return riskiest.select("customer_id", "risk_rank", "probability")
 
 

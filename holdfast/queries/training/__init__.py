@@ -106,7 +106,8 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = CrossValidation(_train_rows(spark, data_dir), ROLES, preparations.standardised)
     search = folds.search(Logistic(), full_grid(_LOGISTIC_GRIDS["wide"]), train_scores=True)
     search.model.save(scratch_folder(spark, "model"))
-    test_auc = curves.measure(as_scored(search.model.transform(_test_rows(spark, data_dir)), ROLES.label)).first().roc_auc
+    tested = as_scored(search.model.transform(_test_rows(spark, data_dir)), ROLES.label)
+    test_auc = curves.measure(tested).first().roc_auc
     rows = [
         (t.settings["penalty"], t.settings["c"], t.mean, t.std, t.train_mean)
         + ((True, test_auc) if t is search.best else (False, None))

@@ -78,7 +78,10 @@ def node_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
 
 def term_table(spark: SparkSession, model: LinearModel) -> DataFrame:
     """The model in the ``TERM_LAYOUT``."""
-    terms = [(t.name, _kind(t.category), t.feature, t.category or "", t.center, t.spread, t.weight) for t in model.terms]
+    terms = [
+        (term.name, _kind(term.category), term.feature, term.category or "", term.center, term.spread, term.weight)
+        for term in model.terms
+    ]
     return small_table(spark, [("intercept", "intercept", "", "", 0.0, 1.0, model.intercept), *terms], TERM_LAYOUT)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 
 from holdfast.functions import sql
 from holdfast.operators.columns import nan_to_null, validate_table
-from holdfast.runtime import small_table
+from holdfast.runtime import cut_lineage, small_table
 from holdfast.stages.arithmetic import Arithmetic, Interactions, Polynomial, Powers
 from holdfast.stages.base import Learner, Stage, Step
 from holdfast.stages.encoding import LevelRates, OneHot
@@ -67,7 +67,8 @@ class FittedRecipe(Step):
         widths, observations = [], []
         for step in [*self.steps.values(), None]:
             nulls = [sql.flag(f"{sql.name(field.name)} IS NULL") for field in df.schema if field.nullable]
-            tallies = {"rows": "1", "nulls": " + ".join(["0", *nulls]), "repairs": step.repaired_cells(df) if step else "0"}
+            repairs = step.repaired_cells(df) if step else "0"
+            tallies = {"rows": "1", "nulls": " + ".join(["0", *nulls]), "repairs": repairs}
             widths.append(len(df.columns))
             observations.append(Observation())
             df = df.observe(observations[-1], *sql.columns({k: f"coalesce(sum({v}), 0)" for k, v in tallies.items()}))

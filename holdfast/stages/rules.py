@@ -71,7 +71,7 @@ class ScoreRanges(_Rules):
         def percentage(formula: str, low: str, high: str) -> str:
             return f"100 * try_divide(double({formula}) - {low}, double({high}) - {low})"
 
-        return {name: percentage(f, sql.literal(low), sql.literal(high)) for name, (f, low, high) in self.scores.items()}
+        return {name: percentage(formula, *map(sql.literal, ends)) for name, (formula, *ends) in self.scores.items()}
 
 
 @dataclass(eq=False)

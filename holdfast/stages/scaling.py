@@ -19,10 +19,10 @@ class Rescale(Projection):
     suffix: str = ""
 
     def formulas(self, df: DataFrame) -> dict[str, str]:
-        return {
-            c + self.suffix: f"({numeric.number(c)} - {sql.literal(center)}) / {sql.literal(spread)}" if spread else "0D"
-            for c, (center, spread) in self.scales.items()
-        }
+        def scaled(column: str, center: float | None, spread: float | None) -> str:
+            return f"({numeric.number(column)} - {sql.literal(center)}) / {sql.literal(spread)}" if spread else "0D"
+
+        return {column + self.suffix: scaled(column, *scale) for column, scale in self.scales.items()}
 
 
 @dataclass(eq=False)

@@ -28,7 +28,9 @@ def feed_schema(settings: Settings) -> str:
     return f"feed_id bigint, as_of timestamp_ntz, {_declared(settings, [settings.id_column, *settings.feature_names])}"
 
 
-def answer_stream(spark: SparkSession, stream: FileStream, model_path: str, output: str, settings: Settings) -> DataFrame:
+def answer_stream(
+    spark: SparkSession, stream: FileStream, model_path: str, output: str, settings: Settings
+) -> DataFrame:
     """Append an answer for every delivered request. It keeps no state, so it equals batch scoring."""
     model = load_model(spark, model_path)
     requests = stream.read(spark)
@@ -48,7 +50,9 @@ def current_scores(folder: str, settings: Settings) -> SnapshotTable:
     return SnapshotTable(folder, schema, [settings.id_column], NEWEST_BY)
 
 
-def upsert_scores(spark: SparkSession, stream: FileStream, model_path: str, output: str, settings: Settings) -> DataFrame:
+def upsert_scores(
+    spark: SparkSession, stream: FileStream, model_path: str, output: str, settings: Settings
+) -> DataFrame:
     """Score the feed's new rows into ``current_scores``, and return that table.
 
     A customer's row with the latest ``as_of``, then the highest ``feed_id``, wins. Only the winners of an

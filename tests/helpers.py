@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
-import importlib
-import inspect
-import pkgutil
+import math
+import random
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -17,15 +16,6 @@ from holdfast import queries
 NAN = float("nan")
 
 
-def all_queries() -> list[queries.Query]:
-    """Every public function of the query packages."""
-    found = []
-    for package in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        functions = inspect.getmembers(importlib.import_module(package.name), inspect.isfunction)
-        found += [f for name, f in functions if f.__module__ == package.name and not name.startswith("_")]
-    return found
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -73,3 +63,20 @@ def pairwise_auc(labels: Sequence, scores: Sequence) -> float:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+PLANTED_COLUMNS = {"id": "bigint", "y": "int", "x": "double", "visits": "int", "noise": "double", "plan": "string"}
+PLANTED_LAYOUT = ", ".join(f"{name} {kind}" for name, kind in PLANTED_COLUMNS.items())
+
+
+def planted_rows(count: int, seed: int) -> list[tuple]:
+    """Made-up customers, some with gaps, whose label follows ``x``, ``visits`` and ``plan``."""
+    generator = random.Random(seed)
+    data = []
+    for number in range(count):
+        x, visits, plan = generator.gauss(0, 1), generator.randrange(6), generator.choice(["basic", "Basic", "a, b"])
+        margin = 2 * x - 0.4 * visits + 1.5 * (plan == "basic")
+        label = int(generator.random() < 1 / (1 + math.exp(-margin)))
+        x, plan = None if number % 23 == 0 else round(x, 3), None if number % 31 == 0 else plan
+        data.append((seed * 10_000 + number, label, x, visits, round(generator.random(), 3), plan))
+    return data

@@ -48,7 +48,8 @@ def saved_model(spark, tiny_dir):
 
 @pytest.fixture(scope="module")
 def customers(tiny_dir):
-    return pandas_table(tiny_dir, "holdout_shoppers").drop_duplicates("customer_id").set_index("customer_id").sort_index()
+    distinct = pandas_table(tiny_dir, "holdout_shoppers").drop_duplicates("customer_id")
+    return distinct.set_index("customer_id").sort_index()
 
 
 @pytest.mark.parametrize("node_limit", [trees.MAX_SQL_NODES, 0], ids=["sql", "arrow"])
@@ -64,7 +65,8 @@ def test_cover_contributions_equal_all_coalitions(frame, model):
     explained = with_contributions(frame(LAYOUT, [row.values() for row in data]), model, PLAYERS)
     expected = [list(by_hand.cover_contributions(model, row, PLAYERS).values()) for row in data]
     np.testing.assert_allclose(column(explained, "contributions"), expected, atol=1e-12)
-    assert explained.first().base_value == pytest.approx(sum(by_hand.tree_worth(t, {}, frozenset()) for t in model.trees))
+    knowing_nothing = sum(by_hand.tree_worth(tree, {}, frozenset()) for tree in model.trees)
+    assert explained.first().base_value == pytest.approx(knowing_nothing)
 
 
 def test_background_contributions_equal_all_coalitions(frame, model):
@@ -92,7 +94,8 @@ def test_contributions_add_up_to_the_saved_models_margin(spark, tiny_dir, saved_
     found = result.toPandas()
     assert len(found) == len(customers) * len(FEATURES)
     totals = found.groupby("customer_id").contribution.sum() + found.base_value[0]
-    np.testing.assert_allclose(totals, [by_hand.margin(saved_model, r) for r in customers.to_dict("records")], atol=1e-10)
+    margins = [by_hand.margin(saved_model, row) for row in customers.to_dict("records")]
+    np.testing.assert_allclose(totals, margins, atol=1e-10)
 
 
 def test_the_summary_describes_the_contributions(spark, tiny_dir, customers):

@@ -52,7 +52,8 @@ def test_preparation_by_column_type(spark, tiny_dir):
     train, test = pandas_table(tiny_dir, "shoppers"), by_customer(pandas_table(tiny_dir, "holdout_shoppers"))
     means = train[NUMERIC].mean()
     filled = train[NUMERIC].fillna(means)
-    scaled = (test[NUMERIC].fillna(means) - filled.median()) / (filled.quantile(0.75) - filled.quantile(0.25)).replace(0, 1)
+    spreads = (filled.quantile(0.75) - filled.quantile(0.25)).replace(0, 1)
+    scaled = (test[NUMERIC].fillna(means) - filled.median()) / spreads
     expected = dict(scaled) | {f"{a}*{b}": scaled[a] * scaled[b] for a, b in combinations(NUMERIC, 2)}
     for text in TEXT:
         slots = {level: slot for slot, level in enumerate(sorted(train[text].dropna().unique()))}

@@ -17,7 +17,8 @@ from holdfast.sources import files
 from holdfast.sources.text_lines import read_numbered_lines
 from tests.helpers import column, pandas_table, rows
 
-SETTINGS = Settings(columns={"id": "bigint", "y": "int", "x": "double", "t": "string"}, id_column="id", label_column="y")
+COLUMNS = {"id": "bigint", "y": "int", "x": "double", "t": "string"}
+SETTINGS = Settings(columns=COLUMNS, id_column="id", label_column="y")
 
 GOOD_LINES = {
     "1,0,1.5,plain": (1, 0, 1.5, "plain"),
@@ -63,7 +64,9 @@ def test_every_line_is_loaded_or_quarantined(spark, export, tmp_path, at_any_siz
 
 
 def test_file_statuses(export):
-    lines = export(blank=[""], headed=["a,b"], lacking=["a", "1"], broken=["a,b", "1", '"1,2'], fine=["b,a,c", '"1,1",2,3'])
+    lines = export(
+        blank=[""], headed=["a,b"], lacking=["a", "1"], broken=["a,b", "1", '"1,2'], fine=["b,a,c", '"1,1",2,3']
+    )
     assert rows(check_files(lines, ["a", "b"])) == [
         ("blank", 0, 0, 0, "a,b", "empty"),
         ("broken", 2, 2, 2, "", "malformed"),
@@ -85,7 +88,7 @@ def read_by_hand(header: list[str], line: str) -> tuple | None:
     fields = next(csv.reader([line]))
     if not re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', line + ",") or len(fields) != len(header):
         return None
-    values = []
+    values, limits = [], {"int": 2**31, "bigint": 2**63}
     for name, kind in SHOP.columns.items():
         text = fields[header.index(name)]
         if text in ("", "NA", "N/A", "NaN", "null"):
@@ -94,7 +97,7 @@ def read_by_hand(header: list[str], line: str) -> tuple | None:
             values.append(text)
         elif kind == "double" and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and math.isfinite(float(text)):
             values.append(float(text))
-        elif kind != "double" and re.fullmatch("-?[0-9]+", text) and abs(int(text)) < 2 ** (31 if kind == "int" else 63):
+        elif kind != "double" and re.fullmatch("-?[0-9]+", text) and -limits[kind] <= int(text) < limits[kind]:
             values.append(int(text))
         else:
             return None

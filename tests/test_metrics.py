@@ -20,7 +20,8 @@ def test_areas_under_the_curves(frame, at_any_size):
 
 
 def test_metrics_stay_right_with_billions_of_cases(frame):
-    counts = frame("id int, tp long, fp long, fn long, tn long", [(0, 6, 2, 3, 9), (1, *(n * 10**10 for n in (6, 2, 3, 9)))])
+    data = [(scale, 6 * scale, 2 * scale, 3 * scale, 9 * scale) for scale in (1, 10**10)]
+    counts = frame("id long, tp long, fp long, fn long, tn long", data)
     expected = {"accuracy": 0.75, "precision": 0.75, "recall": 2 / 3, "f1": 12 / 17, "mcc": 0.492366, "kappa": 24 / 49}
     for name, value in expected.items():
         assert column(with_formulas(counts, FROM_COUNTS), name) == pytest.approx([value, value])
@@ -62,7 +63,8 @@ def test_approximate_auc_of_the_logged_models(spark, tiny_dir):
     log = pandas_table(tiny_dir, "score_log").dropna(subset=["y_prob", "y_true"])
     for row in evaluation.approx_roc_auc(spark, tiny_dir).collect():
         cases = log[log.model_name == row.model_name]
-        exact = pytest.approx(pairwise_auc(cases.y_true, cases.y_prob), abs=0.002) if cases.y_true.nunique() > 1 else None
+        has_both = cases.y_true.nunique() > 1
+        exact = pytest.approx(pairwise_auc(cases.y_true, cases.y_prob), abs=0.002) if has_both else None
         assert row[1:4] == (cases.y_true.sum(), (1 - cases.y_true).sum(), exact)
 
 
@@ -75,7 +77,8 @@ def test_platt_sigmoids_sit_at_the_minimum_of_their_loss(spark, tiny_dir):
         targets = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
         calibrated = 1 / (1 + np.exp(-(row.slope * p + row.intercept)))
         assert [(calibrated - targets).mean(), ((calibrated - targets) * p).mean()] == pytest.approx([0, 0], abs=1e-10)
-        assert (row.brier_before, row.brier_after) == pytest.approx((((p - y) ** 2).mean(), ((calibrated - y) ** 2).mean()))
+        assert row.brier_before == pytest.approx(((p - y) ** 2).mean())
+        assert row.brier_after == pytest.approx(((calibrated - y) ** 2).mean())
 
 
 def test_platt_sigmoids_for_separable_and_degenerate_groups(frame):

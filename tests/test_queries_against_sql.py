@@ -2,10 +2,10 @@
 
 import pytest
 
-from holdfast.queries import equivalent_sql, evaluation, features, profiling, scoring
-from tests.helpers import all_queries, assert_same_table, physical_plan, run_sql
+from holdfast.queries import all_queries, equivalent_sql, evaluation, features, profiling, scoring
+from tests.helpers import assert_same_table, physical_plan, run_sql
 
-WITH_SQL = [query for query in all_queries() if equivalent_sql(query)]
+WITH_SQL = [query for query in all_queries().values() if equivalent_sql(query)]
 
 WITH_A_SECOND_WAY = [
     profiling.spearman_matrix,

@@ -4,7 +4,6 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from holdfast.operators.cleaning import cast_columns
 from holdfast.stages.arithmetic import Arithmetic, Interactions, Polynomial
 from holdfast.stages.encoding import LevelRates, OneHot
 from holdfast.stages.filters import CorrelationFilter, DropColumns, FilterRows, SparseFilter, VarianceFilter
@@ -53,7 +52,7 @@ def test_outlier_rules(numbers, rule, expected):
 
 def test_dummies_stay_apart_whatever_their_levels_look_like(frame):
     # The odd levels are made up for this test.
-    levels = ["Card", "card", "Card ", "", "a.b", "`${x}`", "it's", "Chèque", "Chèque", "Ｗ", "🎁"]
+    levels = ["Card", "card", "Card ", "", "a.b", "`${x}`", "it's", "Chèque", "Che\u0300que", "Ｗ", "🎁"]
     df = frame("id int, t string, t_card int", [(i, level, 7) for i, level in enumerate([*levels, None, "unseen"])])
     dummies = OneHot(["t"]).fit(df.where("t != 'unseen'"))
     encoded = dummies.transform(df)
@@ -174,7 +173,8 @@ def test_mistakes_in_a_recipe_are_errors(numbers):
 
 
 def test_the_audit_follows_rows_through_a_filter(numbers):
-    config = {"impute": {"constants": {"x": 0}}, "outliers": {"rules": {"x": {"action": "remove", "lower": 1, "upper": 5}}}}
+    rules = {"x": {"action": "remove", "lower": 1, "upper": 5}}
+    config = {"impute": {"constants": {"x": 0}}, "outliers": {"rules": rules}}
     audit = Recipe.from_config(config).fit(numbers).audit(numbers)
     assert rows(audit) == [(1, "validate", 6, 2, 2, 0), (2, "impute", 6, 2, 0, 2), (3, "outliers", 3, 2, 0, 0)]
 
