@@ -1,58 +1,69 @@
-"""Strict reading of JSON objects with ``from_json``.
+"""Strict reading of JSON objects with ``from_json``, once per payload and inside the JVM.
 
-On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``5`` from
-``"5"``. Two small changes to the text close both gaps, so a payload is parsed once, in the JVM:
-
-* every string, keys included, gets a leading mark, which shows afterwards what was quoted;
-* the payload is put in an array, followed by an object with an unmarked key. That object comes out
-  as the second of two elements only if the payload was exactly one value.
+On its own, ``from_json`` ignores whatever follows the first value. So the payload is put in an array,
+followed by an object that holds the payload's hash. That object comes out as the second of two elements
+only if the payload was exactly one value. Values are read as variants, which tell ``5`` from ``"5"``.
 """
 
 from collections.abc import Sequence
 
 from holdfast.functions import sql
 
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
+_OPENING, _BEFORE_SEAL, _CLOSING = map(sql.literal, ['{"items":[', ',{"_seal":', "}]}"])
+
 _MARK = "~"
 _STRING = sql.literal(r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)')
 _MARKED_STRING = sql.literal(f'"{_MARK}$1')
-_OPENING, _CLOSING = sql.literal('{"items":['), sql.literal(',{"last":true}]}')
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'corrupt')"
-)
 
 
 def parse_object(payload: str, keys: Sequence[str]) -> str:
-    """Parse the payload's top-level ``keys`` into the value that the other functions here read."""
-    fields = ", ".join([*(f"{sql.name(_MARK + key)}: STRING" for key in keys), "last: BOOLEAN"])
-    schema = sql.literal(f"items ARRAY<STRUCT<{fields}>>, corrupt STRING")
-    text = f"concat({_OPENING}, regexp_replace({payload}, {_STRING}, {_MARKED_STRING}), {_CLOSING})"
-    return f"from_json({text}, {schema}, {_STRICT})"
+    """A struct with a variant for each top-level key; null unless the payload is exactly one strict object."""
+    return f"coalesce({_one_object(payload, keys, 'VARIANT')}, {_read_as_text(payload, keys)})"
 
 
-def is_one_object(parsed: str) -> str:
-    """Whether the payload was exactly one strict JSON object. Never null."""
-    items = f"{parsed}.items"
-    intact = f"size({items}) = 2 AND get({items}, 0) IS NOT NULL AND get({items}, 1).last"
-    return f"coalesce({parsed}.corrupt IS NULL AND {intact}, false)"
+def has_value(variant: str) -> str:
+    """Whether the key was present and not null."""
+    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
 
 
-def _token(parsed: str, key: str) -> str:
-    return f"get({parsed}.items, 0).{sql.name(_MARK + key)}"
+def as_number(variant: str) -> str:
+    """The value if it is a JSON number, else null."""
+    return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS DOUBLE))"
+
+
+def as_text(variant: str) -> str:
+    """The value if it is a JSON string, else null."""
+    return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS STRING), NULL)"
+
+
+def _one_object(payload: str, keys: Sequence[str], value_type: str) -> str:
+    fields = ", ".join([*(f"{sql.name(key)}: {value_type}" for key in keys), "_seal: BIGINT"])
+    schema = sql.literal(f"items ARRAY<STRUCT<{fields}>>, corrupt STRING")
+    seal = f"xxhash64({payload})"
+    parsed = f"from_json(concat({_OPENING}, {payload}, {_BEFORE_SEAL}, {seal}, {_CLOSING}), {schema}, {_STRICT})"
+    is_sealed = f"_read.corrupt IS NULL AND size(_read.items) = 2 AND get(_read.items, 1)._seal = {seal}"
+    return _where("_read", parsed, f"IF({is_sealed}, get(_read.items, 0), NULL)")
+
 
+def _read_as_text(payload: str, keys: Sequence[str]) -> str:
+    """A slower reading for the payloads that failed, as a variant cannot hold an object that repeats a key.
 
-def has_value(parsed: str, key: str) -> str:
-    """Whether the key is present and not null."""
-    return f"({_token(parsed, key)} IS NOT NULL)"
+    Values are read as text, after every string, keys included, has been given a mark to show that it was quoted.
+    """
 
+    def variant(token: str) -> str:
+        branches = [(f"{token} IS NULL", "NULL"), (f"{token} LIKE '{_MARK}%'", f"CAST(substr({token}, 2) AS VARIANT)")]
+        return sql.first_match(branches, f"coalesce(try_parse_json({token}), parse_json('{{}}'))")
 
-def number_at(parsed: str, key: str) -> str:
-    """The key's value if it is a JSON number, else null."""
-    # Spark hands back a number beyond the range of doubles as "Infinity", with the quotes.
-    return f"try_cast(btrim({_token(parsed, key)}, '\"') AS DOUBLE)"
+    marked = f"regexp_replace({payload}, {_STRING}, {_MARKED_STRING})"
+    values = sql.struct({key: variant(f"_tokens.{sql.name(_MARK + key)}") for key in keys} | {"_seal": "0L"})
+    tokens = _one_object(marked, [_MARK + key for key in keys], "STRING")
+    return _where("_tokens", tokens, f"IF(_tokens IS NULL, NULL, {values})")
 
 
-def text_at(parsed: str, key: str) -> str:
-    """The key's value if it is a JSON string, else null."""
-    token = _token(parsed, key)
-    return f"IF(startswith({token}, '{_MARK}'), substr({token}, 2), NULL)"
+def _where(variable: str, value: str, formula: str) -> str:
+    """A formula in which ``variable`` stands for a value that is computed once."""
+    return f"transform(array({value}), {variable} -> {formula})[0]"

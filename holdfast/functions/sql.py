@@ -90,6 +90,16 @@ def is_in(value: str, options: Iterable[object]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def compiled_in_parts(formula: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    That would put all the projection's formulas in one method, and the JVM never compiles a method of over
+    8 kB to machine code. A projection with a lambda in it is split into many small methods instead, which
+    runs about ten times faster when there are hundreds of operations.
+    """
+    return f"IF(forall(array(0), _any -> true), {formula}, NULL)"
+
+
 def sorted_position(value: str, ascending: str, length: int) -> str:
     """How many of the ``length`` elements of a sorted array are at most ``value``, by binary search."""
     steps = literal_array(1 << bit for bit in reversed(range(max(length, 1).bit_length())))

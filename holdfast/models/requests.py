@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructType
 
 from holdfast.functions import json_text, sql
-from holdfast.operators.columns import with_costly_formula, with_formulas
+from holdfast.operators.columns import with_costly_formula, with_formulas, with_many_formulas
 from holdfast.operators.metrics import DEFAULT_THRESHOLD, apply_thresholds
 
 
@@ -21,16 +21,17 @@ def read_payloads(requests: DataFrame, features: StructType, keep: Sequence[str]
     parsed = with_costly_formula(requests, "_parsed", json_text.parse_object("payload", features.names))
     values, wrong_types = {}, ["false"]
     for feature in features:
-        is_given = json_text.has_value("_parsed", feature.name)
+        variant = f"_parsed.{sql.name(feature.name)}"
+        is_given = json_text.has_value(variant)
         if isinstance(feature.dataType, NumericType):
-            values[feature.name] = json_text.number_at("_parsed", feature.name)
-            wrong_types.append(f"{is_given} AND {values[feature.name]} IS NULL")
+            values[feature.name] = json_text.as_number(variant)
+            wrong_types.append(f"{sql.name(feature.name)} IS NULL AND {is_given}")
         else:
             # A value that is not a string is present but equals no level, so it becomes a Unicode noncharacter.
             no_level = f"IF({is_given}, {sql.literal(chr(0xFFFF))}, NULL)"
-            values[feature.name] = f"coalesce({json_text.text_at('_parsed', feature.name)}, {no_level})"
-    problems = [(f"NOT {json_text.is_one_object('_parsed')}", "'bad_json'"), (" OR ".join(wrong_types), "'bad_value'")]
-    return parsed.selectExpr(*sql.names(keep), *sql.aliased({**values, "error": sql.first_match(problems)}))
+            values[feature.name] = f"coalesce({json_text.as_text(variant)}, {no_level})"
+    error = sql.first_match([("_parsed IS NULL", "'bad_json'"), (" OR ".join(wrong_types), "'bad_value'")])
+    return with_many_formulas(parsed, values).selectExpr(*sql.names([*keep, *values]), f"{error} AS error")
 
 
 def answer_requests(

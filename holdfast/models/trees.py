@@ -16,11 +16,6 @@ from holdfast.stages.base import Step
 MAX_SQL_NODES = 10_000
 MAX_SQL_NODES_PER_TREE = 255
 
-# Whole-stage code generation would put all trees in one method, too long for the JVM to compile to
-# machine code. A lambda in the same projection makes Spark generate one method per tree instead, which
-# scores about ten times faster.
-_ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (_total, _zero) -> _total)"
-
 
 @dataclass(frozen=True)
 class Node:
@@ -97,7 +92,7 @@ class TreeEnsemble(Step):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         sizes = [sum(1 for _ in tree.walk()) for tree in self.trees]
         if sum(sizes) <= MAX_SQL_NODES and max(sizes, default=0) <= MAX_SQL_NODES_PER_TREE:
-            margin = " + ".join([_ZERO_WITH_LAMBDA, *(tree.output() for tree in self.trees)])
+            margin = sql.compiled_in_parts(" + ".join(["0D", *(tree.output() for tree in self.trees)]))
             scored = with_costly_formula(nan_to_null(dataset), "margin", margin)
         else:
             paths = LeafPaths(self.trees, self.features)

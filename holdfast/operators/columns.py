@@ -12,6 +12,8 @@ from holdfast.functions import numeric, sql
 # More columns than this are aggregated as rows, since Spark would take longer to compile the aggregates
 # of so many columns than to run them.
 SIDE_BY_SIDE_COLUMNS = 20
+# Formulas of about this many characters fill half of a generated method.
+ONE_METHOD_SQL_LENGTH = 2_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,14 @@ def with_formulas(df: DataFrame, formulas: Mapping[str, str], drop: Iterable[str
     )
 
 
+def with_many_formulas(df: DataFrame, formulas: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
+    """Like ``with_formulas``, for row-wise formulas that may be too many for one generated method."""
+    if sum(map(len, formulas.values())) > ONE_METHOD_SQL_LENGTH:
+        *_, last = formulas
+        formulas = {**formulas, last: sql.compiled_in_parts(formulas[last])}
+    return with_formulas(df, formulas, drop)
+
+
 def with_costly_formula(df: DataFrame, column: str, formula: str) -> DataFrame:
     """Add a column that is computed once per row, however many later filters and columns use it.
 
@@ -78,6 +88,16 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return with_formulas(df, {column: f"nanvl({sql.name(column)}, NULL)" for column in floating})
 
 
+def feature_cells(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and feature: its ``position`` in ``features``, and its ``value`` or, if text, ``level``."""
+    numbers = numeric_columns(df)
+    values = sql.array(numeric.number(feature) if feature in numbers else "double(NULL)" for feature in features)
+    texts = [(f"position = {i}", f"_text{i}") for i, feature in enumerate(features) if feature not in numbers]
+    copies = {f"_text{i}": f"string({sql.name(f)})" for i, f in enumerate(features) if f not in numbers}
+    cells = df.selectExpr(*sql.names(keep), *sql.aliased(copies), f"posexplode({values}) AS (position, value)")
+    return cells.selectExpr(*sql.names(keep), "position", "value", f"{sql.first_match(texts, 'string(NULL)')} AS level")
+
+
 def aggregate(df: DataFrame, by: Iterable[str], formulas: Mapping[str, str]) -> DataFrame:
     """Group by columns and compute named SQL aggregates."""
     return df.groupBy(*sql.names(by)).agg(*sql.columns(formulas))

@@ -1,7 +1,7 @@
 """Correlation between all pairs of numeric columns."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.operators import lookups
-from holdfast.operators.columns import aggregate, column_statistics, summarise
+from holdfast.operators.columns import aggregate, summarise, with_many_formulas
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import cut_lineage, small_table
 
@@ -32,13 +32,16 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_column = {row.position: row for row in aggregate(ranks, ["position"], totals).collect()}
 
     # All lookups share one broadcast budget, which the columns with fewest values get first.
-    budget = lookups.BROADCAST_BYTES
-    for i in sorted(per_column, key=lambda i: per_column[i].distinct_values):
-        budget -= per_column[i].distinct_values * 8 * (len(columns) + 5)
+    smallest_first = sorted(per_column, key=lambda i: per_column[i].distinct_values)
+    spent = accumulate(per_column[i].distinct_values * 8 * (len(columns) + 5) for i in smallest_first)
+    ranked = values
+    # The lookups that shuffle are done first, while the rows are still narrow.
+    for i, size in reversed(list(zip(smallest_first, spent, strict=True))):
         table = ranks.where(f"position = {i}").selectExpr(f"value AS x{i}", f"ranks AS ranks{i}")
-        values = lookups.look_up(values, table, [f"x{i}"], broadcast=budget >= 0).drop(f"x{i}")
-    pairs = combinations(sorted(per_column), 2)
-    products = summarise(values, {(i, j): [f"sum(ranks{i}[{j}] * ranks{j}[{i}])"] for i, j in pairs})
+        ranked = lookups.look_up(ranked, table, [f"x{i}"], broadcast=size <= lookups.BROADCAST_BYTES, keys_from=values)
+    pairs = list(combinations(sorted(per_column), 2))
+    multiplied = with_many_formulas(ranked, {f"p{i}_{j}": f"ranks{i}[{j}] * ranks{j}[{i}]" for i, j in pairs})
+    products = summarise(multiplied, {(i, j): [f"sum(p{i}_{j})"] for i, j in pairs})
 
     def entry(i: int, j: int) -> tuple[int, float | None]:
         if i not in per_column or j not in per_column:
@@ -64,30 +67,30 @@ def _centred_ranks(values: DataFrame) -> DataFrame:
 
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The correlations of many columns, nulls counting as 0; NaN wherever a column is constant.
+    """The correlations of many columns in one pass, nulls counting as 0; NaN wherever a column is constant.
 
-    Each task multiplies its own centred rows as a matrix, and Spark sums those products cell by cell.
+    Each task multiplies its own rows as a matrix, and Spark sums those products cell by cell. Values are
+    taken relative to one row, which keeps the sums small and those of a constant column exactly 0.
     """
-    width = len(columns)
-    if width == 0:
-        return np.empty((0, 0))
-    filled = df.selectExpr(*sql.aliased({column: f"coalesce({numeric.number(column)}, 0D)" for column in columns}))
-    moments = column_statistics(filled, columns, ["coalesce(avg({0}), 0D)", "(min({0}) < max({0})) IS TRUE"])
-    means, varies = (np.array(figures) for figures in zip(*moments.values(), strict=True))
+    # The products with a last column of ones are the columns' sums and the row count.
+    cells = df.selectExpr(*(f"double({column}) AS x{i}" for i, column in enumerate([*sql.names(columns), "1"])))
+    origin = np.nan_to_num(np.array([*(cells.first() or [0] * len(cells.columns))[:-1], 0], dtype=float))
+    width = len(origin)
 
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            centred = batch.column(0).flatten().to_numpy().reshape(-1, width) - means
-            total += centred.T @ centred
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            shifted = np.where(np.isnan(values), 0, values) - origin[:, None]
+            total += shifted @ shifted.T
         upper = np.triu_indices(width)
         yield pa.record_batch([*upper, total[upper]], ["a", "b", "product"])
 
-    cells = filled.selectExpr(f"{sql.array(sql.names(columns))} AS cells")
     partial = cells.mapInArrow(cross_products, "a bigint, b bigint, product double")
     summed = aggregate(partial, ["a", "b"], {"product": "sum(product)"}).toArrow()
     a, b, product = (column.to_numpy() for column in summed.columns)
     products = np.zeros((width, width))
     products[a, b] = products[b, a] = product
-    lengths = np.where(varies, np.sqrt(np.diag(products)), np.nan)
-    return np.clip(products / np.outer(lengths, lengths), -1.0, 1.0)
+    centred = products[:-1, :-1] - np.outer(products[-1, :-1], products[-1, :-1]) / max(products[-1, -1], 1)
+    lengths = np.sqrt(np.where(np.diag(centred) > 0, np.diag(centred), np.nan))
+    return np.clip(centred / np.outer(lengths, lengths), -1.0, 1.0)

@@ -48,11 +48,12 @@ def roc_curve(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def corner_points(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The points of a ``roc_curve`` that are not on a straight line between their neighbours."""
-    keys, joined = [*by, "point_no"], curve
+    keys = [*by, "point_no"]
+    joined = curve = cut_lineage(curve)
     for side, distance in (("before", 1), ("after", -1)):
         moved = {"point_no": f"point_no + {distance}", f"_tp_{side}": "tp", f"_fp_{side}": "fp"}
         neighbours = curve.selectExpr(*sql.names(by), *sql.aliased(moved))
-        joined = look_up(joined, neighbours, keys, broadcast=False, nulls_match=True)
+        joined = look_up(joined, neighbours, keys, broadcast=False, nulls_match=True, keys_from=curve)
     turn = "try_cast(tp - _tp_before AS DECIMAL(19)) * (_fp_after - fp)"
     turn += " - try_cast(fp - _fp_before AS DECIMAL(19)) * (_tp_after - tp)"
     return joined.where(f"NOT {turn} <=> 0").select(*sql.names(curve.columns))

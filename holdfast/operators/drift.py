@@ -1,15 +1,16 @@
 """How far new rows have moved away from the population that a model was trained on."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions import numeric, sql
-from holdfast.operators.columns import aggregate, numeric_columns
+from holdfast.functions import sql
+from holdfast.operators.columns import aggregate, feature_cells, numeric_columns, with_formulas
 from holdfast.operators.lookups import look_up
 from holdfast.operators.quantiles import ranked, value_at, value_counts
-from holdfast.runtime import cut_lineage
+from holdfast.runtime import cut_lineage, together
 
 
 def population_stability(
@@ -27,19 +28,19 @@ def population_stability(
     its value for a period without rows, and is corrected for the buckets that a period does have.
     """
     cuts = _quantile_cuts(baseline, [c for c in numeric_columns(baseline) if c in features], bins)
-    buckets = f"posexplode({sql.array(_bucket(column, cuts) for column in features)}) AS (position, bucket)"
-    keys = ["position", "bucket"]
+    keys = ["position", "bin", "level"]
     floor = sql.literal(min_share)
 
     def term(share: str) -> str:
         now, before = f"greatest({share}, {floor})", f"greatest(expected, {floor})"
         return f"({now} - {before}) * ln({now} / {before})"
 
-    shares = aggregate(baseline.selectExpr(buckets), keys, {"expected": f"count(*) / {max(baseline.count(), 1)}"})
-    expected = cut_lineage(shares)
-    when_empty = aggregate(expected, ["position"], {"when_empty": f"sum({term('0D')})"})
+    share = {"expected": f"count(*) / {max(baseline.count(), 1)}"}
+    shares = aggregate(_buckets(baseline, features, cuts, []), keys, share)
+    counts = aggregate(_buckets(incoming, features, cuts, [period]), [period, *keys], {"seen": "count(*)"})
+    expected, seen = together(baseline.sparkSession, lambda: cut_lineage(shares), lambda: cut_lineage(counts))
 
-    seen = cut_lineage(aggregate(incoming.selectExpr(sql.name(period), buckets), [period, *keys], {"seen": "count(*)"}))
+    when_empty = aggregate(expected, ["position"], {"when_empty": f"sum({term('0D')})"})
     sizes = aggregate(seen.where("position = 0"), [period], {"row_count": "sum(seen)"})
     compared = look_up(seen, sizes, [period], nulls_match=True).join(expected, keys, "left")
     correction = {"correction": f"sum({term('seen / row_count')} - {term('0D')})"}
@@ -57,14 +58,13 @@ def _quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str
     """For k from 1 to ``bins - 1``, each column's value at place ceil(k * n / bins)."""
     values = sql.array(value_at(f"({k} * rows_total + {bins - 1}) div {bins}") for k in range(1, bins))
     places = ranked(value_counts(df, columns), ["column_name"])
-    found = dict(aggregate(places, ["column_name"], {"cuts": values}).collect())
-    return {column: found.get(column, []) for column in columns}
+    return dict(aggregate(places, ["column_name"], {"cuts": values}).collect())
 
 
-def _bucket(column: str, cuts: Mapping[str, Sequence[float]]) -> str:
-    """A never-null name for the value's bucket. Only the bucket of nulls has the empty name."""
-    if column not in cuts:
-        return f"coalesce(concat('=', {sql.name(column)}), '')"
-    value = numeric.number(column)
-    ranges = [(f"{value} <= {sql.literal(cut)}", f"'{i}'") for i, cut in enumerate(cuts[column])]
-    return sql.first_match([(f"{value} IS NULL", "''"), *ranges], f"'{len(ranges)}'")
+def _buckets(df: DataFrame, features: Sequence[str], cuts: Mapping[str, list[float]], keep: Sequence[str]) -> DataFrame:
+    """Each value's bucket as a never-null ``bin`` and ``level``. The bin counts the cuts below; null has -1."""
+    width = max(map(len, cuts.values()), default=0)
+    kth_cuts = zip(*(cuts.get(feature, [math.inf] * width) for feature in features), strict=True)
+    below = " + ".join(["0", *(sql.flag(f"value > {sql.literal_array(cut)}[position]") for cut in kth_cuts)])
+    bucket = {"bin": f"IF(value IS NULL AND level IS NULL, -1, {below})", "level": "coalesce(level, '')"}
+    return with_formulas(feature_cells(df, features, keep), bucket)

@@ -32,19 +32,25 @@ def look_up(
     *,
     broadcast: bool | None = None,
     nulls_match: bool = False,
+    has_copies: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to ``rows`` the other columns of ``table``, which has one row per key.
 
     By default the table is computed and measured first. It is broadcast if it is small; otherwise
     the frequent keys of ``rows`` are salted over many tasks. Pass ``broadcast`` if the size is
-    already known: ``False`` for a table that grows with the data.
+    already known: ``False`` for a table that grows with the data. If the table ``has_copies``
+    of a key's row, they are merged in the shuffle that the join needs anyway. In a chain of lookups,
+    ``keys_from`` gives the rows as they were before it, where frequent keys are cheaper to find.
     """
     if broadcast is None:
         table = cut_lineage(table)
         broadcast = fits_broadcast(table)
     if not broadcast and not rows.isStreaming:
-        rows, table = _salt_hot_keys(rows, table, keys)
+        rows, table = _salt_hot_keys(rows, table, keys, rows if keys_from is None else keys_from)
         keys = [*keys, "_salt"]
+    if has_copies:
+        table = table.dropDuplicates(list(keys))
 
     renamed = {key: f"_table_key{i}" for i, key in enumerate(keys)}
     table = table.withColumnsRenamed(renamed)
@@ -54,12 +60,14 @@ def look_up(
     return joined.drop("_salt", *renamed.values())
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_from: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each frequent key over all salts, and repeat its table row for each salt."""
     salts = task_count(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(sql.names(keys))})"
     support = min(max(1 / salts, HOT_KEY_SHARE), 0.05)
-    [[frequent]] = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).collect()
+    [[frequent]] = keys_from.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).collect()
     is_hot = sql.is_in(key_hash, sorted(frequent))
 
     # The partition number separates even identical rows, and is the same when a task is retried.

@@ -18,6 +18,8 @@ from holdfast.runtime import cut_lineage, task_count
 # A table with no more rows than this is too small to be worth slicing.
 SMALL_TABLE_ROWS = 50_000
 ROWS_PER_SLICE = 2_000_000
+# Slices are hashed to tasks, so it takes several per task to even them out.
+SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
@@ -48,7 +50,7 @@ def shuffled_positions(df: DataFrame, id_column: str, seed: int, by: Sequence[st
     whichever tasks are retried. Hashes are uniform, so their leading bits make even slices.
     """
     key = shuffle_key(id_column, seed)
-    bits = min(2 * task_count(df.sparkSession), MAX_SLICES).bit_length() - 1
+    bits = min(SLICES_PER_TASK * task_count(df.sparkSession), MAX_SLICES).bit_length() - 1
     counted = _sum_by_slice(df, f"shiftright({key}, {64 - bits})", [key, sql.name(id_column)], {"_rows": "1"}, by)
     positions = {"_position": "_rows_so_far - 1", "_group_size": "_rows_total"}
     return with_formulas(counted, positions, drop=["_rows_so_far", "_rows_total"])
@@ -61,8 +63,8 @@ def shuffle_key(id_column: str, seed: int) -> str:
 
 def _range_slice(df: DataFrame, order: Sequence[str], row_count: int) -> str:
     """A slice number that rises with the order, from cuts drawn out of a sample of bounded size."""
-    slices = min(max(2 * task_count(df.sparkSession), math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
+    slices = max(SLICES_PER_TASK * task_count(df.sparkSession), math.ceil(row_count / ROWS_PER_SLICE))
+    fraction = min(1.0, min(slices, MAX_SLICES) * SAMPLES_PER_SLICE / max(row_count, 1))
     sample = sorted(tuple(row) for row in df.selectExpr(*order).sample(fraction, seed=0).collect())
     cuts = sorted(set(sample[::SAMPLES_PER_SLICE]))
     if not cuts:

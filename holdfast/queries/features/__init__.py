@@ -48,6 +48,7 @@ def lifecycle_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arithmetic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a declared feature with each of the seven operations, the last from an earlier one."""
+    contacts = ["number_of_device_registered", "number_of_address"]
     declared = [
         {"name": "order_value", "operation": "product", "operands": ["order_count", "cashback_amount"]},
         {"name": "full_price_orders", "operation": "difference", "operands": ["order_count", "coupon_used"]},

@@ -6,7 +6,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import selection
-from holdfast.operators.columns import with_formulas
+from holdfast.operators.columns import with_many_formulas
 from holdfast.presets import SHOP, rules
 from holdfast.presets.tables import NUMERIC, ROLES, TEXT
 from holdfast.queries import table
@@ -47,7 +47,7 @@ def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates |= {f"log_{column}": f"log1p(greatest({column}, 0))" for column in NUMERIC}
     candidates |= {f"{a}_x_{b}": f"double({a}) * {b}" for a, b in combinations(NUMERIC, 2)}
     train, test = (
-        with_formulas(spread(table(spark, data_dir, name).drop(*TEXT)).fillna(0, NUMERIC), candidates)
+        with_many_formulas(spread(table(spark, data_dir, name).drop(*TEXT)).fillna(0, NUMERIC), candidates)
         for name in ("shoppers", "holdout_shoppers")
     )
     choice = CorrelationFilter(exclude=ROLES.columns).fit(train)

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark clears a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method than this to machine code, so Spark should not generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each column operation slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
-from holdfast.operators.columns import with_formulas
+from holdfast.operators.columns import with_many_formulas
 from holdfast.stages.base import Projection, Step
 
 _BINARY = {
@@ -57,10 +57,10 @@ class Arithmetic(Step):
         pending: dict[str, str] = {}
         for feature in (Operation(**declared) for declared in self.features):
             if pending.keys() & set(feature.operands):
-                dataset, pending = with_formulas(dataset, pending), {}
+                dataset, pending = with_many_formulas(dataset, pending), {}
             if self.has_columns(dataset, feature.operands):
                 pending[feature.name] = feature.formula()
-        return with_formulas(dataset, pending)
+        return with_many_formulas(dataset, pending)
 
 
 @dataclass(eq=False)

@@ -15,7 +15,7 @@ from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 
 from holdfast.functions import sql
-from holdfast.operators.columns import with_formulas
+from holdfast.operators.columns import with_many_formulas
 from holdfast.stages.persistence import Saved
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ class Projection(Step):
         """SQL for each column that the step produces."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_formulas(dataset, self.formulas(dataset))
+        return with_many_formulas(dataset, self.formulas(dataset))
 
 
 def changed_cells(formulas: dict[str, str], original: dict[str, str]) -> str:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from holdfast.functions import sql
-from holdfast.operators.columns import aggregate, over, summarise, with_formulas
+from holdfast.operators.columns import aggregate, over, summarise, with_formulas, with_many_formulas
 from holdfast.operators.quantiles import level_counts
 from holdfast.runtime import collect_bounded, together
 from holdfast.stages.base import Learner, Projection, Step
@@ -41,7 +41,7 @@ class Dummies(Step):
             is_pooled = f"{value} IS NOT NULL AND NOT {sql.is_in(value, vocabulary.levels)}"
             for dummy, level in vocabulary.dummies.items():
                 formulas[dummy] = sql.flag(is_pooled if level is None else f"{value} = {sql.literal(level)}")
-        return with_formulas(dataset, formulas, drop=self.vocabularies)
+        return with_many_formulas(dataset, formulas, drop=self.vocabularies)
 
     def terms(self) -> dict[str, str]:
         """For each dummy column, its exact ``<column>_<level>``, which its name may only approximate."""

@@ -35,10 +35,11 @@ class GroupLookup(Step):
     is_small: bool
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        joined = dataset
         for key, outputs in self.outputs.items():
             groups = self.table.where(f"{sql.name(key)} IS NOT NULL").select(*sql.names([key, *outputs]))
-            dataset = look_up(dataset.drop(*outputs), groups, [key], broadcast=self.is_small)
-        return dataset
+            joined = look_up(joined.drop(*outputs), groups, [key], broadcast=self.is_small, keys_from=dataset)
+        return joined
 
 
 @dataclass(eq=False)

@@ -11,7 +11,7 @@ from tests.helpers import pandas_table
 # These payloads, broken ones included, are made up for the test.
 PAYLOADS = [
     *(None, "", " ", "null", "5", '"text"', "[]", '[{"tenure": 1}]', "{}", " \n{ }\t"),
-    *("{} {}", "{},{}", "{} x", "{}]", "{}]}", '{},{"last":true}]}', '{}],"x":[1', "\ufeff{}", "{}\x00"),
+    *("{} {}", "{},{}", "{} x", "{}]", "{}]}", '{},{"_seal":1}]}', '{}],"x":[1', "\ufeff{}", "{}\x00"),
     *('{"tenure": 1', '{"gender": "F', '{"x": [1', '{"tenure": 1,}', "{'tenure': 1}", "{tenure: 1}", '{"x": 1 /**/}'),
     *(f'{{"tenure": {v}}}' for v in ("NaN", "Infinity", "-Infinity", "01", "+1", ".5", "1.", "1e", "nul", "True")),
     *(f'{{"tenure": {v}}}' for v in ('"1"', '""', '"NaN"', '"Infinity"', "true", "false", "[1]", "{}", "null")),
@@ -20,7 +20,8 @@ PAYLOADS = [
     *('{"gender": "\\x"}', '{"gender": "a\nb"}', '{"x": "a\tb"}', '{"x": NaN}', '{"x": {"y": NaN}}', '{"x": "\\q"}'),
     *('{"tenure": "x", "tenure": 1}', '{"tenure": 1, "tenure": "x"}', '{"tenure": 1, "tenure": null}'),
     *('{"Tenure": "x"}', '{"x": {"tenure": "x"}}', '{"t\\u0065nure": 1}', '{"city_tier": 1.5}'),
-    '{"last": 1, "corrupt": 1}',
+    *('{"_seal": "x", "corrupt": 1}', '{"tenure": [{"a": 1, "a": 2}]}'),
+    '{"marital_status": {"b": {"a": 1, "a": 2}}, "gender": "5", "tenure": 1.5}',
     '{"note": "' + '\\"}' * 50_000 + '", "tenure": 1}',
 ]
 
