@@ -84,6 +84,11 @@ def flag(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
 
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of any number of conditions are true."""
+    return f"size(filter({array(['false', *conditions])}, _holds -> _holds))"
+
+
 def is_in(value: str, options: Iterable[object]) -> str:
     """Whether the value is one of the constants, of which there may be none."""
     listed = ", ".join(literal(option) for option in options)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,19 +73,24 @@ class TrainingSet:
         """Fit one model."""
         if not self.sizes:
             raise ValueError("There are no labelled rows to train on.")
+        spark = self.vectors.sparkSession
         # MLlib cuts the growing lineage of a boosting run only if a checkpoint folder is set.
-        shared_folder(self.vectors.sparkSession)
+        shared_folder(spark)
         weight = balanced_weight("label", self.sizes) if family.balanced else "1D"
         estimator = family.estimator(sum(self.sizes.values()))
         with _RUNNING_FITS:
             model = estimator.fit(self.vectors.selectExpr("label", "features", f"{weight} AS weight"))
+        if isinstance(model, HasTrainingSummary):
+            # The summary holds the session, and would be sent to every scoring task. In Spark 4.1 that
+            # even fails, once anything in the session has used an ``Observation``.
+            model._java_obj.setSummary(spark._jvm.scala.Option.empty())
         return VectorModel(self.inputs, model.setRawPredictionCol("").setPredictionCol(""))
 
 
 def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the inputs as the MLlib vector ``features``."""
     values = sql.array(f"coalesce({numeric.number(column)}, 0D)" for column in inputs)
-    return df.withColumn("features", array_to_vector(F.expr(values)))
+    return df.withColumn("features", array_to_vector(F.expr(sql.compiled_in_parts(values))))
 
 
 def settle(rows: DataFrame, roles: Roles) -> DataFrame:

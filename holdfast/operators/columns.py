@@ -114,7 +114,8 @@ def summarise[Key](df: DataFrame, aggregates: Mapping[Key, Iterable[str]]) -> di
 def column_statistics(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> dict[str, tuple]:
     """The same aggregates, written over ``{0}``, for each numeric column, in one pass."""
     if len(columns) > SIDE_BY_SIDE_COLUMNS:
-        cells = df.selectExpr(f"posexplode({numeric.numbers(columns)}) AS (position, value)")
+        packed = df.selectExpr(f"{sql.compiled_in_parts(numeric.numbers(columns))} AS cells")
+        cells = packed.selectExpr("posexplode_outer(cells) AS (position, value)")
         figures = f"struct({', '.join(formula.format('value') for formula in aggregates)})"
         if found := dict(aggregate(cells, ["position"], {"figures": figures}).collect()):
             return {column: tuple(found[position]) for position, column in enumerate(columns)}

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.operators import lookups
-from holdfast.operators.columns import aggregate, summarise, with_many_formulas
+from holdfast.operators.columns import aggregate, with_formulas
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import cut_lineage, small_table
 
+# Longer chains of joins make a generated method that is too long to be compiled to machine code.
+JOINS_PER_METHOD = 8
+
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, pair_count, spearman)`` for every ordered pair of the columns.
@@ -36,12 +39,17 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spent = accumulate(per_column[i].distinct_values * 8 * (len(columns) + 5) for i in smallest_first)
     ranked = values
     # The lookups that shuffle are done first, while the rows are still narrow.
-    for i, size in reversed(list(zip(smallest_first, spent, strict=True))):
+    for step, (i, size) in enumerate(reversed(list(zip(smallest_first, spent, strict=True))), start=1):
         table = ranks.where(f"position = {i}").selectExpr(f"value AS x{i}", f"ranks AS ranks{i}")
         ranked = lookups.look_up(ranked, table, [f"x{i}"], broadcast=size <= lookups.BROADCAST_BYTES, keys_from=values)
+        if step % JOINS_PER_METHOD == 0:
+            ranked = with_formulas(ranked, {f"ranks{i}": sql.compiled_in_parts(f"ranks{i}")})
+
     pairs = list(combinations(sorted(per_column), 2))
-    multiplied = with_many_formulas(ranked, {f"p{i}_{j}": f"ranks{i}[{j}] * ranks{j}[{i}]" for i, j in pairs})
-    products = summarise(multiplied, {(i, j): [f"sum(p{i}_{j})"] for i, j in pairs})
+    terms = sql.compiled_in_parts(sql.array(f"ranks{i}[{j}] * ranks{j}[{i}]" for i, j in pairs))
+    cells = ranked.selectExpr(f"{terms} AS terms").selectExpr("posexplode_outer(terms) AS (pair, term)")
+    sums = dict(aggregate(cells, ["pair"], {"total": "sum(term)"}).collect())
+    products = {pair: sums[number] for number, pair in enumerate(pairs)}
 
     def entry(i: int, j: int) -> tuple[int, float | None]:
         if i not in per_column or j not in per_column:
@@ -49,7 +57,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         count, spread = per_column[i].pair_counts[j], per_column[i].squares[j] * per_column[j].squares[i]
         if spread == 0:
             return count, None
-        return count, 1.0 if i == j else float(np.clip(products[min(i, j), max(i, j)][0] / spread**0.5, -1, 1))
+        return count, 1.0 if i == j else float(np.clip(products[min(i, j), max(i, j)] / spread**0.5, -1, 1))
 
     matrix = [(columns[i], columns[j], *entry(i, j)) for i in places for j in places]
     return small_table(df.sparkSession, matrix, "column_a string, column_b string, pair_count bigint, spearman double")

@@ -64,7 +64,8 @@ def shuffle_key(id_column: str, seed: int) -> str:
 def _range_slice(df: DataFrame, order: Sequence[str], row_count: int) -> str:
     """A slice number that rises with the order, from cuts drawn out of a sample of bounded size."""
     slices = max(SLICES_PER_TASK * task_count(df.sparkSession), math.ceil(row_count / ROWS_PER_SLICE))
-    fraction = min(1.0, min(slices, MAX_SLICES) * SAMPLES_PER_SLICE / max(row_count, 1))
+    slices = min(slices, MAX_SLICES, math.isqrt(row_count))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
     sample = sorted(tuple(row) for row in df.selectExpr(*order).sample(fraction, seed=0).collect())
     cuts = sorted(set(sample[::SAMPLES_PER_SLICE]))
     if not cuts:

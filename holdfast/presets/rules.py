@@ -6,8 +6,7 @@ _IS_DORMANT = "day_since_last_order > 30"
 _IS_UNHAPPY = "complain > 0 AND satisfaction_score < 3"
 _LIVES_ON_COUPONS = "coupon_used / IF(order_count = 0, 1, order_count) > 0.7D"
 
-# Lifecycle stages: 1 new, 2 growing, 3 mature, 4 at risk, 5 dormant, 6 none of these.
-# Value tiers: 3 high, 2 medium, 1 low.
+# Lifecycle stages and value tiers, as codes from 1 and their names.
 SEGMENTS = {
     "lifecycle_stage": {
         "rules": [
@@ -18,6 +17,7 @@ SEGMENTS = {
             (_HAS_LAPSED, 5),
         ],
         "default": 6,
+        "names": ["New", "Growing", "Mature", "At-Risk", "Dormant", "Other"],
     },
     "value_tier": {
         "rules": [
@@ -25,6 +25,7 @@ SEGMENTS = {
             ("order_count >= 10 AND cashback_amount >= 100", 2),
         ],
         "default": 1,
+        "names": ["Low", "Medium", "High"],
     },
 }
 

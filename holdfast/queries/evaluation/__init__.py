@@ -44,6 +44,11 @@ def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_metrics(_log(spark, data_dir), thresholds, _MODEL)
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each model's cases by true and predicted class, at the business threshold."""
+    return metrics.confusion_matrix(_log(spark, data_dir), SHOP.business_threshold, _MODEL)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's precision, recall and F1 per class and on average, at threshold 0.3."""
     return metrics.classification_report(_log(spark, data_dir), SHOP.evaluation_threshold, _MODEL)
@@ -66,6 +71,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(curves.score_levels(_log(spark, data_dir), _MODEL), _MODEL)
 
 
+def roc_corner_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give just the points at which each model's ROC curve bends, which is enough to draw it exactly."""
+    return curves.corner_points(roc_curve(spark, data_dir), _MODEL)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact precision and recall at every distinct score."""
     return curves.precision_recall_curve(curves.score_levels(_log(spark, data_dir), _MODEL), _MODEL)
@@ -89,6 +99,12 @@ def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_for_recall(curves.score_levels(_log(spark, data_dir), _MODEL), rules.RECALL_TARGET, _MODEL)
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each model's whole record against the promotion criteria."""
+    gated = curves.quality_gate(curves.measure(_log(spark, data_dir), _MODEL), **rules.QUALITY_GATE)
+    return gated.select(*_MODEL, "roc_auc", "f1", "miss_rate", "passed")
+
+
 def daily_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each model's daily batch against the promotion criteria, and alert when its ROC-AUC decays."""
     batch = [*_MODEL, "score_date"]

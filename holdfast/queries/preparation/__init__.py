@@ -10,15 +10,19 @@ from holdfast.presets.tables import DOUBLES, FEATURES, NUMERIC, ROLES, TEXT
 from holdfast.queries import table
 from holdfast.runtime import scratch_folder
 from holdfast.sources.files import write_json
-from holdfast.stages.encoding import OneHot
+from holdfast.stages.encoding import OneHot, Slots
 from holdfast.stages.imputation import Impute
 from holdfast.stages.outliers import Outliers
 from holdfast.stages.recipe import FittedRecipe, Recipe
 
-# The dummies depend on the data, so results give each text feature as the position of its dummy that is 1.
 SLOTS = [f"{column}_slot" for column in TEXT]
 
 
+def _with_slots(recipe: FittedRecipe) -> FittedRecipe:
+    """The recipe with slots in place of its dummies, so that a result's columns do not depend on the data."""
+    return FittedRecipe(recipe.steps | {"encode": Slots(recipe.steps["encode"].vocabularies)})
+
+
 def deduplicate_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each customer in the declared types, and flag each missing feature."""
     typed = cleaning.cast_columns(table(spark, data_dir, "shoppers"), SHOP.columns)
@@ -66,30 +70,30 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the test customers' text with at most ten categories per feature, pooling the rare levels."""
     dummies = OneHot(TEXT, drop_first=True, max_categories=10).fit(table(spark, data_dir, "shoppers"))
-    return dummies.as_slots(dummies.transform(table(spark, data_dir, "holdout_shoppers"))).select("customer_id", *SLOTS)
+    encoded = Slots(dummies.vocabularies).transform(table(spark, data_dir, "holdout_shoppers"))
+    return encoded.select("customer_id", *SLOTS)
 
 
 def clean_and_encode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps, drop distant customers and encode every level, writing the table and its reports."""
     shoppers = table(spark, data_dir, "shoppers")
     recipe = exploration.clean(shoppers, scratch_folder(spark, "cleaning"), SHOP)
-    cleaned = cleaning.cast_columns(recipe.transform(shoppers), dict.fromkeys(NUMERIC, "double"))
-    return recipe.steps["encode"].as_slots(cleaned).select(*ROLES.columns, *NUMERIC, *SLOTS)
+    cleaned = cleaning.cast_columns(_with_slots(recipe).transform(shoppers), dict.fromkeys(NUMERIC, "double"))
+    return cleaned.select(*ROLES.columns, *NUMERIC, *SLOTS)
 
 
 def preprocess_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split 80/20, learn filling, encoding and scaling on the train set, and prepare and write both sets."""
-    prepared, recipe = preparation.preprocess(table(spark, data_dir, "shoppers"), scratch_folder(spark, "sets"), SHOP)
-    return recipe.steps["encode"].as_slots(prepared).select(*ROLES.columns, "split", *NUMERIC, *SLOTS)
+    split, recipe = preparation.preprocess(table(spark, data_dir, "shoppers"), scratch_folder(spark, "sets"), SHOP)
+    return _with_slots(recipe).transform(split).select(*ROLES.columns, "split", *NUMERIC, *SLOTS)
 
 
 def reuse_fitted_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted preprocessing, and prepare the feed from the reloaded state alone."""
     path = scratch_folder(spark, "preprocessor")
     Recipe.from_config(SHOP.preprocessing).fit(table(spark, data_dir, "shoppers")).save(path)
-    recipe = FittedRecipe.load(path)
-    prepared = recipe.transform(table(spark, data_dir, "shopper_feed"))
-    return recipe.steps["encode"].as_slots(prepared).select("feed_id", *NUMERIC, *SLOTS)
+    prepared = _with_slots(FittedRecipe.load(path)).transform(table(spark, data_dir, "shopper_feed"))
+    return prepared.select("feed_id", *NUMERIC, *SLOTS)
 
 
 def preprocessing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +109,4 @@ def prepare_by_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare test customers by type: numbers filled, robustly scaled and expanded to degree 2; text encoded."""
     shoppers = table(spark, data_dir, "shoppers")
     recipe = by_column_type(shoppers, ROLES, degree=2).fit(shoppers)
-    prepared = recipe.transform(table(spark, data_dir, "holdout_shoppers"))
-    return recipe.steps["encode"].as_slots(prepared).drop("churn")
+    return _with_slots(recipe).transform(table(spark, data_dir, "holdout_shoppers")).drop("churn")

@@ -1,6 +1,7 @@
 """CSV, JSON and Parquet on any file system that Spark can reach.
 
-Readers fail on missing or malformed input. Writers replace an earlier version of the same output.
+Readers fail on missing or malformed input. Writers replace an earlier version of the same output, and
+refuse a path that holds anything else.
 """
 
 import json
@@ -37,6 +38,13 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free, empty or bears the marks of a finished or stopped Spark write."""
+    if not _glob(spark, f"{path}/{{_SUCCESS,_temporary}}") and (is_file(spark, path) or _glob(spark, f"{path}/*")):
+        raise FileExistsError(f"{path} holds something other than an earlier output.")
+    return path
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, with NaN read as null."""
     return nan_to_null(spark.read.parquet(require_path(spark, path)))
@@ -50,7 +58,8 @@ def read_csv(
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     options = {**_CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": multi_line}
-    table = spark.read.csv(require_path(spark, path), schema, inferSchema=schema is None, **options)
+    # With any other marker for null than the empty text, a pair of quotes is read as empty text again.
+    table = spark.read.csv(require_path(spark, path), schema, inferSchema=schema is None, nullValue="\0", **options)
     if not table.columns:
         raise ValueError(f"The CSV input at {path} is empty.")
     return nan_to_null(table)
@@ -63,23 +72,24 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    df.write.parquet(_replaceable(df.sparkSession, path), mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV table. Null is an empty field, and empty text a pair of quotes."""
-    df.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    df.write.csv(_replaceable(df.sparkSession, path), mode="overwrite", **_CSV_DIALECT)
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write a table as JSON lines, nulls included."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+    df.write.json(_replaceable(df.sparkSession, path), mode="overwrite", ignoreNullFields=False)
 
 
 def write_document(spark: SparkSession, document: object, path: str) -> None:
     """Write a small Python structure, such as a list of feature names, as one line of JSON."""
-    small_table(spark, [[json.dumps(document)]], "value string").write.mode("overwrite").text(path)
+    line = small_table(spark, [[json.dumps(document)]], "value string")
+    line.write.mode("overwrite").text(_replaceable(spark, path))
 
 
 def read_document(spark: SparkSession, path: str) -> object:

@@ -70,6 +70,11 @@ class Learner(Stage, Estimator):
 class Step(Stage, Transformer):
     """A stage that is ready to transform rows."""
 
+    @property
+    def drops_rows(self) -> bool:
+        """Whether the step may give fewer rows than it gets."""
+        return False
+
     def repaired_cells(self, df: DataFrame) -> str:
         """SQL for the number of a row's values that this step fills or corrects."""
         return "0"

@@ -27,6 +27,10 @@ class Vocabulary:
     levels: list[str]
     dummies: dict[str, str | None]
 
+    def is_pooled(self, column: str) -> str:
+        """SQL for whether the column has a value that is not a known level."""
+        return f"{sql.name(column)} IS NOT NULL AND NOT {sql.is_in(f'string({sql.name(column)})', self.levels)}"
+
 
 @dataclass(eq=False)
 class Dummies(Step):
@@ -37,8 +41,7 @@ class Dummies(Step):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         formulas = {}
         for column, vocabulary in self.vocabularies.items():
-            value = f"string({sql.name(column)})"
-            is_pooled = f"{value} IS NOT NULL AND NOT {sql.is_in(value, vocabulary.levels)}"
+            value, is_pooled = f"string({sql.name(column)})", vocabulary.is_pooled(column)
             for dummy, level in vocabulary.dummies.items():
                 formulas[dummy] = sql.flag(is_pooled if level is None else f"{value} = {sql.literal(level)}")
         return with_many_formulas(dataset, formulas, drop=self.vocabularies)
@@ -51,13 +54,21 @@ class Dummies(Step):
             for dummy, level in vocabulary.dummies.items()
         }
 
-    def as_slots(self, encoded: DataFrame) -> DataFrame:
-        """Fold each column's dummies into ``<column>_slot``: the position of the 1, or null if all are 0."""
-        slots = {
-            f"{column}_slot": f"int(nullif(array_position({sql.array(['0', *sql.names(v.dummies)])}, 1), 0) - 2)"
-            for column, v in self.vocabularies.items()
-        }
-        return with_formulas(encoded, slots, drop=self.terms())
+
+@dataclass(eq=False)
+class Slots(Step):
+    """The compact form of ``Dummies``: ``<column>_slot`` is the position of the dummy that is 1, or null."""
+
+    vocabularies: dict[str, Vocabulary]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        formulas = {}
+        for column, vocabulary in self.vocabularies.items():
+            levels = [level for level in vocabulary.dummies.values() if level is not None]
+            found = f"nullif(int(array_position({sql.literal_array(levels)}, string({sql.name(column)}))), 0) - 1"
+            pool = [(vocabulary.is_pooled(column), str(len(levels)))] if None in vocabulary.dummies.values() else []
+            formulas[f"{column}_slot"] = sql.first_match(pool, found)
+        return with_formulas(dataset, formulas, drop=self.vocabularies)
 
 
 @dataclass(eq=False)

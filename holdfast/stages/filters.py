@@ -18,6 +18,10 @@ class FilterRows(Step):
 
     condition: str
 
+    @property
+    def drops_rows(self) -> bool:
+        return True
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return nan_to_null(dataset).where(self.condition)
 

@@ -50,6 +50,10 @@ class OutlierBounds(Step):
     clipped: dict[str, tuple[float | None, float | None]]
     kept: dict[str, tuple[float | None, float | None]]
 
+    @property
+    def drops_rows(self) -> bool:
+        return bool(self.kept)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return with_formulas(dataset.where(" AND ".join(["true", *self._filters()])), self._clips())
 

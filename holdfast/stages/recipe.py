@@ -4,10 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from holdfast.functions import sql
-from holdfast.operators.columns import nan_to_null, validate_table
+from holdfast.operators.columns import nan_to_null, summarise, validate_table, with_formulas
 from holdfast.runtime import cut_lineage, small_table
 from holdfast.stages.arithmetic import Arithmetic, Interactions, Polynomial, Powers
 from holdfast.stages.base import Learner, Stage, Step
@@ -58,28 +58,33 @@ class FittedRecipe(Step):
             dataset = step.transform(dataset)
         return dataset
 
+    @property
+    def drops_rows(self) -> bool:
+        return any(step.drops_rows for step in self.steps.values())
+
     def audit(self, df: DataFrame) -> DataFrame:
         """The shape, null cells and repaired cells of ``df`` when validated and after each step.
 
-        The figures are observed while the rows flow through the steps once.
+        Each row carries its own counts along, so one pass serves all steps up to one that drops rows.
         """
         df = nan_to_null(validate_table(df))
-        widths, observations = [], []
-        for step in [*self.steps.values(), None]:
-            nulls = [sql.flag(f"{sql.name(field.name)} IS NULL") for field in df.schema if field.nullable]
-            repairs = step.repaired_cells(df) if step else "0"
-            tallies = {"rows": "1", "nulls": " + ".join(["0", *nulls]), "repairs": repairs}
-            widths.append(len(df.columns))
-            observations.append(Observation())
-            df = df.observe(observations[-1], *sql.columns({k: f"coalesce(sum({v}), 0)" for k, v in tallies.items()}))
+        widths, totals, carried, counters = [], {}, {}, []
+        for i, step in enumerate([*self.steps.values(), None]):
+            fields = [field for field in df.schema if field.name not in counters]
+            widths.append(len(fields))
+            nulls = sql.count_true(f"{sql.name(field.name)} IS NULL" for field in fields if field.nullable)
+            counts = {f"_nulls{i}": nulls, f"_repairs{i}": step.repaired_cells(df) if step else "0"}
+            df, counters = with_formulas(df, counts), [*counters, *counts]
+            carried[i] = ["count(*)", *(f"coalesce(sum({counter}), 0)" for counter in counts)]
+            if step is None or step.drops_rows:
+                totals, carried = totals | summarise(df, carried), {}
             df = step.transform(df) if step else df
-        df.write.format("noop").mode("append").save()
 
-        seen = [observation.get for observation in observations]
-        rows = [
-            (i + 1, name, seen[i]["rows"], widths[i], seen[i]["nulls"], seen[i - 1]["repairs"] if i else 0)
-            for i, name in enumerate(["validate", *self.steps])
-        ]
+        rows, repaired = [], 0
+        for i, name in enumerate(["validate", *self.steps]):
+            row_count, null_cells, about_to_be_repaired = totals[i]
+            rows.append((i + 1, name, row_count, widths[i], null_cells, repaired))
+            repaired = about_to_be_repaired
         layout = "step_no int, step_name string, row_count bigint, column_count int, null_cells bigint"
         return small_table(df.sparkSession, rows, f"{layout}, repaired_cells bigint")
 

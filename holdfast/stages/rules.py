@@ -21,13 +21,18 @@ class _Rules(Projection):
 
 @dataclass(eq=False)
 class Segments(_Rules):
-    """For each ``name: {"rules": [(condition, value), ...], "default": value}``, the first match."""
+    """For each ``name: {"rules": [(condition, value), ...], "default": value}``, the first match.
+
+    With ``named``, a segment that also lists ``names`` gives the name in place of its code, 1 for the first.
+    """
 
     features: dict[str, dict]
+    named: bool = False
 
     def formulas(self, df: DataFrame) -> dict[str, str]:
-        def segment(rules: Sequence[tuple[str, object]], default: object = None) -> str:
-            return sql.first_match([(test, sql.literal(value)) for test, value in rules], sql.literal(default))
+        def segment(rules: Sequence[tuple[str, object]], default: object = None, names: Sequence[str] = ()) -> str:
+            code = sql.first_match([(test, sql.literal(value)) for test, value in rules], sql.literal(default))
+            return f"get({sql.literal_array(names)}, {code} - 1)" if self.named and names else code
 
         return self.computable(df, {name: segment(**declared) for name, declared in self.features.items()})
 

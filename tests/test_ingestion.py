@@ -129,7 +129,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
 
 
 def test_tables_and_documents_come_back_as_written(spark, frame, tmp_path):
-    df = frame("id int, x double, t string", [(1, 0.1, ' a, "b"\\ '), (2, None, "玩具\nmore"), (3, 1e-300, None)])
+    data = [(1, 0.1, ' a, "b"\\ '), (2, None, "玩具\nmore"), (3, 1e-300, None), (4, 0.0, "")]
+    df = frame("id int, x double, t string", data)
     for _ in range(2):
         files.write_csv(df, f"{tmp_path}/csv")
         files.write_json(df, f"{tmp_path}/json")
@@ -139,6 +140,14 @@ def test_tables_and_documents_come_back_as_written(spark, frame, tmp_path):
     assert files.read_document(spark, f"{tmp_path}/document") == {"names": ["a\nb"]}
 
 
+def test_writers_leave_other_peoples_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_readers_fail_on_missing_empty_and_malformed_files(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "ragged.csv").write_text("a,b\n1,2,3\n")

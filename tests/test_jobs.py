@@ -108,7 +108,9 @@ def test_training_goes_on_without_a_failed_family_and_its_model_serves_other_job
         "off": {"kind": "forest", "enabled": False},
     }
     job.run("train", job.train, job.test, job.out, models=models)
-    comparison = read_csv(job.out / "model_comparison")
+    attempts = read_csv(job.out / "model_comparison")
+    comparison = attempts[attempts.error.isna()]
+    assert list(attempts.family[attempts.error.str.contains("maxDepth", na=False)]) == ["broken", "broken"]
     assert list(comparison.family) == ["logistic", "stump", "logistic", "stump", "logistic"]
     assert list(comparison.grid) == ["wide", "wide", "narrow", "narrow", "fine"]
     assert outputs(job.out / "models" / "narrow") == {"logistic", "stump"}
@@ -169,9 +171,12 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(job, tmp_path, monk
     monkeypatch.setattr(end_to_end, "explore", stop)
     job.run("run", tmp_path / "exports", job.out)
 
-    assert read_json(job.out / "ingestion" / "finished") == [{"loaded_lines": 501, "quarantined_lines": 1}]
-    assert sum(read_json(job.out / "preprocessing" / "finished")[0].values()) == 500
-    assert read_json(job.out / "evaluation" / "finished")[0]["roc_auc"] > 0.8
+    figures = {stage: read_json(job.out / stage / "finished")[0]["figures"] for stage in outputs(job.out)}
+    assert figures["ingestion"] == {"loaded_lines": 501, "quarantined_lines": 1}
+    assert sum(figures["preprocessing"].values()) == 500
+    assert figures["evaluation"]["roc_auc"] > 0.8
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        job.run("run", tmp_path / "exports", job.out, seed=7)
 
 
 def test_settings_files_reject_unknown_fields(tmp_path):

@@ -5,6 +5,8 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from holdfast.explain.contributions import with_contributions
 from holdfast.models import early_stopping, preparations, validation
@@ -52,6 +54,12 @@ def test_models_learn_survive_saving_and_can_be_explained(spark, known, unseen,
     np.testing.assert_allclose(found.contributions.map(sum) + found.base_value, found.margin, atol=1e-8)
 
 
+def test_models_score_in_a_session_that_uses_observations(known, unseen):
+    known.observe(Observation(), F.count("*")).collect()
+    model = train(known, ROLES, preparations.as_given(known, ROLES), Logistic())
+    assert len(model.transform(unseen).collect()) == unseen.count()
+
+
 def test_a_seeded_fit_ignores_the_layout_of_its_input(known, unseen):
     recipe, family = preparations.compact(known, ROLES), RandomForest(trees=3, max_depth=3)
     first, second = (train(df, ROLES, recipe, family).transform(unseen) for df in (known, known.repartition(5)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from holdfast.stages.arithmetic import Arithmetic, Interactions, Polynomial
-from holdfast.stages.encoding import LevelRates, OneHot
+from holdfast.stages.encoding import LevelRates, OneHot, Slots
 from holdfast.stages.filters import CorrelationFilter, DropColumns, FilterRows, SparseFilter, VarianceFilter
 from holdfast.stages.groups import GroupStatistics
 from holdfast.stages.imputation import FillNulls, Impute
@@ -58,7 +58,9 @@ def test_dummies_stay_apart_whatever_their_levels_look_like(frame):
     encoded = dummies.transform(df)
     assert len({name.lower() for name in encoded.columns}) == len(levels) + 2
     assert column(encoded, "t_card") == [7] * 13
-    assert column(dummies.as_slots(encoded), "t_slot") == [*map(sorted(levels).index, levels), None, None]
+    slots = [*map(sorted(levels).index, levels), None, None]
+    assert column(Slots(dummies.vocabularies).transform(df), "t_slot") == slots
+    assert [row[2:] for row in sorted(encoded.collect())] == [tuple(int(i == s) for i in range(11)) for s in slots]
     assert list(dummies.terms().values()) == [f"t_{level}" for level in sorted(levels)]
 
 
@@ -111,6 +113,8 @@ def test_rules_treat_nan_as_missing(numbers):
     assert column(Flags({"big": "x > 3"}).transform(numbers), "big") == [0, 0, 1, 1, 0, 0]
     segments = Segments({"size": {"rules": [("x > 5", "L"), ("x > 1", "M")], "default": "?"}})
     assert column(segments.transform(numbers), "size") == list("?MML??")
+    named = Segments({"size": {"rules": [("x > 5", 2)], "default": 1, "names": "SL"}}, named=True)
+    assert column(named.transform(numbers), "size") == list("SSSLSS")
     bins = Bins({"bin": {"column": "x", "edges": [1, 2, 4], "labels": ["low", "high"]}})
     assert column(bins.transform(numbers), "bin") == ["low", "low", "high", None, None, None]
     assert column(FilterRows("x > 3").transform(numbers), "id") == [2, 3]
