@@ -1,7 +1,11 @@
-"""Correlation between all pairs of numeric columns."""
+"""Correlation between all pairs of numeric columns.
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, combinations
+The sums of products behind a correlation matrix grow with the square of the column count. Each task
+computes its share of them with matrix arithmetic, and Spark adds the shares up cell by cell.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +13,31 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.operators import lookups
-from holdfast.operators.columns import aggregate, with_formulas
+from holdfast.operators.columns import aggregate
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import cut_lineage, small_table
 
-# Longer chains of joins make a generated method that is too long to be compiled to machine code.
-JOINS_PER_METHOD = 8
+
+def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The correlations of many columns in one pass, nulls counting as 0; NaN wherever a column is constant.
+
+    Values are taken relative to one row, which keeps the sums small and those of a constant column exactly 0.
+    """
+    # The products with a last column of ones are the columns' sums and the row count.
+    cells = df.selectExpr(*(f"double({column}) AS x{i}" for i, column in enumerate([*sql.names(columns), "1"])))
+    some_row = cells.first() or [0] * len(cells.columns)
+    origin = np.nan_to_num(np.array([*some_row[:-1], 0], dtype=float))
+
+    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        shifted = np.where(np.isnan(values), 0, values) - origin[:, None]
+        return shifted @ shifted.T
+
+    products = _sum_over_batches(cells, cross_products, len(origin))
+    sums, row_count = products[-1, :-1], max(products[-1, -1], 1)
+    centred = products[:-1, :-1] - np.outer(sums, sums) / row_count
+    lengths = np.sqrt(np.where(np.diag(centred) > 0, np.diag(centred), np.nan))
+    return np.clip(centred / np.outer(lengths, lengths), -1.0, 1.0)
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,23 +56,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "squares": sql.array(f"sum(with{j} * ranks[{j}] * ranks[{j}])" for j in places),
     }
     per_column = {row.position: row for row in aggregate(ranks, ["position"], totals).collect()}
-
-    # All lookups share one broadcast budget, which the columns with fewest values get first.
-    smallest_first = sorted(per_column, key=lambda i: per_column[i].distinct_values)
-    spent = accumulate(per_column[i].distinct_values * 8 * (len(columns) + 5) for i in smallest_first)
-    ranked = values
-    # The lookups that shuffle are done first, while the rows are still narrow.
-    for step, (i, size) in enumerate(reversed(list(zip(smallest_first, spent, strict=True))), start=1):
-        table = ranks.where(f"position = {i}").selectExpr(f"value AS x{i}", f"ranks AS ranks{i}")
-        ranked = lookups.look_up(ranked, table, [f"x{i}"], broadcast=size <= lookups.BROADCAST_BYTES, keys_from=values)
-        if step % JOINS_PER_METHOD == 0:
-            ranked = with_formulas(ranked, {f"ranks{i}": sql.compiled_in_parts(f"ranks{i}")})
-
-    pairs = list(combinations(sorted(per_column), 2))
-    terms = sql.compiled_in_parts(sql.array(f"ranks{i}[{j}] * ranks{j}[{i}]" for i, j in pairs))
-    cells = ranked.selectExpr(f"{terms} AS terms").selectExpr("posexplode_outer(terms) AS (pair, term)")
-    sums = dict(aggregate(cells, ["pair"], {"total": "sum(term)"}).collect())
-    products = {pair: sums[number] for number, pair in enumerate(pairs)}
+    products = _rank_products(values, ranks, {i: row.distinct_values for i, row in per_column.items()})
 
     def entry(i: int, j: int) -> tuple[int, float | None]:
         if i not in per_column or j not in per_column:
@@ -57,7 +64,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         count, spread = per_column[i].pair_counts[j], per_column[i].squares[j] * per_column[j].squares[i]
         if spread == 0:
             return count, None
-        return count, 1.0 if i == j else float(np.clip(products[min(i, j), max(i, j)] / spread**0.5, -1, 1))
+        return count, 1.0 if i == j else float(np.clip(products[i, j] / spread**0.5, -1, 1))
 
     matrix = [(columns[i], columns[j], *entry(i, j)) for i in places for j in places]
     return small_table(df.sparkSession, matrix, "column_a string, column_b string, pair_count bigint, spearman double")
@@ -74,31 +81,49 @@ def _centred_ranks(values: DataFrame) -> DataFrame:
     return summed.selectExpr("position", "value", *partners, f"{centred} AS ranks")
 
 
-def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The correlations of many columns in one pass, nulls counting as 0; NaN wherever a column is constant.
+def _rank_products(values: DataFrame, ranks: DataFrame, distinct_values: Mapping[int, int]) -> np.ndarray:
+    """For each pair of columns, the sum over rows of the product of the two centred ranks.
 
-    Each task multiplies its own rows as a matrix, and Spark sums those products cell by cell. Values are
-    taken relative to one row, which keeps the sums small and those of a constant column exactly 0.
+    The columns with fewest values share one broadcast budget. The ranks of the others are joined.
     """
-    # The products with a last column of ones are the columns' sums and the row count.
-    cells = df.selectExpr(*(f"double({column}) AS x{i}" for i, column in enumerate([*sql.names(columns), "1"])))
-    origin = np.nan_to_num(np.array([*(cells.first() or [0] * len(cells.columns))[:-1], 0], dtype=float))
-    width = len(origin)
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            shifted = np.where(np.isnan(values), 0, values) - origin[:, None]
-            total += shifted @ shifted.T
-        upper = np.triu_indices(width)
-        yield pa.record_batch([*upper, total[upper]], ["a", "b", "product"])
-
-    partial = cells.mapInArrow(cross_products, "a bigint, b bigint, product double")
-    summed = aggregate(partial, ["a", "b"], {"product": "sum(product)"}).toArrow()
-    a, b, product = (column.to_numpy() for column in summed.columns)
-    products = np.zeros((width, width))
-    products[a, b] = products[b, a] = product
-    centred = products[:-1, :-1] - np.outer(products[-1, :-1], products[-1, :-1]) / max(products[-1, -1], 1)
-    lengths = np.sqrt(np.where(np.diag(centred) > 0, np.diag(centred), np.nan))
-    return np.clip(centred / np.outer(lengths, lengths), -1.0, 1.0)
+    width = len(values.columns)
+    smallest_first = sorted(distinct_values, key=distinct_values.get)
+    spent = accumulate(distinct_values[i] * 8 * (width + 1) for i in smallest_first)
+    sent = [i for i, size in zip(smallest_first, spent, strict=True) if size <= lookups.BROADCAST_BYTES]
+    joined = smallest_first[len(sent) :]
+
+    rows = values
+    for i in joined:
+        table = ranks.where(f"position = {i}").selectExpr(f"value AS x{i}", f"ranks AS ranks{i}")
+        rows = lookups.look_up(rows, table, [f"x{i}"], broadcast=False, keys_from=values)
+    small = ranks.where(sql.is_in("position", sent)).select("position", "value", "ranks").toArrow().sort_by("value")
+    positions, known = small["position"].to_numpy(), small["value"].to_numpy()
+    known_ranks = small["ranks"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    tables = {i: (known[positions == i], known_ranks[positions == i]) for i in sent}
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        found = np.zeros((width, batch.num_rows, width))
+        for i in [*tables, *joined]:
+            x = batch[f"x{i}"].to_numpy(zero_copy_only=False)
+            present = ~np.isnan(x)
+            if i in tables:
+                found[i, present] = tables[i][1][np.searchsorted(tables[i][0], x[present])]
+            else:
+                found[i, present] = batch[f"ranks{i}"].flatten().to_numpy().reshape(-1, width)
+        return np.einsum("inj,jni->ij", found, found)
+
+    return _sum_over_batches(rows, products, width)
+
+
+def _sum_over_batches(df: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], width: int) -> np.ndarray:
+    """The sum of the symmetric matrices that ``matrix_of`` gives for each batch of rows."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, upper = sum(map(matrix_of, batches), np.zeros((width, width))), np.triu_indices(width)
+        yield pa.record_batch([*upper, total[upper]], ["a", "b", "cell"])
+
+    partial = df.mapInArrow(per_task, "a bigint, b bigint, cell double")
+    a, b, cell = (column.to_numpy() for column in aggregate(partial, ["a", "b"], {"cell": "sum(cell)"}).toArrow())
+    matrix = np.zeros((width, width))
+    matrix[a, b] = matrix[b, a] = cell
+    return matrix

@@ -17,7 +17,7 @@ from holdfast.operators.columns import (
     with_formulas,
 )
 from holdfast.operators.quantiles import QUARTILES, level_counts, quantile, ranked, value_counts
-from holdfast.runtime import task_count
+from holdfast.runtime import small_table, task_count
 
 EXAMPLES = 3
 # The repeats of one row are written out in blocks of this size, which different tasks can take.
@@ -120,13 +120,11 @@ def approximate_profile(
         "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(key, {distinct_bits}))",
         "found": f"percentile_approx(value, {sql.literal_array(shares.values())}, {round(1 / rank_error)})",
     }
-    return aggregate(nan_to_null(df).selectExpr(cells), ["position"], sketches).selectExpr(
-        f"{sql.literal_array(df.columns)}[position] AS column_name",
-        "value_count",
-        "null_count",
-        "approx_distinct",
-        *sql.aliased({name: f"found[{i}]" for i, name in enumerate(shares)}),
-    )
+    sketched = aggregate(nan_to_null(df).selectExpr(cells), ["position"], sketches)
+    listed = small_table(df.sparkSession, enumerate(df.columns), "position int, column_name string")
+    figures = {count: f"coalesce({count}, 0)" for count in ("value_count", "null_count", "approx_distinct")}
+    figures |= {name: f"found[{i}]" for i, name in enumerate(shares)}
+    return listed.join(sketched, "position", "left").selectExpr("column_name", *sql.aliased(figures))
 
 
 def repeated_groups(df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ AVERAGE_RANK = "(rows_so_far - (row_count - 1) / 2)"
 # Groups of up to this many rows take their median in one aggregation buffer.
 BUFFERED_GROUP_ROWS = 20_000
 
+_BUFFERED = "sort_array(collect_list(IF(_is_large, NULL, {0})))"
 _STATISTICS = {
     "count": "count({0})",
     "sum": "coalesce(sum({0}), 0D)",
@@ -29,7 +30,7 @@ _STATISTICS = {
     "std": numeric.deviation("{0}", sample=True),
     "min": "min({0})",
     "max": "max({0})",
-    "median": "median(IF(_is_large, NULL, {0}))",
+    "median": f"(get({_BUFFERED}, (size({_BUFFERED}) - 1) >> 1) + get({_BUFFERED}, size({_BUFFERED}) >> 1)) / 2",
 }
 
 

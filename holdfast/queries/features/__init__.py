@@ -10,7 +10,7 @@ from holdfast.plans.preparation import build_features
 from holdfast.presets import SHOP, recipes, rules
 from holdfast.presets.tables import NUMERIC
 from holdfast.queries import table, table_path
-from holdfast.runtime import cut_lineage, scratch_folder
+from holdfast.runtime import cut_lineage, scratch_folder, together
 from holdfast.stages.arithmetic import Arithmetic
 from holdfast.stages.groups import GroupStatistics
 from holdfast.stages.imputation import FillNulls, Impute
@@ -92,8 +92,12 @@ def score_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         {"name": f"customer_{function}", "group_by": "customer_id", "column": "y_prob", "function": function}
         for function in ("count", "mean", "max", "median")
     ]
-    ranked = cut_lineage(with_percentile_rank(log, "y_prob", "model_percentile_rank", ["model_name"]))
-    enriched = GroupStatistics(features).fit(log).transform(ranked)
+    ranked, histories = together(
+        spark,
+        lambda: cut_lineage(with_percentile_rank(log, "y_prob", "model_percentile_rank", ["model_name"])),
+        lambda: GroupStatistics(features).fit(log),
+    )
+    enriched = histories.transform(ranked)
     return enriched.select("score_id", "customer_id", *(f["name"] for f in features), "model_percentile_rank")
 
 

@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method than this to machine code, so Spark should not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has one session and adds no code to it. Isolating that only makes each generated class slower to load.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column operation slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

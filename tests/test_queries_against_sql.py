@@ -3,6 +3,7 @@
 import pytest
 
 from holdfast.queries import all_queries, equivalent_sql, evaluation, features, profiling, scoring
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_table, physical_plan, run_sql
 
 WITH_SQL = [query for query in all_queries().values() if equivalent_sql(query)]
@@ -29,6 +30,17 @@ def test_query_equals_its_sql(spark, tiny_dir, query):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tiny_dir, tmp_path_factory):
+    return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql_on_awkward_tables(spark, awkward_dir, query):
+    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(equivalent_sql(query), awkward_dir))
+
+
 @pytest.mark.parametrize("query", WITH_A_SECOND_WAY, ids=lambda query: query.__name__)
 def test_query_equals_its_sql_when_nothing_counts_as_small(spark, tiny_dir, as_if_huge, query):
     assert_same_table(query(spark, tiny_dir).toArrow(), run_sql(equivalent_sql(query), tiny_dir))
