@@ -17,6 +17,8 @@ from holdfast.runtime import cut_lineage, spread
 from holdfast.stages.recipe import Recipe
 
 BUDGET_GROWTH = 3
+# With more rows than this boosting seldom overfits early, so a small first budget would be wasted.
+OVERFITTING_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -56,14 +58,16 @@ def boost_until_no_gain(
     """Boost for at most ``family.trees`` rounds, ending ``patience`` rounds after the best one.
 
     MLlib can neither stop on ROC-AUC nor continue a fit, but a longer seeded fit begins with the trees of
-    a shorter one. So a small budget of trees is tried first, and grown only if the search is not over.
+    a shorter one. So on a small table a small budget of trees is tried first, and grown if the search is
+    not over. The budgets do not affect the result.
     """
     train = settle(train, roles)
     preparation = recipe.fit(train)
     data = training_set(preparation.transform(train), roles)
     validation = spread(cut_lineage(preparation.transform(validation)))
 
-    budget = min(family.trees, BUDGET_GROWTH * max(patience, 1))
+    is_small = sum(data.sizes.values()) <= OVERFITTING_ROWS
+    budget = min(family.trees, BUDGET_GROWTH * max(patience, 1)) if is_small else family.trees
     while True:
         model = open_model(train.sparkSession, data.fit(dataclasses.replace(family, trees=budget)))
         aucs = staged_roc_auc(model, validation, roles.label)

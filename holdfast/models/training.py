@@ -87,10 +87,14 @@ class TrainingSet:
         return VectorModel(self.inputs, model.setRawPredictionCol("").setPredictionCol(""))
 
 
+def input_array(inputs: Sequence[str]) -> str:
+    """SQL for the inputs as an array of doubles, a null counting as 0."""
+    return sql.compiled_in_parts(sql.array(f"coalesce({numeric.number(column)}, 0D)" for column in inputs))
+
+
 def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the inputs as the MLlib vector ``features``."""
-    values = sql.array(f"coalesce({numeric.number(column)}, 0D)" for column in inputs)
-    return df.withColumn("features", array_to_vector(F.expr(sql.compiled_in_parts(values))))
+    return df.withColumn("features", array_to_vector(F.expr(input_array(inputs))))
 
 
 def settle(rows: DataFrame, roles: Roles) -> DataFrame:

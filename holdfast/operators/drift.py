@@ -57,7 +57,7 @@ def population_stability(
 def _quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """For k from 1 to ``bins - 1``, each column's value at place ceil(k * n / bins)."""
     values = sql.array(value_at(f"({k} * rows_total + {bins - 1}) div {bins}") for k in range(1, bins))
-    places = ranked(value_counts(df, columns), ["column_name"])
+    places = ranked(value_counts(df, columns), ["column_name"], near=[k / bins for k in range(1, bins)])
     return dict(aggregate(places, ["column_name"], {"cuts": values}).collect())
 
 

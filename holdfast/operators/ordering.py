@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import sql
 from holdfast.operators.columns import aggregate, over, with_formulas
+from holdfast.operators.lookups import look_up
 from holdfast.runtime import cut_lineage, task_count
 
 # A table with no more rows than this is too small to be worth slicing.
@@ -27,12 +28,15 @@ _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def running_totals(
-    df: DataFrame, order: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = (), needed: str | None = None
 ) -> DataFrame:
     """Add ``<measure>_so_far``, the sum up to and including the row, and ``<measure>_total``.
 
     ``order`` lists SQL expressions, sorted ascending. They must be non-null, and together tell the
     rows of a ``by`` group apart: count tied rows first, or add an id. ``df`` is computed only once.
+
+    A caller that reads only a few places can say which slices are ``needed``, as a condition on a slice's
+    own sum ``<measure>``, its ``<measure>_offset`` and the total. The other rows may then be left out.
     """
     df = cut_lineage(df)
     row_count = df.count()
@@ -40,7 +44,7 @@ def running_totals(
         frames = {"so_far": over(by, order, _UP_TO_HERE), "total": over(by)}
         sums = {f"{m}_{end}": f"sum({measures[m]}) {frames[end]}" for m in measures for end in frames}
         return with_formulas(df, sums)
-    return _sum_by_slice(df, _range_slice(df, order, row_count), order, measures, by)
+    return _sum_by_slice(df, _range_slice(df, order, row_count), order, measures, by, needed)
 
 
 def shuffled_positions(df: DataFrame, id_column: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +83,12 @@ def _range_slice(df: DataFrame, order: Sequence[str], row_count: int) -> str:
 
 
 def _sum_by_slice(
-    df: DataFrame, slice_number: str, order: Sequence[str], measures: Mapping[str, str], by: Sequence[str]
+    df: DataFrame,
+    slice_number: str,
+    order: Sequence[str],
+    measures: Mapping[str, str],
+    by: Sequence[str],
+    needed: str | None = None,
 ) -> DataFrame:
     # As a struct, a group with null keys still joins to its own offsets.
     group = {"_group": f"struct({', '.join(sql.names(by))})"} if by else {}
@@ -95,6 +104,10 @@ def _sum_by_slice(
 
     # This window sees one row per slice of a group, so at most MAX_SLICES rows.
     slice_offsets = aggregate(sliced, cell, {measure: f"sum({amount})" for measure, amount in measures.items()})
-    slice_offsets = with_formulas(slice_offsets, offsets, drop=measures)
-    joined = with_formulas(sliced, within).join(slice_offsets, cell)
+    slice_offsets = with_formulas(slice_offsets, offsets)
+    if needed:
+        joined = with_formulas(look_up(sliced, slice_offsets.where(needed).drop(*measures), cell, "inner"), within)
+    else:
+        # The join reuses the partitioning and the order of the window.
+        joined = with_formulas(sliced, within).join(slice_offsets.drop(*measures), cell)
     return with_formulas(joined, shifted, drop=[*cell, *(f"{measure}_offset" for measure in measures)])

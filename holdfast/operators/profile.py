@@ -16,8 +16,8 @@ from holdfast.operators.columns import (
     over,
     with_formulas,
 )
-from holdfast.operators.quantiles import QUARTILES, level_counts, quantile, ranked, value_counts
-from holdfast.runtime import small_table, task_count
+from holdfast.operators.quantiles import QUARTILES, level_counts, quantiles, value_counts
+from holdfast.runtime import cut_lineage, small_table, task_count
 
 EXAMPLES = 3
 # The repeats of one row are written out in blocks of this size, which different tasks can take.
@@ -67,7 +67,7 @@ def level_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Among equally common levels the smallest is reported.
     """
-    counts = level_counts(df, columns)
+    counts = cut_lineage(level_counts(df, columns))
     totals = {
         "distinct_count": "count(*)",
         "top_value": "min(struct(-row_count, value)).value",
@@ -89,8 +89,7 @@ def with_levels(overview: DataFrame, df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame) -> DataFrame:
     """The ``column_overview`` with exact quartiles for numbers and the levels of everything else."""
-    places = ranked(value_counts(df, numeric_columns(df)), ["column_name"])
-    quartiles = aggregate(places, ["column_name"], {name: quantile(share) for name, share in QUARTILES.items()})
+    quartiles = quantiles(value_counts(df, numeric_columns(df)), ["column_name"], QUARTILES)
     return with_levels(column_overview(df), df).join(quartiles, "column_name", "left")
 
 

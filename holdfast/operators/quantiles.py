@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers all distinct values of a group in one buffer. The
 each distinct value instead, and read order statistics off the running total of the counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -52,9 +52,14 @@ def _count_cells(df: DataFrame, columns: Sequence[str], cells: str, by: Sequence
     return counts.selectExpr(*sql.names(by), column_name, "value", "row_count")
 
 
-def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to value counts ``rows_so_far``, the rows at or below the value, and ``rows_total``."""
-    return running_totals(counts, ["value"], {"rows": "row_count"}, by)
+def ranked(counts: DataFrame, by: Sequence[str], near: Iterable[float] = ()) -> DataFrame:
+    """Add to value counts ``rows_so_far``, the rows at or below the value, and ``rows_total``.
+
+    If only the values ``near`` some quantiles will be read, the rest of a large table is never sorted.
+    """
+    places = (f"{sql.literal(float(share))} * rows_total" for share in near)
+    needed = " OR ".join(f"{place} BETWEEN rows_offset - 2 AND rows_offset + `rows` + 2" for place in places)
+    return running_totals(counts, ["value"], {"rows": "row_count"}, by, needed)
 
 
 def value_at(place: str) -> str:
@@ -62,13 +67,18 @@ def value_at(place: str) -> str:
     return f"min(IF(rows_so_far >= {place}, value, NULL))"
 
 
-def quantile(share: float) -> str:
-    """Aggregate over ``ranked`` rows: the quantile, interpolated linearly at ``share * (n - 1)``."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"A quantile lies between 0 and 1, not at {share}.")
-    position = f"({sql.literal(float(share))} * (rows_total - 1))"
-    lower, upper = value_at(f"floor({position}) + 1"), value_at(f"ceil({position}) + 1")
-    return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})))"
+def quantiles(counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group of value counts, a column for each ``name: share``, interpolated at ``share * (n - 1)``."""
+
+    def interpolated(share: float) -> str:
+        if not 0 <= share <= 1:
+            raise ValueError(f"A quantile lies between 0 and 1, not at {share}.")
+        position = f"({sql.literal(float(share))} * (rows_total - 1))"
+        lower, upper = value_at(f"floor({position}) + 1"), value_at(f"ceil({position}) + 1")
+        return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+
+    formulas = {name: interpolated(share) for name, share in shares.items()}
+    return aggregate(ranked(counts, by, near=shares.values()), by, formulas)
 
 
 def column_quantiles(
@@ -77,8 +87,8 @@ def column_quantiles(
     """The exact quantiles of each column as Python values; ``None`` for a column without values."""
     if not columns:
         return {}
-    places = ranked(value_counts(df, columns), ["column_name"])
-    found = dict(aggregate(places, ["column_name"], {"found": sql.array(map(quantile, shares))}).collect())
+    table = quantiles(value_counts(df, columns), ["column_name"], {f"q{i}": share for i, share in enumerate(shares)})
+    found = {column: values for column, *values in table.collect()}
     return {column: found.get(column, [None] * len(shares)) for column in columns}
 
 
@@ -120,7 +130,7 @@ def _statistics_with_large_groups(
     few = fits_broadcast(large)
     marked = look_up(df, large, by, broadcast=few, nulls_match=True)
     counts = value_counts(marked.where("_is_large"), sorted(set(medians.values())), by)
-    per_column = aggregate(ranked(counts, [*by, "column_name"]), [*by, "column_name"], {"middle": quantile(0.5)})
+    per_column = quantiles(counts, [*by, "column_name"], {"middle": 0.5})
     picks = {f"_large_{out}": f"max(IF(column_name = {sql.literal(c)}, middle, NULL))" for out, c in medians.items()}
     large_medians = aggregate(per_column, by, picks)
     both = look_up(aggregate(marked, by, formulas), large_medians, by, broadcast=few, nulls_match=True)

@@ -22,16 +22,18 @@ def score_customers(
 ) -> DataFrame:
     """Write and return ``scores``: a row per customer and model, cut at the default and business thresholds.
 
-    All models score in the same pass. ``margin`` is null for a model that only gives probabilities.
+    All models score in the same pass, and copies of a customer are merged afterwards, when rows are narrow.
+    ``margin`` is null for a model that only gives probabilities.
     """
-    rows, answers = deduplicate(customers), []
+    rows, answers = customers, []
     for name, model in models.items():
         scored = model.transform(rows)
         margin = "margin" if "margin" in scored.columns else "double(NULL)"
         answers.append(f"_answer{len(answers)}")
         answer = sql.struct({"model": sql.literal(name), "margin": margin, "probability": "probability"})
         rows = with_formulas(scored, {answers[-1]: answer}, drop=["margin", "probability"])
-    scores = rows.selectExpr(sql.name(settings.id_column), f"inline({sql.array(answers)})")
+    scores = rows.select(sql.name(settings.id_column), *answers).distinct()
+    scores = scores.selectExpr(sql.name(settings.id_column), f"inline({sql.array(answers)})")
     thresholds = {"prediction": settings.threshold, "flagged": settings.business_threshold}
     return write_parquet(apply_thresholds(scores, thresholds), f"{folder}/scores")
 
@@ -45,7 +47,7 @@ def score_requests(requests: DataFrame, model: Transformer, folder: str, setting
 
 def flagged_customers(customers: DataFrame, model: Transformer, settings: Settings) -> DataFrame:
     """The distinct customers whose probability reaches the business threshold."""
-    return model.transform(deduplicate(customers)).where(f"probability >= {sql.literal(settings.business_threshold)}")
+    return deduplicate(model.transform(customers).where(f"probability >= {sql.literal(settings.business_threshold)}"))
 
 
 def write_contact_lists(

@@ -91,6 +91,7 @@ QUICK_BOOSTING = {"kind": "boosted", "trees": 10, "max_depth": 3, "learning_rate
 QUICK_MODELS = {
     "logistic": {
         "kind": "logistic",
+        "tolerance": 1e-3,
         "grids": {"wide": {"c": [0.1, 10.0]}, "narrow": {"c": [0.5, 2.0]}},
     },
     "forest": {

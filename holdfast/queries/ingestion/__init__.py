@@ -34,5 +34,5 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the exports to an evaluated logistic or forest model in six stored stages, and give their figures."""
     models = {family: SHOP_QUICK.models[family] for family in ("logistic", "forest")}
-    settings = dataclasses.replace(SHOP_QUICK, models=models)
+    settings = dataclasses.replace(SHOP_QUICK, models=models, fold_count=3)
     return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), settings).complete()

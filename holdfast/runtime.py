@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 CONCURRENT_JOBS = 8
 
 _FOLDER_LOCK = threading.Lock()
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 class TooLargeError(ValueError):
@@ -44,8 +46,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _CHECKPOINTS:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _CHECKPOINTS.add(df)
+    return df
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from holdfast.explain.contributions import with_contributions
+from holdfast.explain.permutation import permutation_importance
 from holdfast.models import early_stopping, preparations, validation
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees, DecisionTree, Logistic, RandomForest
@@ -60,6 +61,15 @@ def test_models_score_in_a_session_that_uses_observations(known, unseen):
     assert len(model.transform(unseen).collect()) == unseen.count()
 
 
+def test_permuting_vectors_equals_permuting_columns(spark, known):
+    model = train(known, ROLES, preparations.as_given(known, ROLES), DecisionTree(max_depth=4)).scorer
+    by_vector, by_column = (
+        permutation_importance(known, scorer, ROLES, model.inputs, repeats=3).collect()
+        for scorer in (model, open_model(spark, model))
+    )
+    assert by_vector == by_column
+
+
 def test_a_seeded_fit_ignores_the_layout_of_its_input(known, unseen):
     recipe, family = preparations.compact(known, ROLES), RandomForest(trees=3, max_depth=3)
     first, second = (train(df, ROLES, recipe, family).transform(unseen) for df in (known, known.repartition(5)))
