@@ -19,7 +19,7 @@ from holdfast.functions import numeric, sql
 from holdfast.models.families import Family
 from holdfast.operators.columns import Roles, numeric_columns, require_columns, with_costly_formula, with_formulas
 from holdfast.operators.splitting import balanced_weight, class_sizes
-from holdfast.runtime import CONCURRENT_JOBS, cut_lineage, shared_folder
+from holdfast.runtime import CONCURRENT_JOBS, cached, cut_lineage, shared_folder
 from holdfast.stages.base import Step
 from holdfast.stages.recipe import FittedRecipe, Recipe
 
@@ -99,23 +99,23 @@ def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 def settle(rows: DataFrame, roles: Roles) -> DataFrame:
     """Store labelled rows in a fixed layout, so that a seeded fit gives the same model on every run."""
-    rows = cut_lineage(require_columns(rows, roles.columns))
-    row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    if row_count == 0:
-        raise ValueError("There are no labelled rows to train on.")
-    tasks = max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return cut_lineage(rows.repartition(tasks, sql.name(roles.id)).sortWithinPartitions(sql.name(roles.id)))
+    with cached(require_columns(rows, roles.columns)) as rows:
+        row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        if row_count == 0:
+            raise ValueError("There are no labelled rows to train on.")
+        tasks = max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), math.ceil(row_count / MAX_ROWS_PER_TASK))
+        return cut_lineage(rows.repartition(tasks, sql.name(roles.id)).sortWithinPartitions(sql.name(roles.id)))
 
 
 def assemble(prepared: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Store ``id``, ``label``, ``keep`` and a vector of all other numeric columns, whose names are returned."""
+    """``id``, ``label``, ``keep`` and a vector of all other numeric columns, with the names of those."""
     inputs = numeric_columns(prepared, [*roles.columns, *keep])
     named = with_formulas(with_vector(prepared, inputs), {"id": sql.name(roles.id), "label": sql.name(roles.label)})
-    return cut_lineage(named.select("id", "label", *keep, "features")), inputs
+    return named.select("id", "label", *keep, "features"), inputs
 
 
 def training_set(prepared: DataFrame, roles: Roles) -> TrainingSet:
-    """All rows of a prepared table, ready for any number of fits."""
+    """All rows of a prepared table, ready to be fitted on."""
     vectors, inputs = assemble(prepared, roles)
     return TrainingSet(vectors, inputs, class_sizes(vectors, "label"))
 

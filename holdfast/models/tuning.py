@@ -1,14 +1,16 @@
 """Stratified cross-validation and parameter search.
 
 Unlike MLlib's ``CrossValidator``, this learns the preparation once per fold and not once per candidate,
-runs the folds side by side, and measures all candidates exactly in one job.
+runs the folds side by side, and measures many candidates exactly in one job.
 """
 
 import dataclasses
 import itertools
+import math
 import random
 import statistics
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,10 +24,12 @@ from holdfast.models.training import Classifier, TrainingSet, VectorModel, assem
 from holdfast.operators import curves, metrics
 from holdfast.operators.columns import Roles, aggregate
 from holdfast.operators.splitting import DEFAULT_SEED, MAX_CLASSES, assign_folds
-from holdfast.runtime import collect_bounded, in_parallel
+from holdfast.runtime import collect_bounded, cut_lineage, in_parallel
 from holdfast.stages.recipe import FittedRecipe, Recipe
 
 DEFAULT_FOLDS = 5
+# The models of this many candidates are held and measured together, and then let go.
+CANDIDATES_PER_JOB = 10
 METRICS = ("roc_auc", "average_precision", *FROM_COUNTS)
 
 Grid = Mapping[str, Sequence]
@@ -57,17 +61,22 @@ def score_table(model: VectorModel, vectors: DataFrame, **tags: object) -> DataF
 
 @dataclass(frozen=True)
 class Fold:
-    """All rows as ``vectors``, prepared by what was learned from ``train``: the rows outside the fold."""
+    """All rows as ``vectors``, prepared by what was learned from the rows outside the fold."""
 
     number: int
     preparation: FittedRecipe
     vectors: DataFrame
-    train: TrainingSet
+    inputs: list[str]
+    train_sizes: dict[int, int]
 
     @property
     def held_out(self) -> DataFrame:
         return self.vectors.where(f"_fold = {self.number}")
 
+    def fit(self, family: Family) -> VectorModel:
+        """Fit a model on the rows outside the fold."""
+        return TrainingSet(self.vectors.where(f"_fold != {self.number}"), self.inputs, self.train_sizes).fit(family)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -107,16 +116,23 @@ class CrossValidation:
         self._rows = settle(assign_folds(rows, roles, {"_fold": fold_count}, seed), roles)
         cells = aggregate(self._rows, ["_fold", roles.label], {"size": "count(*)"})
         self._sizes = collect_bounded(cells, fold_count * MAX_CLASSES, f"classes in the folds of {roles.label}")
-        self._prepared: dict[tuple, list[Fold]] = {}
+        self._stored: dict[tuple, list[Fold]] = {}
         self._lock = threading.Lock()
 
-    def folds(self, **settings: object) -> list[Fold]:
-        """The folds under one choice of preparation settings."""
-        return self._folds_and_whole(settings)[:-1]
+    def fold(self, number: int, **settings: object) -> Fold:
+        """One fold under a choice of preparation settings. Fold ``fold_count`` holds nothing out."""
+        outside = self._rows.where(f"_fold != {number}").drop("_fold")
+        preparation = self._preparation(outside, self.roles, **settings).fit(outside)
+        sizes = Counter()
+        for fold, label, size in self._sizes:
+            if fold != number:
+                sizes[label] += size
+        return Fold(number, preparation, *assemble(preparation.transform(self._rows), self.roles, ["_fold"]), sizes)
 
     def fit_folds(self, family: Family) -> list[tuple[Fold, VectorModel]]:
         """Each fold with a model fitted on the other folds."""
-        return in_parallel(self.spark, lambda fold: (fold, fold.train.fit(family)), self.folds())
+        folds = in_parallel(self.spark, self.fold, range(self.fold_count))
+        return in_parallel(self.spark, lambda fold: (fold, fold.fit(family)), folds)
 
     def search(
         self, family: Family, candidates: Sequence[dict], metric: str = "roc_auc", *, train_scores: bool = False
@@ -128,47 +144,46 @@ class CrossValidation:
         """
         if metric not in METRICS:
             raise ValueError(f"Unknown metric {metric!r}; choose from {METRICS}.")
-        resolved = [self._resolve(family, settings) for settings in candidates]
-
-        def fit_and_score(task: tuple[int, int]) -> DataFrame:
-            (variant, folds), fold_no = resolved[task[0]], task[1]
-            rows = folds[fold_no].vectors if train_scores else folds[fold_no].held_out
-            return score_table(folds[fold_no].train.fit(variant), rows, candidate=task[0], fold=fold_no)
-
-        tasks = itertools.product(range(len(candidates)), range(self.fold_count))
-        scored = stack(in_parallel(self.spark, fit_and_score, tasks)).selectExpr("*", "_fold = fold AS held_out")
-        trials = _trials(scored, candidates, metric)
-        best = max(range(len(trials)), key=lambda i: float("-inf") if trials[i].mean is None else trials[i].mean)
-        variant, (*_, whole) = resolved[best]
-        return Search(trials, trials[best], Classifier(whole.preparation, whole.train.fit(variant)))
-
-    def _resolve(self, family: Family, settings: Mapping) -> tuple[Family, list[Fold]]:
-        own = {field.name for field in dataclasses.fields(family)}
-        variant = dataclasses.replace(family, **{name: value for name, value in settings.items() if name in own})
-        return variant, self._folds_and_whole({name: value for name, value in settings.items() if name not in own})
-
-    def _folds_and_whole(self, settings: Mapping) -> list[Fold]:
-        """The folds, and after them one that holds nothing out. They are prepared on first use."""
+        trials = []
+        for batch in itertools.batched(candidates, CANDIDATES_PER_JOB):
+            trials += _trials(self._scores(family, batch, train_scores), batch, metric)
+        best = max(trials, key=lambda trial: -math.inf if trial.mean is None else trial.mean)
+        variant, others = _divide(family, best.settings)
+        whole = self.fold(self.fold_count, **others)
+        return Search(trials, best, Classifier(whole.preparation, whole.fit(variant)))
+
+    def _scores(self, family: Family, candidates: Sequence[dict], train_scores: bool) -> DataFrame:
+        """One scored table for all candidates and folds, which marks the rows that were ``held_out``."""
+        tasks = []
+        for number, settings in enumerate(candidates):
+            variant, others = _divide(family, settings)
+            tasks += [(number, variant, fold) for fold in self._stored_folds(others)]
+
+        def fit_and_score(task: tuple[int, Family, Fold]) -> DataFrame:
+            number, variant, fold = task
+            rows = fold.vectors if train_scores else fold.held_out
+            return score_table(fold.fit(variant), rows, candidate=number, fold=fold.number)
+
+        return stack(in_parallel(self.spark, fit_and_score, tasks)).selectExpr("*", "_fold = fold AS held_out")
+
+    def _stored_folds(self, settings: Mapping) -> list[Fold]:
+        """The folds with their vectors stored for many fits. They are prepared on first use."""
         key = tuple(sorted(settings.items()))
         with self._lock:
-            if key not in self._prepared:
-                self._prepared[key] = self._prepare(self._preparation(self._rows.drop("_fold"), self.roles, **settings))
-            return self._prepared[key]
-
-    def _prepare(self, recipe: Recipe) -> list[Fold]:
-        shared = None if recipe.stages else assemble(self._rows, self.roles, ["_fold"])
-
-        def prepare(number: int) -> Fold:
-            outside = f"_fold != {number}"
-            fitted = recipe.fit(self._rows.where(outside).drop("_fold"))
-            vectors, inputs = shared or assemble(fitted.transform(self._rows), self.roles, ["_fold"])
-            sizes: dict[int, int] = {}
-            for fold, label, size in self._sizes:
-                if fold != number:
-                    sizes[label] = sizes.get(label, 0) + size
-            return Fold(number, fitted, vectors, TrainingSet(vectors.where(outside), inputs, sizes))
-
-        return in_parallel(self.spark, prepare, range(self.fold_count + 1))
+            if key not in self._stored:
+                folds = in_parallel(self.spark, lambda number: self.fold(number, **settings), range(self.fold_count))
+                if folds[0].preparation.steps:
+                    vectors = in_parallel(self.spark, cut_lineage, [fold.vectors for fold in folds])
+                else:
+                    vectors = [cut_lineage(folds[0].vectors)] * len(folds)
+                self._stored[key] = [dataclasses.replace(f, vectors=v) for f, v in zip(folds, vectors, strict=True)]
+            return self._stored[key]
+
+
+def _divide(family: Family, settings: Mapping) -> tuple[Family, dict]:
+    """The family with those of the settings that it has, and the other settings."""
+    own = {name: value for name, value in settings.items() if name in vars(family)}
+    return dataclasses.replace(family, **own), {name: value for name, value in settings.items() if name not in own}
 
 
 def _trials(scored: DataFrame, candidates: Sequence[dict], metric: str) -> list[Trial]:

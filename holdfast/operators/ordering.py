@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions import sql
 from holdfast.operators.columns import aggregate, over, with_formulas
@@ -60,6 +61,13 @@ def shuffled_positions(df: DataFrame, id_column: str, seed: int, by: Sequence[st
     return with_formulas(counted, positions, drop=["_rows_so_far", "_rows_total"])
 
 
+def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by SQL expressions, letting Spark divide a long run of tied or identical rows between tasks."""
+    # Spark samples the rows before it sorts them, which would compute them twice.
+    marked = with_formulas(cut_lineage(df), {"_origin": "spark_partition_id()"})
+    return marked.orderBy(*map(F.expr, order), "_origin").drop("_origin")
+
+
 def shuffle_key(id_column: str, seed: int) -> str:
     """A repeatable random number for each id."""
     return f"xxhash64({int(seed)}, {sql.name(id_column)})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.calibration import calibration_gain, fit_sigmoids
 from holdfast.operators import curves, errors, metrics
+from holdfast.operators.ordering import sort_evenly
 from holdfast.plans.evaluation import evaluate
 from holdfast.presets import SHOP, rules
 from holdfast.presets.tables import FEATURES, NUMERIC
@@ -135,8 +136,7 @@ def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = wrong.select("score_id", *_MODEL, "customer_id", "y_true", "y_pred", "confidence", "band")
     customers = table(spark, data_dir, "shoppers").select("customer_id", *FEATURES)
     listed = errors.with_features(wrong, customers, "customer_id", "left")
-    # The id lets the sort divide rows of equal confidence between tasks.
-    return write_parquet(listed.orderBy("confidence", "score_id"), scratch_folder(spark, "errors"))
+    return write_parquet(sort_evenly(listed, ["confidence"]), scratch_folder(spark, "errors"))
 
 
 def error_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

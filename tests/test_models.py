@@ -170,10 +170,10 @@ def test_a_search_reports_the_out_of_fold_metrics_and_picks_the_best(folds, know
 
 def test_a_folds_preparation_never_sees_its_held_out_rows(folds, known):
     table = known.toPandas()
-    for fold in folds.folds():
+    for fold in map(folds.fold, range(3)):
         outside = table[~table.id.isin(column(fold.held_out.select("id"), "id"))]
         assert fold.preparation.steps["impute"].values["x"] == pytest.approx(outside.x.mean())
-        assert fold.train.sizes == dict(outside.y.value_counts())
+        assert fold.train_sizes == dict(outside.y.value_counts())
 
 
 def test_an_unknown_or_bad_setting_stops_a_search(folds):
