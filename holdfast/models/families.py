@@ -5,7 +5,7 @@ not a field here, so asking for it fails by name and is never ignored.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -26,6 +26,10 @@ class Family(ABC):
     def estimator(self, row_count: int) -> Estimator:
         """A classifier of ``label`` from ``features``, with row weights in ``weight``."""
 
+    def without_limit(self) -> "Family":
+        """The settings that decide the model, given that its fit converges before any limit on iterations."""
+        return self
+
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Family):
@@ -40,6 +44,9 @@ class Logistic(Family):
         if self.penalty not in _L1_SHARE or self.c <= 0:
             raise ValueError("A logistic model needs the penalty 'l1' or 'l2' and a positive c.")
 
+    def without_limit(self) -> Family:
+        return replace(self, iteration_limit=2**31 - 1)
+
     def estimator(self, row_count: int) -> Estimator:
         return LogisticRegression(
             family="binomial",

@@ -33,10 +33,14 @@ _RUNNING_FITS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
 @dataclass(eq=False)
 class VectorModel(Step):
-    """An MLlib classifier that reads the named numeric ``inputs``, a null counting as 0."""
+    """An MLlib classifier that reads the named numeric ``inputs``, a null counting as 0.
+
+    ``iterations`` is how many its solver took, if it reports that.
+    """
 
     inputs: list[str]
     model: Transformer
+    iterations: int | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score_vectors(with_vector(dataset, self.inputs)).drop("features")
@@ -80,11 +84,23 @@ class TrainingSet:
         estimator = family.estimator(sum(self.sizes.values()))
         with _RUNNING_FITS:
             model = estimator.fit(self.vectors.selectExpr("label", "features", f"{weight} AS weight"))
+        iterations = None
         if isinstance(model, HasTrainingSummary):
+            iterations = model.summary.totalIterations
             # The summary holds the session, and would be sent to every scoring task. In Spark 4.1 that
             # even fails, once anything in the session has used an ``Observation``.
             model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-        return VectorModel(self.inputs, model.setRawPredictionCol("").setPredictionCol(""))
+        return VectorModel(self.inputs, model.setRawPredictionCol("").setPredictionCol(""), iterations)
+
+    def fit_limits(self, variants: Sequence[Family]) -> list[VectorModel]:
+        """Fit variants that differ at most in their iteration limit. A fit that converged serves all it can."""
+        models, converged = [], None
+        for variant in variants:
+            limit = getattr(variant, "iteration_limit", math.inf)
+            models.append(converged if converged and (converged.iterations or 0) < limit else self.fit(variant))
+            if (models[-1].iterations or 0) < limit:
+                converged = models[-1]
+        return models
 
 
 def input_array(inputs: Sequence[str]) -> str:

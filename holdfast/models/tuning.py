@@ -10,7 +10,7 @@ import math
 import random
 import statistics
 import threading
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -73,9 +73,9 @@ class Fold:
     def held_out(self) -> DataFrame:
         return self.vectors.where(f"_fold = {self.number}")
 
-    def fit(self, family: Family) -> VectorModel:
-        """Fit a model on the rows outside the fold."""
-        return TrainingSet(self.vectors.where(f"_fold != {self.number}"), self.inputs, self.train_sizes).fit(family)
+    @property
+    def train(self) -> TrainingSet:
+        return TrainingSet(self.vectors.where(f"_fold != {self.number}"), self.inputs, self.train_sizes)
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class CrossValidation:
     def fit_folds(self, family: Family) -> list[tuple[Fold, VectorModel]]:
         """Each fold with a model fitted on the other folds."""
         folds = in_parallel(self.spark, self.fold, range(self.fold_count))
-        return in_parallel(self.spark, lambda fold: (fold, fold.fit(family)), folds)
+        return in_parallel(self.spark, lambda fold: (fold, fold.train.fit(family)), folds)
 
     def search(
         self, family: Family, candidates: Sequence[dict], metric: str = "roc_auc", *, train_scores: bool = False
@@ -150,20 +150,22 @@ class CrossValidation:
         best = max(trials, key=lambda trial: -math.inf if trial.mean is None else trial.mean)
         variant, others = _divide(family, best.settings)
         whole = self.fold(self.fold_count, **others)
-        return Search(trials, best, Classifier(whole.preparation, whole.fit(variant)))
+        return Search(trials, best, Classifier(whole.preparation, whole.train.fit(variant)))
 
     def _scores(self, family: Family, candidates: Sequence[dict], train_scores: bool) -> DataFrame:
         """One scored table for all candidates and folds, which marks the rows that were ``held_out``."""
-        tasks = []
+        alike: dict[tuple, dict[int, Family]] = defaultdict(dict)
         for number, settings in enumerate(candidates):
             variant, others = _divide(family, settings)
-            tasks += [(number, variant, fold) for fold in self._stored_folds(others)]
+            alike[variant.without_limit(), tuple(others.items())][number] = variant
 
-        def fit_and_score(task: tuple[int, Family, Fold]) -> DataFrame:
-            number, variant, fold = task
+        def fit_and_score(task: tuple[dict[int, Family], Fold]) -> DataFrame:
+            variants, fold = task
             rows = fold.vectors if train_scores else fold.held_out
-            return score_table(fold.fit(variant), rows, candidate=number, fold=fold.number)
+            models = zip(variants, fold.train.fit_limits(list(variants.values())), strict=True)
+            return stack(score_table(model, rows, candidate=number, fold=fold.number) for number, model in models)
 
+        tasks = [(group, fold) for (_, others), group in alike.items() for fold in self._stored_folds(dict(others))]
         return stack(in_parallel(self.spark, fit_and_score, tasks)).selectExpr("*", "_fold = fold AS held_out")
 
     def _stored_folds(self, settings: Mapping) -> list[Fold]:

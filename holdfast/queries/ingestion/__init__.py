@@ -10,7 +10,6 @@ from holdfast.plans.ingestion import ingest
 from holdfast.presets import SHOP, SHOP_QUICK
 from holdfast.queries import table
 from holdfast.runtime import scratch_folder
-from holdfast.sources.files import read_csv, write_csv
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +23,6 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select("line_id", *SHOP.columns)
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the customers as headed CSV and read them back, as a hand-over to another job does."""
-    path = scratch_folder(spark, "export")
-    write_csv(table(spark, data_dir, "shoppers"), path)
-    return read_csv(spark, path, SHOP.schema, multi_line=True)
-
-
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the exports to an evaluated logistic or forest model in six stored stages, and give their figures."""
     models = {family: SHOP_QUICK.models[family] for family in ("logistic", "forest")}

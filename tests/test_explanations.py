@@ -1,11 +1,15 @@
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from holdfast.explain.contributions import with_contributions
 from holdfast.explain.permutation import permutation_importance
 from holdfast.models import trees
+from holdfast.models.leaf_paths import LeafPaths
 from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.operators.columns import Roles
 from holdfast.presets.tables import FEATURES, NUMERIC
@@ -81,6 +85,12 @@ def test_background_contributions_equal_all_coalitions(frame, model):
         np.testing.assert_allclose(found, list(by_hand.shapley(PLAYERS, worth).values()), atol=1e-12)
 
 
+def test_executors_do_not_need_the_package(model, tmp_path):
+    shipped = cloudpickle.dumps(LeafPaths(model.trees, PLAYERS))
+    script = "import pickle, sys; sys.modules['holdfast'] = None; pickle.load(sys.stdin.buffer).base_value()"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_model_without_splits_explains_nothing(frame):
     df = frame("id int, a double", [(0, 1.0)])
     explained = with_contributions(df, TreeEnsemble([Node(5, 0.25)]), ["a"], background=df)

@@ -13,7 +13,7 @@ from holdfast.explain.permutation import permutation_importance
 from holdfast.models import early_stopping, preparations, validation
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees, DecisionTree, Logistic, RandomForest
-from holdfast.models.training import train
+from holdfast.models.training import train, training_set
 from holdfast.models.tuning import CrossValidation, full_grid, sampled_grid
 from holdfast.operators.columns import Roles
 from holdfast.presets.tables import NUMERIC, TEXT
@@ -70,6 +70,13 @@ def test_permuting_vectors_equals_permuting_columns(spark, known):
     assert by_vector == by_column
 
 
+def test_a_converged_fit_serves_only_the_limits_that_it_stayed_under(known):
+    data = training_set(known, ROLES)
+    ample, tight, other = data.fit_limits([Logistic(iteration_limit=limit) for limit in (500, 1, 400)])
+    assert other is ample
+    assert tight.iterations == 1 < ample.iterations
+
+
 def test_a_seeded_fit_ignores_the_layout_of_its_input(known, unseen):
     recipe, family = preparations.compact(known, ROLES), RandomForest(trees=3, max_depth=3)
     first, second = (train(df, ROLES, recipe, family).transform(unseen) for df in (known, known.repartition(5)))
