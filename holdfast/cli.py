@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans import evaluation, exploration, families, ingestion, preparation, review, scoring, training
 from holdfast.plans.end_to_end import Run
 from holdfast.presets import SHOP, SHOP_QUICK
+from holdfast.queries import all_queries
 from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources import files
@@ -103,6 +104,13 @@ class Commands:
         """Go from CSV exports to an evaluated model, resuming after the last finished stage."""
         return Run(read_numbered_lines(self.spark, exports), output, self.settings).complete()
 
+    def query(self, name: str, data_dir: str, output: str) -> None:
+        """Run one of the ready-made queries on a folder of the shop's tables, and store its result."""
+        queries = all_queries()
+        if name not in queries:
+            raise SystemExit(f"Unknown query {name!r}; choose from {', '.join(sorted(queries))}.")
+        files.write_parquet(queries[name](self.spark, data_dir), f"{output}/{name}")
+
     def _table(self, path: str) -> DataFrame:
         return (files.read_csv if path.endswith(".csv") else files.read_parquet)(self.spark, path)
 

@@ -47,11 +47,6 @@ def literal_array(values: Iterable[object]) -> str:
     return array(literal(value) for value in values)
 
 
-def double_array(values: Iterable[float]) -> str:
-    """A long array of numbers. It is parsed as one token and folded into a constant by the optimizer."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS ARRAY<DOUBLE>)"
-
-
 def struct(fields: Mapping[str, str]) -> str:
     """A struct of named expressions."""
     return f"named_struct({', '.join(f'{literal(key)}, {value}' for key, value in fields.items())})"

@@ -102,6 +102,18 @@ class LeafPaths:
             outputs[leaf.tree_no, pattern == (1 << len(leaf.players)) - 1] = leaf.value
         return outputs
 
+    def swapped_margins(self, rows: pa.StructArray, lenders: pa.StructArray) -> np.ndarray:
+        """A features-by-rows matrix of margins, when a row takes just that feature from its lender."""
+        margins, changes = np.zeros(len(rows)), np.zeros((len(self.features), len(rows)))
+        for (leaf, own), (_, lent) in zip(self.patterns(rows), self.patterns(lenders), strict=True):
+            all_pass = (1 << len(leaf.players)) - 1
+            reaches, differences = own == all_pass, own ^ lent
+            margins[np.flatnonzero(reaches)] += leaf.value
+            for bit, player in enumerate(leaf.players):
+                moved = np.flatnonzero(((own ^ (differences & (1 << bit))) == all_pass) != reaches)
+                changes[player][moved] += np.where(reaches[moved], -leaf.value, leaf.value)
+        return margins + changes
+
     def contributions(self, rows: pa.StructArray) -> np.ndarray:
         """A features-by-rows matrix of exact Shapley values."""
         longest = max((len(leaf.players) for leaf in self.leaves), default=0)

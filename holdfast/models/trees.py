@@ -98,4 +98,8 @@ class TreeEnsemble(Step):
             paths = LeafPaths(self.trees, self.features)
             total = F.arrow_udf(lambda rows: pa.array(paths.tree_outputs(rows).sum(axis=0)), "double")
             scored = dataset.withColumn("margin", total(F.expr(self.inputs())))
+        return self.with_probability(scored)
+
+    def with_probability(self, scored: DataFrame) -> DataFrame:
+        """Add the ``probability`` that belongs to each ``margin``."""
         return with_formulas(scored, {"probability": numeric.sigmoid("margin") if self.log_odds else "margin"})

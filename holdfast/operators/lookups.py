@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import BooleanType, NumericType
 
 from holdfast.functions import sql
 from holdfast.operators.columns import with_formulas
@@ -16,8 +16,8 @@ HOT_KEY_SHARE = 0.001
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast limit. Values of varying length count by their length as text."""
-    varying = [f.name for f in table.schema if isinstance(f.dataType, StringType | ArrayType | StructType)]
+    """Measure a table against the broadcast limit. Values other than numbers count by their length as text."""
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | BooleanType)]
     lengths = [f"coalesce(octet_length(string({column})), 0L)" for column in sql.names(varying)]
     row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *lengths])
     [[size]] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -29,10 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None) or ""
     with _FOLDER_LOCK:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
+        current = context.getCheckpointDir()
+        if current is None or urlparse(configured).path.strip("./") not in current:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="holdfast-"))

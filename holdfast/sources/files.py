@@ -6,7 +6,7 @@ refuse a path that holds anything else.
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.operators.columns import nan_to_null
@@ -38,11 +38,12 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _replaceable(spark: SparkSession, path: str) -> str:
-    """Return ``path`` if it is free, empty or bears the marks of a finished or stopped Spark write."""
+def _writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a path that is free, empty or bears the marks of a finished or stopped Spark write."""
+    spark = df.sparkSession
     if not _glob(spark, f"{path}/{{_SUCCESS,_temporary}}") and (is_file(spark, path) or _glob(spark, f"{path}/*")):
         raise FileExistsError(f"{path} holds something other than an earlier output.")
-    return path
+    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -72,24 +73,23 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-    df.write.parquet(_replaceable(df.sparkSession, path), mode="overwrite", partitionBy=partition_by)
+    _writer(df, path).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV table. Null is an empty field, and empty text a pair of quotes."""
-    df.write.csv(_replaceable(df.sparkSession, path), mode="overwrite", **_CSV_DIALECT)
+    _writer(df, path).csv(path, **_CSV_DIALECT)
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write a table as JSON lines, nulls included."""
-    df.write.json(_replaceable(df.sparkSession, path), mode="overwrite", ignoreNullFields=False)
+    _writer(df, path).json(path, ignoreNullFields=False)
 
 
 def write_document(spark: SparkSession, document: object, path: str) -> None:
     """Write a small Python structure, such as a list of feature names, as one line of JSON."""
-    line = small_table(spark, [[json.dumps(document)]], "value string")
-    line.write.mode("overwrite").text(_replaceable(spark, path))
+    _writer(small_table(spark, [[json.dumps(document)]], "value string"), path).text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> object:

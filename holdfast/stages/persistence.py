@@ -42,16 +42,17 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         parts: list[DataFrame | MLWritable] = []
         document = _encode(self.stage, parts)
+        names = [f"{'table' if isinstance(part, DataFrame) else 'model'}-{i}" for i, part in enumerate(parts)]
 
         def write_part(number: int) -> None:
-            if isinstance(parts[number], DataFrame):
-                files.write_parquet(parts[number], f"{path}/parts/{number}")
+            part, target = parts[number], f"{path}/parts/{names[number]}"
+            if isinstance(part, DataFrame):
+                files.write_parquet(part, target)
             else:
-                parts[number].write().overwrite().save(f"{path}/parts/{number}")
+                part.write().overwrite().save(target)
 
         in_parallel(self.sparkSession, write_part, range(len(parts)))
-        kinds = ["table" if isinstance(part, DataFrame) else "model" for part in parts]
-        files.write_document(self.sparkSession, {**document, "parts": kinds}, f"{path}/metadata")
+        files.write_document(self.sparkSession, {**document, "parts": names}, f"{path}/metadata")
 
 
 class _Reader(MLReader):
@@ -63,12 +64,12 @@ class _Reader(MLReader):
         spark = self.sparkSession
         document = files.read_document(spark, f"{path}/metadata")
 
-        def read_part(number: int) -> DataFrame | MLWritable:
-            if document["parts"][number] == "table":
-                return spark.read.parquet(f"{path}/parts/{number}")
-            return DefaultParamsReader.loadParamsInstance(f"{path}/parts/{number}", spark)
+        def read_part(name: str) -> DataFrame | MLWritable:
+            if name.startswith("table"):
+                return spark.read.parquet(f"{path}/parts/{name}")
+            return DefaultParamsReader.loadParamsInstance(f"{path}/parts/{name}", spark)
 
-        stage = _decode(document, in_parallel(spark, read_part, range(len(document["parts"]))))
+        stage = _decode(document, in_parallel(spark, read_part, document["parts"]))
         if not isinstance(stage, self.expected):
             raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self.expected.__name__}.")
         return stage

@@ -179,6 +179,13 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(job, tmp_path, monk
         job.run("run", tmp_path / "exports", job.out, seed=7)
 
 
+def test_ready_made_queries_run_by_name(spark, tiny_dir, tmp_path):
+    main(["query", "class_weights", tiny_dir, str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "class_weights").weight.mean() == pytest.approx(1)
+    with pytest.raises(SystemExit, match="top_risk_customers"):
+        main(["query", "top_risk", tiny_dir, str(tmp_path)])
+
+
 def test_settings_files_reject_unknown_fields(tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "good.yaml").write_text("fold_count: 3\n")

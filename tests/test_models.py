@@ -61,13 +61,13 @@ def test_models_score_in_a_session_that_uses_observations(known, unseen):
     assert len(model.transform(unseen).collect()) == unseen.count()
 
 
-def test_permuting_vectors_equals_permuting_columns(spark, known):
-    model = train(known, ROLES, preparations.as_given(known, ROLES), DecisionTree(max_depth=4)).scorer
-    by_vector, by_column = (
-        permutation_importance(known, scorer, ROLES, model.inputs, repeats=3).collect()
-        for scorer in (model, open_model(spark, model))
+def test_permuting_columns_vectors_and_trees_gives_the_same_importances(spark, known):
+    model = train(known, ROLES, preparations.as_given(known, ROLES), BoostedTrees(trees=3, max_depth=4))
+    by_column, by_vector, by_tree = (
+        permutation_importance(known, scorer, ROLES, model.scorer.inputs, repeats=3).collect()
+        for scorer in (model, model.scorer, open_model(spark, model.scorer))
     )
-    assert by_vector == by_column
+    assert by_column == by_vector == by_tree
 
 
 def test_a_converged_fit_serves_only_the_limits_that_it_stayed_under(known):

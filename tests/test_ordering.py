@@ -1,5 +1,7 @@
 """Running totals, quantiles and lookups equal their single-machine versions, also under heavy skew."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from holdfast.operators.lookups import fits_broadcast, look_up
-from holdfast.operators.ordering import running_totals, shuffled_positions
+from holdfast.operators.ordering import running_totals, shuffled_positions, sort_evenly
 from holdfast.operators.quantiles import column_quantiles, group_statistics, with_percentile_rank
 from tests.helpers import NAN, column, physical_plan, rows
 
@@ -72,18 +74,31 @@ def test_lookups_keep_every_row_once(frame, at_any_size, nulls_match):
     assert rows(found) == sorted(((i, key, names.get(key)) for i, key in enumerate(keys)), key=repr)
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge):
-    skewed = spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+@pytest.fixture
+def fixed_tasks(spark):
+    """Keep Spark from merging the small partitions of a test."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = look_up(skewed, spark.range(8000).selectExpr("id AS key", "id"), ["key"], "inner")
-        sizes = column(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count", "task")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def task_sizes(df):
+    return Counter(df.selectExpr("spark_partition_id()").collect()).values()
+
+
+def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge, fixed_tasks):
+    skewed = spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    sizes = task_sizes(look_up(skewed, spark.range(8000).selectExpr("id AS key", "id"), ["key"], "inner"))
     assert sum(sizes) == 8000
     assert max(sizes) < 2500
 
 
+def test_a_sort_divides_identical_rows_between_tasks(spark, fixed_tasks):
+    ordered = sort_evenly(spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key"), ["key"])
+    assert [key for (key,) in ordered.collect()] == [0] * 4000 + list(range(1, 8000, 2))
+    assert max(task_sizes(ordered)) < 2500
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark):
     assert fits_broadcast(spark.range(1000).selectExpr("repeat('x', 10) AS text"))
     assert not fits_broadcast(spark.range(1000).selectExpr("repeat('x', 100000) AS text"))

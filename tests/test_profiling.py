@@ -31,6 +31,11 @@ def test_description_of_constant_and_empty_columns(awkward):
     assert (found["no_text"].distinct_count, found["no_text"].top_count) == (0, None)
 
 
+@pytest.mark.parametrize("only", ["constant", "text"])
+def test_description_of_a_table_with_one_kind_of_column(awkward, only):
+    assert rows(profile.describe(awkward.select(only)).select("column_name", "value_count")) == [(only, 3)]
+
+
 def test_charts_of_constant_and_empty_columns(awkward):
     columns = ["constant", "empty"]
     assert rows(distributions.histograms(awkward, columns)) == [("constant", 0, 0.1, 0.1, 3)]
