@@ -80,8 +80,8 @@ def flag(condition: str) -> str:
 
 
 def count_true(conditions: Iterable[str]) -> str:
-    """How many of any number of conditions are true."""
-    return f"size(filter({array(['false', *conditions])}, _holds -> _holds))"
+    """How many of any number of never-null conditions are true."""
+    return compiled_in_parts(f"size(array_remove({array(['false', *conditions])}, false))")
 
 
 def is_in(value: str, options: Iterable[object]) -> str:
