@@ -63,9 +63,11 @@ def shuffled_positions(df: DataFrame, id_column: str, seed: int, by: Sequence[st
 
 def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by SQL expressions, letting Spark divide a long run of tied or identical rows between tasks."""
-    # Spark samples the rows before it sorts them, which would compute them twice.
-    marked = with_formulas(cut_lineage(df), {"_origin": "spark_partition_id()"})
-    return marked.orderBy(*map(F.expr, order), "_origin").drop("_origin")
+    # Stored rows keep their order, so they get the same numbers when Spark samples, sorts or retries them.
+    numbered = with_formulas(cut_lineage(df), {"_row": "monotonically_increasing_id()"})
+    keys = [F.expr(key) for key in [*order, "_row"]]
+    # Identical rows compress so well that Spark would merge their tasks again, unless their number is fixed.
+    return numbered.repartitionByRange(task_count(df.sparkSession), *keys).sortWithinPartitions(*keys).drop("_row")
 
 
 def shuffle_key(id_column: str, seed: int) -> str:

@@ -93,7 +93,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge, fi
     assert max(sizes) < 2500
 
 
-def test_a_sort_divides_identical_rows_between_tasks(spark, fixed_tasks):
+def test_a_sort_divides_identical_rows_between_tasks(spark):
     ordered = sort_evenly(spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key"), ["key"])
     assert [key for (key,) in ordered.collect()] == [0] * 4000 + list(range(1, 8000, 2))
     assert max(task_sizes(ordered)) < 2500
