@@ -1,18 +1,21 @@
 """Joins to a table with one row per key, which stay balanced when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import AtomicType, BooleanType, NumericType, VariantType
 
 from holdfast.functions import sql
 from holdfast.operators.columns import with_formulas
 from holdfast.runtime import cut_lineage, task_count
 
 BROADCAST_BYTES = 32 << 20
-# A key is salted if it holds one task's share of the rows, or this share where that is larger.
-HOT_KEY_SHARE = 0.001
+# Salts are hashed to tasks, so it takes several per task to even them out.
+SALTS_PER_TASK = 8
+# Only the most frequent keys are salted, so any other holds under a thousandth of the rows.
+HOT_KEYS = 1_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -34,6 +37,7 @@ def look_up(
     nulls_match: bool = False,
     has_copies: bool = False,
     keys_from: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Attach to ``rows`` the other columns of ``table``, which has one row per key.
 
@@ -42,12 +46,13 @@ def look_up(
     already known: ``False`` for a table that grows with the data. If the table ``has_copies``
     of a key's row, they are merged in the shuffle that the join needs anyway. In a chain of lookups,
     ``keys_from`` gives the rows as they were before it, where frequent keys are cheaper to find.
+    ``row_id`` names a column that tells the rows of a key apart; by default all plain columns do.
     """
     if broadcast is None:
         table = cut_lineage(table)
         broadcast = fits_broadcast(table)
     if not broadcast and not rows.isStreaming:
-        rows, table = _salt_hot_keys(rows, table, keys, rows if keys_from is None else keys_from)
+        rows, table = _salt_hot_keys(rows, table, keys, rows if keys_from is None else keys_from, row_id)
         keys = [*keys, "_salt"]
     if has_copies:
         table = table.dropDuplicates(list(keys))
@@ -61,17 +66,24 @@ def look_up(
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_from: DataFrame
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_from: DataFrame, row_id: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each frequent key over all salts, and repeat its table row for each salt."""
-    salts = task_count(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(sql.names(keys))})"
-    support = min(max(1 / salts, HOT_KEY_SHARE), 0.05)
-    [[frequent]] = keys_from.selectExpr(f"{key_hash} AS key").freqItems(["key"], support).collect()
-    is_hot = sql.is_in(key_hash, sorted(frequent))
-
+    """Deal the rows of each frequent key over its salts, and repeat its table row for each salt."""
+    salts = _salt_count(keys_from, f"xxhash64({', '.join(sql.names(keys))})")
+    plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
     # The partition number separates even identical rows, and is the same when a task is retried.
-    salted = with_formulas(rows, {"_salt": f"IF({is_hot}, spark_partition_id() % {salts}, 0)"})
-    same_types = {key: f"try_cast({sql.name(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys}
-    every_salt = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
-    return salted, with_formulas(with_formulas(table, same_types), {"_salt": every_salt})
+    identity = ", ".join(["spark_partition_id()", *sql.names([row_id] if row_id else plain)])
+    salted = with_formulas(rows, {"_salt": f"IF({salts} > 1, pmod(hash({identity}), {salts}), 0)"})
+    same_types = {key: F.col(sql.name(key)).try_cast(rows.schema[key].dataType) for key in keys}
+    return salted, with_formulas(table.withColumns(same_types), {"_salt": f"explode(sequence(0, {salts} - 1))"})
+
+
+def _salt_count(rows: DataFrame, key_hash: str) -> str:
+    """SQL for a key's number of salts, in proportion to its share of the rows as a sketch estimates it."""
+    [[total, frequent]] = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HOT_KEYS})").collect()
+    rows_per_salt = max(total / (SALTS_PER_TASK * task_count(rows.sparkSession)), 1)
+    salts = {key: math.ceil(count / rows_per_salt) for key, count in sorted(frequent) if count > 2 * rows_per_salt}
+    if not salts:
+        return "1"
+    by_key = f"map_from_arrays({sql.array(f'{key}L' for key in salts)}, {sql.literal_array(salts.values())})"
+    return f"IF({sql.is_in(key_hash, salts)}, {by_key}[{key_hash}], 1)"
