@@ -5,6 +5,7 @@ projection in the JVM, without a shuffle, and works on streams too.
 """
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -40,16 +41,18 @@ SETTINGS_PATHS = r"\.env|config|settings|credential|secret|\.(?:ya?ml|ini|toml|p
 # How the published formats of widely used services begin.
 KNOWN_PREFIXES = r"^(?:A[KS]IA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|sk-|npm_|hf_|eyJ|-----BEGIN)"
 
+# Java looks listed characters up in a table, which is several times faster than testing ranges.
+_KEY_CHARACTER = f"[{string.ascii_letters}{string.digits}_+/-]"
 _URL_USER = r"://[^\s/:@]{1,40}:"
 _CANDIDATE_FORMS = [
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]{16,}+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
     rf"(?<=:)(?<={_URL_USER})[^\s/:@]{{4,}}+(?=@)",
     r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[^\s"'`,;:=&(){}<>\[\]]{6,}+(?!=[^=\s"'])={0,2}""",
-    r"""[\w+/-]{20,}+(?:={1,2}(?![\w"']\w))?""",
+    _KEY_CHARACTER + r"""{20,}+(?:={1,2}(?![\w"']\w))?""",
 ]
 # A private key, a signed web token, a password in a URL, an assigned value, or a long run of key characters.
-CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_CANDIDATE_FORMS)})"
+CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?=\S{{5}})(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 
 def features(dictionary: Iterable[str] = DICTIONARY) -> dict[str, str]:
