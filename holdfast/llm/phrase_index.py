@@ -12,8 +12,9 @@ from holdfast.llm.tables import DOCUMENT_KEY, ascii_lower
 from holdfast.operators.lookups import look_up
 from holdfast.runtime import cut_lineage, scratch_folder
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, which
+# Java looks up in a table: several times faster than testing their ranges.
+WORD = "r'[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+'"
 # Candidates are checked against passages of this many words, so a long text is not copied for each of them.
 PASSAGE_WORDS = 64
 
