@@ -1,8 +1,8 @@
 """A positional inverted index over a corpus, with exact phrase and proximity search.
 
 The index is a Parquet table of postings ``(term, doc, position)``. Each task writes the postings of its own
-documents, sorted by term, so building it needs no shuffle and a frequent word makes no large task. A search
-shuffles only the lists of each phrase's rarest terms. Everything here runs in the JVM.
+documents, so building it needs no shuffle and a frequent word makes no large task. A search fetches the lists
+of each phrase's rarest terms by a join, and shuffles only those. Everything here runs in the JVM.
 """
 
 from pyspark.sql import DataFrame
@@ -32,15 +32,15 @@ def word_count(text: str) -> str:
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store a posting for every word of every text at the new ``path``, by default in the shared folder.
 
-    Terms and documents are stored as 64-bit hashes. A collision can only add a candidate, which the search
+    Terms and documents are stored as hashes. A collision can only add a candidate, which the search
     then rejects. One index serves any number of searches; ``spark.read.parquet`` opens it again.
     """
     path = path or scratch_folder(docs.sparkSession, "postings")
     # A generator of one struct makes Spark hash each text once, and not once for each of its words.
     hashed = docs.selectExpr(f"inline(array(struct(xxhash64(doc_id, text) AS doc, {words('text')} AS words)))")
     tokens = hashed.selectExpr("doc", "posexplode(words) AS (position, word)")
-    postings = tokens.selectExpr("xxhash64(word) AS term", "doc", "position")
-    postings.sortWithinPartitions("term").write.parquet(path)
+    postings = tokens.selectExpr("hash(word) AS term", "doc", "position")
+    postings.write.parquet(path)
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
 
 
@@ -83,7 +83,7 @@ def _with_probes(phrases: DataFrame, postings: DataFrame, rarest_terms: int) ->
     Phrases that overlap often have the same lists, and then share a ``probe``. A phrase with a word that the
     corpus lacks cannot occur, and is left out.
     """
-    terms = phrases.selectExpr("phrase", "posexplode(transform(phrase, word -> xxhash64(word))) AS (offset, term)")
+    terms = phrases.selectExpr("phrase", "posexplode(transform(phrase, word -> hash(word))) AS (offset, term)")
     terms = cut_lineage(terms)
     frequencies = look_up(postings, terms.select("term").distinct(), ["term"], "left_semi").groupBy("term").count()
     counted = look_up(terms, frequencies, ["term"], "inner", row_id="phrase").groupBy("phrase")
