@@ -8,7 +8,7 @@ tells close relatives apart. Prediction is one pass without a shuffle.
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,11 +89,6 @@ class Tournament:
     names: list[str]
     machines: dict[tuple[str, str], np.ndarray]
 
-    @classmethod
-    def fit(cls, examples: Mapping[str, Sequence[np.ndarray]]) -> "Tournament":
-        pairs = itertools.combinations(sorted(examples), 2)
-        return cls(sorted(examples), {(a, b): fit_machine(examples[a], examples[b]) for a, b in pairs})
-
     def winner(self, features: np.ndarray) -> tuple[str, float]:
         """The name with most wins, and the margin of its worst match, which also breaks ties."""
         margins = {name: [math.inf] for name in self.names}
@@ -133,16 +128,25 @@ def fit_language_model(
     usable = labelled.select("lang", "text").where(F.col("text").rlike(r"\p{L}"))
     sample = balanced_sample(usable, "lang", "text", sample_rows, MAX_LANGUAGES)
 
-    @F.arrow_udf("array<int>")
-    def ngram_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([ngrams(text).astype(np.int32) for text in each_text(texts)], pa.list_(pa.int32()))
-
-    examples = defaultdict(lambda: defaultdict(list))
-    languages, features = sample.select("lang", ngram_sets("text")).toArrow().columns
-    for language, row in zip(languages.to_pylist(), features, strict=True):
-        examples[family_of.get(language, language)][language].append(row.values.to_numpy())
-    pooled = {family: list(itertools.chain(*members.values())) for family, members in examples.items()}
-    return LanguageModel(Tournament.fit(pooled), {family: Tournament.fit(examples[family]) for family in examples})
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = defaultdict(lambda: defaultdict(list))
+        for batch in batches:
+            for language, text in zip(batch["lang"].tolist(), each_text(batch["text"]), strict=True):
+                features, family = ngrams(text).astype(np.int32), family_of.get(language, language)
+                examples[None][family].append(features)
+                examples[family][language].append(features)
+        for family, rivals in examples.items():
+            machines = [fit_machine(rivals[a], rivals[b]) for a, b in itertools.combinations(sorted(rivals), 2)]
+            weights = pa.array([machines], pa.list_(pa.list_(pa.float32())))
+            yield pa.record_batch({"family": pa.array([family], pa.string()), "names": [sorted(rivals)], "w": weights})
+
+    # The bounded sample stays in one task, and only the weights travel. A null family marks the top tournament.
+    fitted = sample.coalesce(1).mapInArrow(fit, "family string, names array<string>, w array<array<float>>")
+    tournaments = {
+        family: Tournament(names, dict(zip(itertools.combinations(names, 2), np.float32(machines), strict=True)))
+        for family, names, machines in fitted.collect()
+    }
+    return LanguageModel(tournaments.pop(None, Tournament([], {})), tournaments)
 
 
 def language_of(text: Column | str, model: LanguageModel) -> Column:

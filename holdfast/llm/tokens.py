@@ -1,6 +1,7 @@
 """Encoding texts with a byte-level BPE tokenizer, and finding the ends of sentences among the ids."""
 
 import itertools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 BYTES_AT_ONCE = 24 << 20
@@ -37,13 +38,15 @@ class Vocabulary:
     def read(cls, path: str | None = None) -> "Vocabulary":
         """Read a ``tokenizers`` file, by default from ``TOKENIZER_DIR``. Executors do not need the file."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
-        splitter = tokenizer.pre_tokenizer
-        is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer:
+        parts = json.loads(definition)
+        splitter = parts["pre_tokenizer"] or {}
+        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        if not is_byte_level or splitter["add_prefix_space"] or parts["normalizer"]:
             raise ValueError("The tokenizer must be a byte-level one that neither normalises nor adds a space.")
-        tokens = [tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size())]
-        special_bytes = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        special = {token["id"]: token["content"].encode().decode("latin-1") for token in parts["added_tokens"]}
+        by_id = {number: token for token, number in parts["model"]["vocab"].items()} | special
+        tokens = [by_id.get(number, "") for number in range(max(by_id) + 1)]
+        special_bytes = [ord(token[0]) for token in special.values()]
         begins_word = np.arange(256) > ord(" ")
         begins_word[_WIDE_SPACE_BYTES + special_bytes] = False
         return cls(
