@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Row
 
 from holdfast.functions import sql
 from holdfast.operators.columns import aggregate, over, summarise, with_formulas, with_many_formulas
+from holdfast.operators.lookups import fits_broadcast, look_up
 from holdfast.operators.quantiles import level_counts
-from holdfast.runtime import collect_bounded, together
-from holdfast.stages.base import Learner, Projection, Step
+from holdfast.runtime import collect_bounded, cut_lineage
+from holdfast.stages.base import Learner, Step
 
 # Every level becomes a column, so a vocabulary has to fit in a schema.
 MAX_LEVELS = 50_000
@@ -99,25 +100,27 @@ class OneHot(Learner):
 
 
 @dataclass(eq=False)
-class LevelValues(Projection):
-    """Replace each level by a number, and null or an unknown level by ``default``."""
+class LevelValues(Step):
+    """Replace each level by its ``rate`` in the table, and null or an unknown level by ``default``."""
 
-    values: dict[str, dict[str, float]]
+    columns: list[str]
+    table: DataFrame
+    is_small: bool
     default: float
 
-    def formulas(self, df: DataFrame) -> dict[str, str]:
-        return {
-            column: sql.first_match(
-                [(f"string({sql.name(column)}) = {sql.literal(level)}", sql.literal(v)) for level, v in known.items()],
-                sql.literal(self.default),
-            )
-            for column, known in self.values.items()
-        }
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for column in self.columns:
+            rates = self.table.where(f"column_name = {sql.literal(column)}")
+            rates = rates.selectExpr("value AS _level", "rate AS _rate")
+            keyed = with_formulas(dataset, {"_level": f"string({sql.name(column)})"})
+            joined = look_up(keyed, rates, ["_level"], broadcast=self.is_small)
+            dataset = with_formulas(joined, {column: f"coalesce(_rate, {sql.literal(self.default)})"}, rates.columns)
+        return dataset
 
 
 @dataclass(eq=False)
 class LevelRates(Learner):
-    """Replace each of a column's commonest levels by its positive rate.
+    """Replace every level by its positive rate. The rates stay a table, so there may be any number of them.
 
     Trees then split one ordered column where they would need many dummies, which makes them several
     times cheaper to grow. Rates are pulled to the overall rate as if by ``smoothing`` extra rows.
@@ -125,24 +128,16 @@ class LevelRates(Learner):
 
     columns: Sequence[str]
     label: str
-    max_categories: int = 100
     smoothing: float = 20.0
 
     def _fit(self, dataset: DataFrame) -> LevelValues:
-        columns = self.present(dataset, self.columns)
-        label = sql.name(self.label)
-        totals = {"positives": f"sum(row_count * {label})", "row_count": "sum(row_count)"}
+        columns, label = self.present(dataset, self.columns), sql.name(self.label)
+        [overall] = summarise(dataset, {"rate": [f"coalesce(avg({label}), 0D)"]})["rate"]
+        positives = f"sum(row_count * {label}) + {sql.literal(self.smoothing * overall)}"
+        rate = f"({positives}) / (sum(row_count) + {sql.literal(float(self.smoothing))})"
         by_class = level_counts(dataset.where(f"{label} IS NOT NULL"), columns, [self.label])
-        commonest, overall = together(
-            dataset.sparkSession,
-            lambda: _commonest(aggregate(by_class, ["column_name", "value"], totals), columns, self.max_categories),
-            lambda: summarise(dataset, {"rate": [f"coalesce(avg({label}), 0D)"]})["rate"][0],
-        )
-
-        def rate(level: Row) -> float:
-            return (level.positives + self.smoothing * overall) / (level.row_count + self.smoothing)
-
-        return LevelValues({c: {level.value: rate(level) for level in commonest[c]} for c in columns}, overall)
+        table = cut_lineage(aggregate(by_class, ["column_name", "value"], {"rate": rate}))
+        return LevelValues(columns, table, fits_broadcast(table), overall)
 
 
 def _commonest(counts: DataFrame, columns: Sequence[str], limit: int | None) -> dict[str, list[Row]]:

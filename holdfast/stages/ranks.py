@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions import numeric, sql
 from holdfast.operators.columns import aggregate, with_formulas
-from holdfast.operators.lookups import look_up
-from holdfast.operators.quantiles import AVERAGE_RANK, ranked, value_counts
+from holdfast.operators.lookups import fits_broadcast, look_up
+from holdfast.operators.ordering import running_totals
+from holdfast.operators.quantiles import value_counts
 from holdfast.runtime import cut_lineage
 from holdfast.stages.base import Learner, Step
 
-# A column with up to this many distinct values (4 MB) is sent to the tasks, which saves all shuffles.
-INLINE_VALUES = 250_000
+# A column's distinct values are cut into ranges of this many, or of more where that would give too many ranges.
+VALUES_PER_RANGE = 32
+MAX_RANGES = 1 << 17
 SUFFIX = "_percentile_rank"
 
 
@@ -24,51 +23,28 @@ SUFFIX = "_percentile_rank"
 class RankLookup(Step):
     """Add ``<column>_percentile_rank``: ``(below + (equal + 1) / 2) / n`` over the training values, at most 1.
 
-    ``inline`` has the sorted values and their counts for columns with few of them. The others are in
-    ``table``; ranking against those sorts the new values, so on a stream it needs ``foreachBatch``.
+    A row finds its range among the ``cuts``, joins that range's sorted values and running counts from ``table``,
+    and searches them. Nothing is aggregated, so a stream is ranked like a batch, whatever the model's size.
     """
 
-    columns: list[str]
-    inline: dict[str, tuple[list[float], list[int]]]
-    table: DataFrame | None
+    cuts: dict[str, list[float]]
+    table: DataFrame
+    is_small: bool
+    longest_range: int
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        result = self._searched_ranks(dataset) if self.inline else dataset
-        large = [column for column in self.columns if column not in self.inline]
-        if not large:
-            return result
-        ranks = self._merged_ranks(dataset, large)
-        for column in large:
-            table = ranks.where(f"column_name = {sql.literal(column)}")
-            table = table.selectExpr("value AS _value", f"rank AS {sql.name(column + SUFFIX)}")
-            rows = with_formulas(result, {"_value": numeric.number(column)})
-            result = cut_lineage(look_up(rows, table, ["_value"], broadcast=False).drop("_value"))
-        return result.select(*sql.names(dict.fromkeys([*dataset.columns, *(c + SUFFIX for c in self.columns)])))
-
-    def _searched_ranks(self, dataset: DataFrame) -> DataFrame:
-        """Rank each batch of rows by binary search in the training values, which travel with the tasks."""
-        known = [(np.array(values, dtype=float), np.cumsum([0, *counts])) for values, counts in self.inline.values()]
-
-        @F.arrow_udf("array<double>")
-        def search(cells: pa.Array) -> pa.Array:
-            asked = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(known))
-            ranks = np.empty_like(asked)
-            for i, (values, rows_before) in enumerate(known):
-                below, up_to = (rows_before[np.searchsorted(values, asked[:, i], side)] for side in ("left", "right"))
-                ranks[:, i] = np.minimum((below + up_to + 1) / 2 / (rows_before[-1] or np.nan), 1)
-            found = pa.array(ranks.ravel(), mask=(np.isnan(asked) | np.isnan(ranks)).ravel())
-            return pa.ListArray.from_arrays(np.arange(len(asked) + 1, dtype=np.int32) * len(known), found)
-
-        searched = dataset.withColumn("_ranks", search(F.expr(numeric.numbers(self.inline))))
-        return with_formulas(searched, {c + SUFFIX: f"_ranks[{i}]" for i, c in enumerate(self.inline)}, drop=["_ranks"])
-
-    def _merged_ranks(self, dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Rank the new values by sorting them in among the training values, with a count of 0."""
-        asked = with_formulas(value_counts(dataset, columns), {"row_count": "0L", "is_asked": "true"})
-        both = with_formulas(self.table, {"is_asked": "false"}).unionByName(asked)
-        counts = aggregate(both, ["column_name", "value"], {"row_count": "sum(row_count)", "is_asked": "any(is_asked)"})
-        places = ranked(counts, ["column_name"]).where("is_asked")
-        return cut_lineage(places.selectExpr("column_name", "value", f"least({AVERAGE_RANK} / rows_total, 1D) AS rank"))
+        for column, cuts in self.cuts.items():
+            value = numeric.number(column)
+            ascending = f"CAST(split('{','.join(map(repr, cuts))}', ',') AS ARRAY<DOUBLE>)"
+            range_no = sql.sorted_position(value, ascending, len(cuts)) if cuts else "0"
+            ranges = self.table.where(f"column_name = {sql.literal(column)}").drop("column_name")
+            keyed = with_formulas(dataset, {"_range": f"IF({value} IS NULL, NULL, {range_no})"})
+            joined = look_up(keyed, ranges, ["_range"], broadcast=self.is_small)
+            placed = with_formulas(joined, {"_place": sql.sorted_position(value, "_values", self.longest_range)})
+            below = f"get(_rows, _place - {sql.flag(f'get(_values, _place - 1) = {value}')})"
+            rank = f"least(({below} + get(_rows, _place) + 1) / 2, _total_rows) / _total_rows"
+            dataset = with_formulas(placed, {column + SUFFIX: rank}, drop=["_place", *ranges.columns])
+        return dataset
 
 
 @dataclass(eq=False)
@@ -79,12 +55,16 @@ class PercentileRanks(Learner):
 
     def _fit(self, dataset: DataFrame) -> RankLookup:
         columns = self.present(dataset, self.columns)
-        counts = cut_lineage(value_counts(dataset, columns))
-        sizes = dict(counts.groupBy("column_name").count().collect())
-        inline = {column: ([], []) for column in columns if sizes.get(column, 0) <= INLINE_VALUES}
-        is_inline = sql.is_in("column_name", inline)
-        for row in counts.where(is_inline).toArrow().sort_by("value").to_pylist():
-            values, frequencies = inline[row["column_name"]]
-            values.append(row["value"])
-            frequencies.append(row["row_count"])
-        return RankLookup(columns, inline, None if len(inline) == len(columns) else counts.where(f"NOT {is_inline}"))
+        measures = {"rows": "row_count", "levels": "1"}
+        counted = running_totals(value_counts(dataset, columns), ["value"], measures, ["column_name"])
+        range_no = f"int((levels_so_far - 1) DIV greatest({VALUES_PER_RANGE}, ceil(levels_total / {MAX_RANGES})))"
+        contents = {
+            "_values": "sort_array(collect_list(value))",
+            "_rows": "array(min(rows_so_far - row_count)) || sort_array(collect_list(rows_so_far))",
+            "_total_rows": "max(rows_total)",
+        }
+        numbered = with_formulas(counted, {"_range": range_no})
+        table = cut_lineage(aggregate(numbered, ["column_name", "_range"], contents))
+        ranges = table.selectExpr("column_name", "_values[0] AS first", "size(_values) AS length").collect()
+        cuts = {column: sorted(row.first for row in ranges if row.column_name == column)[1:] for column in columns}
+        return RankLookup(cuts, table, fits_broadcast(table), max((row.length for row in ranges), default=0))

@@ -23,13 +23,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +52,7 @@ def as_if_huge(monkeypatch, spark):
     monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(quantiles, "BUFFERED_GROUP_ROWS", 5)
-    monkeypatch.setattr(ranks, "INLINE_VALUES", 3)
+    monkeypatch.setattr(ranks, "VALUES_PER_RANGE", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
