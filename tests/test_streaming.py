@@ -68,6 +68,27 @@ def test_the_whole_feature_recipe_runs_on_a_stream(spark, tiny_dir, tmp_path):
     assert rows(streamed) == rows(recipe.transform(table(spark, tiny_dir, "shopper_feed")).select(*streamed.columns))
 
 
+def test_a_stream_is_ranked_against_very_many_values(spark, tmp_path):
+    values = spark.range(260_000).selectExpr("double(id) AS x")
+    Recipe.from_config({"percentile_ranks": {"columns": ["x"]}}).fit(values).save(f"{tmp_path}/recipe")
+    values.where("x % 50000 = 0").write.parquet(f"{tmp_path}/inbox")
+    stream = FileStream(f"{tmp_path}/inbox", "x double", f"{tmp_path}/progress")
+    streamed = feature_stream(spark, stream, f"{tmp_path}/recipe", f"{tmp_path}/output")
+    assert sorted(streamed.collect()) == [(x, (x + 1) / 260_000) for x in range(0, 260_000, 50_000)]
+
+
+def test_a_merge_writes_only_its_increment_and_compaction_keeps_the_rows(spark, frame, tmp_path):
+    layout = "key bigint, time int"
+    stored = SnapshotTable(str(tmp_path), layout, ["key"], ["time"])
+    for changes in ([(key, 1) for key in range(1_000)], [(7, 2)], []):
+        stored.merge(frame(layout, changes))
+    assert [pq.read_table(version).num_rows for version in sorted(tmp_path.iterdir())] == [1_000, 1]
+    stored.compact(spark)
+    stored.merge(frame(layout, [(7, 0)]))
+    assert sorted(stored.read(spark).collect()) == [(key, 1 + (key == 7)) for key in range(1_000)]
+    assert not [path for path in stored.read(spark).inputFiles() if "version=0000000000" in path]
+
+
 def test_current_scores_survive_late_rows_and_a_replayed_increment(spark, tiny_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(tiny_dir, "shopper_feed", feed_schema(SHOP), tmp_path)
 
