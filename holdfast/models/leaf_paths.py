@@ -95,13 +95,6 @@ class LeafPaths:
                 pattern += passes.view(np.uint8) * kind(1 << bit)
             yield leaf, pattern
 
-    def tree_outputs(self, rows: pa.StructArray) -> np.ndarray:
-        """A trees-by-rows matrix of the leaf values reached."""
-        outputs = np.zeros((self.tree_count, len(rows)))
-        for leaf, pattern in self.patterns(rows):
-            outputs[leaf.tree_no, pattern == (1 << len(leaf.players)) - 1] = leaf.value
-        return outputs
-
     def swapped_margins(self, rows: pa.StructArray, lenders: pa.StructArray) -> np.ndarray:
         """A features-by-rows matrix of margins, when a row takes just that feature from its lender."""
         margins, changes = np.zeros(len(rows)), np.zeros((len(self.features), len(rows)))
@@ -130,6 +123,28 @@ class LeafPaths:
         return np.where(np.abs(total) < NOISE, 0.0, total)
 
 
+class NodeArrays:
+    """The nodes of an ensemble as flat arrays. Rows walk from root to leaf, so the cost follows the depth."""
+
+    def __init__(self, trees: Sequence):
+        self.tree_count, self.tests, nodes, links = len(trees), {}, list(trees), []
+        for node in nodes:
+            test = node.feature, node.threshold, node.category, node.missing_left
+            links.append((-1, -1) if node.is_leaf else (self.tests.setdefault(test, len(self.tests)), len(nodes)))
+            nodes += [] if node.is_leaf else [node.right, node.left]
+        self.test, self.right = np.array(links, dtype=np.intp).reshape(-1, 2).T
+        self.value = np.array([node.value for node in nodes], dtype=float)
+
+    def tree_outputs(self, rows: pa.StructArray) -> np.ndarray:
+        """A trees-by-rows matrix of the leaf values reached. A left child is stored just after its sibling."""
+        goes_left = np.array([_goes_left(rows.field(feature), *rule) for feature, *rule in self.tests])
+        reached = np.repeat(np.arange(self.tree_count)[:, None], len(rows), axis=1)
+        for at in reached:
+            while len(moving := np.flatnonzero(self.test[at] >= 0)):
+                at[moving] = self.right[at[moving]] + goes_left[self.test[at[moving]], moving]
+        return self.value[reached]
+
+
 def _goes_left(values: pa.Array, threshold: float, category: str | None, missing_left: bool) -> np.ndarray:
     if category is not None:
         return pc.equal(values, category).fill_null(missing_left).to_numpy(zero_copy_only=False)

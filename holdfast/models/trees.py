@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import numeric, sql
-from holdfast.models.leaf_paths import LeafPaths, as_lists
+from holdfast.models.leaf_paths import NodeArrays, as_lists
 from holdfast.operators.columns import nan_to_null, with_costly_formula, with_formulas
 from holdfast.stages.base import Step
 
@@ -85,8 +85,8 @@ class TreeEnsemble(Step):
 
     def with_staged_margins(self, df: DataFrame) -> DataFrame:
         """Add ``margins``: the margin after the first tree, after the first two, and so on."""
-        paths = LeafPaths(self.trees, self.features)
-        staged = F.arrow_udf(lambda rows: as_lists(paths.tree_outputs(rows).cumsum(axis=0)), "array<double>")
+        nodes = NodeArrays(self.trees)
+        staged = F.arrow_udf(lambda rows: as_lists(nodes.tree_outputs(rows).cumsum(axis=0)), "array<double>")
         return df.withColumn("margins", staged(F.expr(self.inputs())))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ class TreeEnsemble(Step):
             margin = sql.compiled_in_parts(" + ".join(["0D", *(tree.output() for tree in self.trees)]))
             scored = with_costly_formula(nan_to_null(dataset), "margin", margin)
         else:
-            paths = LeafPaths(self.trees, self.features)
-            total = F.arrow_udf(lambda rows: pa.array(paths.tree_outputs(rows).sum(axis=0)), "double")
+            nodes = NodeArrays(self.trees)
+            total = F.arrow_udf(lambda rows: pa.array(nodes.tree_outputs(rows).sum(axis=0)), "double")
             scored = dataset.withColumn("margin", total(F.expr(self.inputs())))
         return self.with_probability(scored)
 
