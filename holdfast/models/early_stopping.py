@@ -1,24 +1,24 @@
 """Boosting until the validation ROC-AUC stops improving."""
 
-import dataclasses
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees
-from holdfast.models.training import Classifier, settle, training_set
+from holdfast.models.training import Classifier, TrainingSet, VectorModel, settle, training_set
 from holdfast.models.trees import TreeEnsemble
 from holdfast.operators import curves
-from holdfast.operators.columns import Roles
-from holdfast.runtime import cut_lineage, spread
+from holdfast.operators.columns import Roles, with_formulas
+from holdfast.operators.splitting import balanced_weight
+from holdfast.runtime import cut_lineage, in_parallel, spread
 from holdfast.stages.recipe import Recipe
 
-BUDGET_GROWTH = 3
-# With more rows than this boosting seldom overfits early, so a small first budget would be wasted.
-OVERFITTING_ROWS = 50_000
+ROUNDS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
@@ -57,23 +57,36 @@ def boost_until_no_gain(
 ) -> StoppedBoosting:
     """Boost for at most ``family.trees`` rounds, ending ``patience`` rounds after the best one.
 
-    MLlib can neither stop on ROC-AUC nor continue a fit, but a longer seeded fit begins with the trees of
-    a shorter one. So on a small table a small budget of trees is tried first, and grown if the search is
-    not over. The budgets do not affect the result.
+    Trees are fitted one by one, each once, and measured together at the earliest round that could end the search.
     """
-    train = settle(train, roles)
+    if family.feature_share != 1:
+        raise ValueError("Boosting round by round cannot sample features; leave feature_share at 1.")
+    spark, train = train.sparkSession, settle(train, roles)
     preparation = recipe.fit(train)
-    data = training_set(preparation.transform(train), roles)
     validation = spread(cut_lineage(preparation.transform(validation)))
+    rounds = boosting_rounds(training_set(preparation.transform(train), roles), family)
 
-    is_small = sum(data.sizes.values()) <= OVERFITTING_ROWS
-    budget = min(family.trees, BUDGET_GROWTH * max(patience, 1)) if is_small else family.trees
-    while True:
-        model = open_model(train.sparkSession, data.fit(dataclasses.replace(family, trees=budget)))
-        aucs = staged_roc_auc(model, validation, roles.label)
+    trees, best = [], 1
+    while (needed := min(family.trees, best + patience) - len(trees)) > 0:
+        fitted = itertools.islice(rounds, needed)
+        trees += in_parallel(spark, lambda tree: open_model(spark, tree, family.learning_rate).trees[0], fitted)
+        aucs = staged_roc_auc(TreeEnsemble(trees), validation, roles.label)
         best = best_round(aucs, patience)
-        last = min(family.trees, best + patience)
-        if last <= budget:
-            shortened = Classifier(preparation, TreeEnsemble(model.trees[:best]))
-            return StoppedBoosting(shortened, best, last, aucs[best - 1])
-        budget = min(family.trees, budget * BUDGET_GROWTH)
+    return StoppedBoosting(Classifier(preparation, TreeEnsemble(trees[:best])), best, len(trees), aucs[best - 1])
+
+
+def boosting_rounds(data: TrainingSet, family: BoostedTrees) -> Iterator[VectorModel]:
+    """An endless series of regression trees, each fitted to the logistic residuals of those before it."""
+    weight = balanced_weight("label", data.sizes) if family.balanced else "1D"
+    rows = data.vectors.selectExpr("id", "label", "features", f"{weight} AS weight", "0D AS margin")
+    settings = {"maxDepth": family.max_depth, "minInstancesPerNode": family.min_leaf_rows, "seed": family.seed}
+    learner = DecisionTreeRegressor(labelCol="residual", weightCol="weight", **settings)
+    # The loss curves by at most a quarter, so four times the residual never overshoots.
+    residual = f"4 * (label - {numeric.sigmoid('margin')}) AS residual"
+    for number in itertools.count():
+        rows = rows if number % ROUNDS_PER_CHECKPOINT else cut_lineage(rows)
+        drawn = rows.where(f"pmod(xxhash64({family.seed}, {number}, id), 1000000) < {family.row_share} * 1000000")
+        tree = learner.fit(drawn.selectExpr("features", "weight", residual))
+        yield VectorModel(data.inputs, tree)
+        margin = f"margin + {sql.literal(float(family.learning_rate))} * prediction"
+        rows = with_formulas(tree.transform(rows), {"margin": margin}, drop=["prediction"])

@@ -26,6 +26,8 @@ from holdfast.stages.recipe import FittedRecipe, Recipe
 # A fit makes hundreds of passes, so its tasks should be neither tiny nor too big to cache.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Tasks grow beyond their least size only once there are this many.
+AMPLE_TASKS = 16
 
 # Every running fit caches its own form of the rows, so nested searches share one limit.
 _RUNNING_FITS = threading.BoundedSemaphore(CONCURRENT_JOBS)
@@ -54,10 +56,15 @@ class VectorModel(Step):
 
 @dataclass(eq=False)
 class Classifier(Step):
-    """A model together with its preparation. It scores raw rows and leaves their columns as they are."""
+    """A model together with its preparation. It scores raw rows and leaves their columns as they are.
+
+    The ``family`` and ``recipe`` that it was made with are saved too, so that a review can fit it again.
+    """
 
     preparation: FittedRecipe
     scorer: Step
+    family: Family | None = None
+    recipe: Recipe | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         copies = {f"_raw{i}": sql.name(column) for i, column in enumerate(dataset.columns)}
@@ -114,12 +121,12 @@ def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def settle(rows: DataFrame, roles: Roles) -> DataFrame:
-    """Store labelled rows in a fixed layout, so that a seeded fit gives the same model on every run."""
+    """Store labelled rows in a fixed layout, so that a seeded fit gives the same model on every run and cluster."""
     with cached(require_columns(rows, roles.columns)) as rows:
-        row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        row_count = rows.count()
         if row_count == 0:
             raise ValueError("There are no labelled rows to train on.")
-        tasks = max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), math.ceil(row_count / MAX_ROWS_PER_TASK))
+        tasks = math.ceil(max(min(row_count / MIN_ROWS_PER_TASK, AMPLE_TASKS), row_count / MAX_ROWS_PER_TASK))
         return cut_lineage(rows.repartition(tasks, sql.name(roles.id)).sortWithinPartitions(sql.name(roles.id)))
 
 
@@ -140,4 +147,4 @@ def train(rows: DataFrame, roles: Roles, recipe: Recipe, family: Family) -> Clas
     """Learn the preparation and then the model from the same labelled rows."""
     rows = settle(rows, roles)
     preparation = recipe.fit(rows)
-    return Classifier(preparation, training_set(preparation.transform(rows), roles).fit(family))
+    return Classifier(preparation, training_set(preparation.transform(rows), roles).fit(family), family, recipe)

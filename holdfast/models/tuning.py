@@ -13,7 +13,7 @@ import threading
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +24,7 @@ from holdfast.models.training import Classifier, TrainingSet, VectorModel, assem
 from holdfast.operators import curves, metrics
 from holdfast.operators.columns import Roles, aggregate
 from holdfast.operators.splitting import DEFAULT_SEED, MAX_CLASSES, assign_folds
-from holdfast.runtime import collect_bounded, cut_lineage, in_parallel
+from holdfast.runtime import cached, collect_bounded, cut_lineage, in_parallel
 from holdfast.stages.recipe import FittedRecipe, Recipe
 
 DEFAULT_FOLDS = 5
@@ -116,11 +116,18 @@ class CrossValidation:
         self._rows = settle(assign_folds(rows, roles, {"_fold": fold_count}, seed), roles)
         cells = aggregate(self._rows, ["_fold", roles.label], {"size": "count(*)"})
         self._sizes = collect_bounded(cells, fold_count * MAX_CLASSES, f"classes in the folds of {roles.label}")
-        self._stored: dict[tuple, list[Fold]] = {}
-        self._lock = threading.Lock()
+        self._folds: dict[tuple, Fold] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
 
     def fold(self, number: int, **settings: object) -> Fold:
         """One fold under a choice of preparation settings. Fold ``fold_count`` holds nothing out."""
+        key = number, *sorted(settings.items())
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._folds:
+                self._folds[key] = self._prepare(number, settings)
+        return self._folds[key]
+
+    def _prepare(self, number: int, settings: Mapping) -> Fold:
         outside = self._rows.where(f"_fold != {number}").drop("_fold")
         preparation = self._preparation(outside, self.roles, **settings).fit(outside)
         sizes = Counter()
@@ -150,36 +157,30 @@ class CrossValidation:
         best = max(trials, key=lambda trial: -math.inf if trial.mean is None else trial.mean)
         variant, others = _divide(family, best.settings)
         whole = self.fold(self.fold_count, **others)
-        return Search(trials, best, Classifier(whole.preparation, whole.train.fit(variant)))
+        recipe = self._preparation(self._rows.drop("_fold"), self.roles, **others)
+        return Search(trials, best, Classifier(whole.preparation, whole.train.fit(variant), variant, recipe))
 
     def _scores(self, family: Family, candidates: Sequence[dict], train_scores: bool) -> DataFrame:
         """One scored table for all candidates and folds, which marks the rows that were ``held_out``."""
-        alike: dict[tuple, dict[int, Family]] = defaultdict(dict)
+        alike: dict[tuple, dict[Family, dict[int, Family]]] = defaultdict(lambda: defaultdict(dict))
         for number, settings in enumerate(candidates):
             variant, others = _divide(family, settings)
-            alike[variant.without_limit(), tuple(others.items())][number] = variant
+            alike[tuple(others.items())][variant.without_limit()][number] = variant
 
-        def fit_and_score(task: tuple[dict[int, Family], Fold]) -> DataFrame:
-            variants, fold = task
+        def fit_and_score(fold: Fold, variants: dict[int, Family]) -> DataFrame:
             rows = fold.vectors if train_scores else fold.held_out
             models = zip(variants, fold.train.fit_limits(list(variants.values())), strict=True)
             return stack(score_table(model, rows, candidate=number, fold=fold.number) for number, model in models)
 
-        tasks = [(group, fold) for (_, others), group in alike.items() for fold in self._stored_folds(dict(others))]
-        return stack(in_parallel(self.spark, fit_and_score, tasks)).selectExpr("*", "_fold = fold AS held_out")
-
-    def _stored_folds(self, settings: Mapping) -> list[Fold]:
-        """The folds with their vectors stored for many fits. They are prepared on first use."""
-        key = tuple(sorted(settings.items()))
-        with self._lock:
-            if key not in self._stored:
-                folds = in_parallel(self.spark, lambda number: self.fold(number, **settings), range(self.fold_count))
-                if folds[0].preparation.steps:
-                    vectors = in_parallel(self.spark, cut_lineage, [fold.vectors for fold in folds])
-                else:
-                    vectors = [cut_lineage(folds[0].vectors)] * len(folds)
-                self._stored[key] = [dataclasses.replace(f, vectors=v) for f, v in zip(folds, vectors, strict=True)]
-            return self._stored[key]
+        def run_fold(task: tuple[tuple, int]) -> DataFrame:
+            """A fold's vectors are held only while its candidates run; just their narrow scores are stored."""
+            others, number = task
+            fold = self.fold(number, **dict(others))
+            with cached(fold.vectors):
+                return cut_lineage(stack(in_parallel(self.spark, partial(fit_and_score, fold), alike[others].values())))
+
+        scores = in_parallel(self.spark, run_fold, itertools.product(alike, range(self.fold_count)))
+        return stack(scores).selectExpr("*", "_fold = fold AS held_out")
 
 
 def _divide(family: Family, settings: Mapping) -> tuple[Family, dict]:

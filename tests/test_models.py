@@ -5,6 +5,7 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from holdfast.explain.permutation import permutation_importance
 from holdfast.models import early_stopping, preparations, validation
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees, DecisionTree, Logistic, RandomForest
-from holdfast.models.training import train, training_set
+from holdfast.models.training import settle, train, training_set
 from holdfast.models.tuning import CrossValidation, full_grid, sampled_grid
 from holdfast.operators.columns import Roles
 from holdfast.presets.tables import NUMERIC, TEXT
@@ -147,6 +148,17 @@ def test_sparse_logistic_reaches_the_minimum_of_its_objective(spark, small_dir):
     assert (found.coefficient == 0).any()
 
 
+def test_the_training_layout_ignores_the_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert settle(spark.range(100_000).selectExpr("id", "id % 2 AS y"), ROLES).rdd.getNumPartitions() == 4
+
+
+def test_every_one_of_many_levels_keeps_its_signal(spark):
+    df = spark.range(6_000).selectExpr("id", "int(id % 300 % 2) AS y", "string(id % 300) AS level")
+    scored = train(df, ROLES, preparations.compact(df, ROLES), DecisionTree(max_depth=1)).transform(df)
+    assert scored.where("probability != y").isEmpty()
+
+
 def test_grids():
     grid = {"a": [1, 2, 3], "b": ["x", "y"]}
     assert full_grid(grid)[:3] == [{"a": 1, "b": "x"}, {"a": 1, "b": "y"}, {"a": 2, "b": "x"}]
@@ -196,13 +208,17 @@ def test_the_best_round_is_the_first_peak_that_lasts():
     assert early_stopping.best_round([None, None], patience=5) == 1
 
 
-def test_early_stopping_keeps_the_best_prefix_of_one_long_run(spark, known, unseen):
-    recipe, family = preparations.compact(known, ROLES), BoostedTrees(trees=12, max_depth=1, learning_rate=0.5)
+def test_early_stopping_fits_each_tree_once_and_none_after_the_end(spark, known, unseen, monkeypatch):
+    fitted, fit = [], DecisionTreeRegressor.fit
+
+    def counted_fit(learner, rows):
+        fitted.append(fit(learner, rows))
+        return fitted[-1]
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", counted_fit)
+    recipe, family = preparations.as_given(known, ROLES), BoostedTrees(trees=40, max_depth=3, learning_rate=0.5)
     stopped = early_stopping.boost_until_no_gain(known, unseen, ROLES, recipe, family, patience=2)
-    whole = train(known, ROLES, recipe, family)
-    aucs = early_stopping.staged_roc_auc(open_model(spark, whole.scorer), whole.preparation.transform(unseen), "y")
-    assert stopped.best_round == early_stopping.best_round(aucs, 2)
-    assert stopped.last_round == min(12, stopped.best_round + 2)
+    assert len(fitted) == stopped.last_round == len(stopped.model.scorer.trees) + 2 < 40
     scored = stopped.model.transform(unseen)
     assert stopped.validation_auc == pytest.approx(pairwise_auc(column(scored, "y"), column(scored, "probability")))
 
