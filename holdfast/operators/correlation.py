@@ -17,6 +17,9 @@ from holdfast.operators.columns import aggregate
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import cut_lineage, small_table
 
+# A row has a rank for each pair of columns, so wide tables are worked through in fewer rows at a time.
+RANKS_AT_ONCE = 1 << 21
+
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The correlations of many columns in one pass, nulls counting as 0; NaN wherever a column is constant.
@@ -112,7 +115,12 @@ def _rank_products(values: DataFrame, ranks: DataFrame, distinct_values: Mapping
                 found[i, present] = batch[f"ranks{i}"].flatten().to_numpy().reshape(-1, width)
         return np.einsum("inj,jni->ij", found, found)
 
-    return _sum_over_batches(rows, products, width)
+    step = max(RANKS_AT_ONCE // width**2, 1)
+
+    def products_in_steps(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(products(batch.slice(start, step)) for start in range(0, batch.num_rows, step))
+
+    return _sum_over_batches(rows, products_in_steps, width)
 
 
 def _sum_over_batches(df: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], width: int) -> np.ndarray:

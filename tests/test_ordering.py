@@ -93,6 +93,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_huge, fi
     assert max(sizes) < 2500
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, as_if_huge, fixed_tasks):
+    skewed = spark.range(8000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id AS row").repartition(8, "key")
+    sizes = task_sizes(look_up(skewed, spark.range(8000).selectExpr("id AS key", "id"), ["key"], "inner"))
+    assert sum(sizes) == 8000
+    assert max(sizes) < 1600
+
+
 def test_a_sort_divides_identical_rows_between_tasks(spark):
     ordered = sort_evenly(spark.range(0, 8000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key"), ["key"])
     assert [key for (key,) in ordered.collect()] == [0] * 4000 + list(range(1, 8000, 2))
