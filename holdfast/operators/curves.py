@@ -39,24 +39,20 @@ def _with_start(levels: DataFrame, start: Mapping[str, str], point: Mapping[str,
     return levels.selectExpr("*", f"inline(IF(points_so_far = 1, array({first}, {each}), array({each})))")
 
 
-def roc_curve(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """True and false positive rates at every distinct score, starting from the origin."""
+def roc_curve(levels: DataFrame, by: Sequence[str] = (), where: str = "true") -> DataFrame:
+    """True and false positive rates at every distinct score, starting from the origin, ``where`` wanted."""
     points = _with_start(levels, {"tp": "0L", "fp": "0L"}, {"tp": "positives_so_far", "fp": "negatives_so_far"})
     rates = {"tpr": "try_divide(tp, positives_total)", "fpr": "try_divide(fp, negatives_total)"}
-    return points.selectExpr(*sql.names(by), "point_no", "threshold", "tp", "fp", *sql.aliased(rates))
-
-
-def corner_points(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The points of a ``roc_curve`` that are not on a straight line between their neighbours."""
-    keys = [*by, "point_no"]
-    joined = curve = cut_lineage(curve)
-    for side, distance in (("before", 1), ("after", -1)):
-        moved = {"point_no": f"point_no + {distance}", f"_tp_{side}": "tp", f"_fp_{side}": "fp"}
-        neighbours = curve.selectExpr(*sql.names(by), *sql.aliased(moved))
-        joined = look_up(joined, neighbours, keys, broadcast=False, nulls_match=True, keys_from=curve)
-    turn = "try_cast(tp - _tp_before AS DECIMAL(19)) * (_fp_after - fp)"
-    turn += " - try_cast(fp - _fp_before AS DECIMAL(19)) * (_tp_after - tp)"
-    return joined.where(f"NOT {turn} <=> 0").select(*sql.names(curve.columns))
+    return points.where(where).selectExpr(*sql.names(by), "point_no", "threshold", "tp", "fp", *sql.aliased(rates))
+
+
+def corner_points(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The points of the ``roc_curve`` that are not on a straight line between their neighbours."""
+    levels, key = cut_lineage(levels), f"struct({', '.join([*sql.names(by), 'points_so_far - {} AS point'])}) AS _key"
+    following = levels.selectExpr(key.format(1), "positives AS _rise", "negatives AS _run")
+    joined = levels.selectExpr("*", key.format(0)).join(following, "_key", "left")
+    turn = "CAST(positives AS DECIMAL(19)) * _run - CAST(negatives AS DECIMAL(19)) * _rise"
+    return roc_curve(joined, by, where=f"point_no = 0 OR NOT {turn} <=> 0")
 
 
 def precision_recall_curve(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.calibration import calibration_gain, fit_sigmoids
 from holdfast.operators import curves, errors, metrics
+from holdfast.operators.distributions import density_by_group
 from holdfast.operators.ordering import sort_evenly
 from holdfast.plans.evaluation import evaluate
 from holdfast.presets import SHOP, rules
@@ -74,7 +75,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_corner_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give just the points at which each model's ROC curve bends, which is enough to draw it exactly."""
-    return curves.corner_points(roc_curve(spark, data_dir), _MODEL)
+    return curves.corner_points(curves.score_levels(_log(spark, data_dir), _MODEL), _MODEL)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +125,11 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.score_distribution(_log(spark, data_dir), _MODEL)
 
 
+def score_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a smooth density curve of each model's scores, for churners and for stayers."""
+    return density_by_group(metrics.cases(_log(spark, data_dir)), "y_prob", [*_MODEL, "y_true"])
+
+
 def calibrate_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Platt's sigmoid to each model's scores, and show how much it improves the Brier score."""
     log = _log(spark, data_dir)

@@ -68,6 +68,11 @@ def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributions.summarise_contributions(explained, FEATURES)
 
 
+def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which levels and value ranges of each feature push the saved model towards churn, and which away."""
+    return contributions.feature_effects(_test_customers(spark, data_dir), _trees(spark, data_dir), FEATURES)
+
+
 def flagged_customer_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the retention team the three features that raise each flagged customer's risk most."""
     model = _trees(spark, data_dir)

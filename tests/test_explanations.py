@@ -147,3 +147,17 @@ def test_permutation_importance_of_the_saved_model(spark, tiny_dir, saved_model,
     assert sorted(found.feature) == sorted(FEATURES)
     assert set(found.base_accuracy) == {accuracy}
     assert found.importance.is_monotonic_decreasing
+
+
+def test_feature_effects_average_the_contributions_of_each_range_and_level(spark, tiny_dir, saved_model, customers):
+    long = explanation.tree_contributions(spark, tiny_dir).toPandas()
+    wide = long.pivot(index="customer_id", columns="feature", values="contribution")
+    effects = explanation.feature_effects(spark, tiny_dir).toPandas()
+    assert set(effects.groupby("feature").customers.sum()) == {len(customers)}
+    for feature in FEATURES:
+        buckets = customers[feature].dropna()
+        if feature in NUMERIC:
+            edges = {split.threshold for split in saved_model.splits if split.feature == feature}
+            buckets = buckets.map(lambda value, edges=edges: str(sum(edge <= value for edge in edges)))
+        found = effects[(effects.feature == feature) & (effects.kind != "missing")].set_index("bucket")
+        assert dict(found.mean_contribution) == pytest.approx(dict(wide[feature].groupby(buckets).mean()))

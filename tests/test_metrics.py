@@ -9,6 +9,7 @@ from holdfast.operators import curves, errors, metrics, selection
 from holdfast.operators.campaigns import segment_by_rules, top_share
 from holdfast.operators.columns import with_formulas
 from holdfast.queries import evaluation
+from holdfast.operators.distributions import density_by_group
 from tests.helpers import column, pairwise_auc, pandas_table, rows
 
 SCORED = "y_true int, y_prob double"
@@ -42,7 +43,7 @@ def test_log_loss_of_a_certain_mistake_is_finite(frame):
 
 def test_roc_corners_keep_the_shape_of_the_curve(frame):
     scored = frame(SCORED, [(y, 1 - i / 10) for i, y in enumerate([1, 1, 1, 0, 0, 1, 0])])
-    corners = curves.corner_points(curves.roc_curve(curves.score_levels(scored)))
+    corners = curves.corner_points(curves.score_levels(scored))
     assert rows(corners.select("fp", "tp")) == [(0, 0), (0, 3), (2, 3), (2, 4), (3, 4)]
 
 
@@ -120,3 +121,25 @@ def test_rule_sets_with_unknown_or_unsafe_text_are_skipped(frame, caplog):
     assert rows(segment_by_rules(customers, rules, ["x"])) == [(1, "ok", 1, "a"), (None, "ok", None, None)]
     assert caplog.text.count("Skipping rule set") == 2
     assert rows(segment_by_rules(customers, rules, [])) == []
+
+
+def test_each_groups_density_is_near_its_exact_kernel_sum(frame):
+    groups = {0: np.random.default_rng(0).random(300), None: np.array([0.0] * 90 + [1.0] * 10), 1: np.full(5, 0.5)}
+    scored = frame(SCORED, [(label, float(score)) for label, scores in groups.items() for score in scores])
+    found = density_by_group(scored, "y_prob", ["y_true"], points=20).collect()
+    assert len(found) == 40
+    for row in found:
+        scores = groups[row.y_true]
+        width = scores.std(ddof=1) * len(scores) ** -0.2
+        exact = np.exp(-(((row.x - scores) / width) ** 2) / 2).mean() / width / np.sqrt(2 * np.pi)
+        assert (row.case_count, row.bandwidth, row.density) == pytest.approx((len(scores), width, exact), abs=1e-3)
+
+
+def test_calibration_bins_include_their_upper_edge(frame):
+    curve = curves.calibration_curve(frame(SCORED, [(0, 0.0), (1, 0.1), (1, 0.125), (1, 1.0), (None, 0.5)]))
+    assert sorted(curve.collect()) == [(0, 2, 0.05, 0.5), (1, 1, 0.125, 1), (9, 1, 1, 1)]
+
+
+def test_the_recall_threshold_flags_all_of_a_tie(frame):
+    levels = curves.score_levels(frame(SCORED, [(1, 0.9), (1, 0.5), (0, 0.5), (1, 0.5), (1, 0.1)]))
+    assert curves.threshold_for_recall(levels, 0.5).collect() == [(0.5, 4, 0.8, 0.75, 0.75)]
