@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans import evaluation, exploration, families, ingestion, preparation, review, scoring, training
 from holdfast.plans.end_to_end import Run
-from holdfast.presets import SHOP, SHOP_QUICK
+from holdfast.presets import SHOP, SHOP_EXHAUSTIVE
 from holdfast.queries import all_queries
 from holdfast.session import build_session
 from holdfast.settings import Settings
@@ -18,8 +18,15 @@ from holdfast.sources import files
 from holdfast.sources.saved_models import load_model
 from holdfast.sources.text_lines import read_numbered_lines
 from holdfast.streaming.files import FileStream
-from holdfast.streaming.monitoring import SCORE_LOG_SCHEMA, monitor_models
-from holdfast.streaming.scoring import answer_stream, feature_stream, feed_schema, request_schema, upsert_scores
+from holdfast.streaming.monitoring import SCORE_LOG_SCHEMA, daily_figures, monitor_models
+from holdfast.streaming.scoring import (
+    answer_stream,
+    current_scores,
+    feature_stream,
+    feed_schema,
+    request_schema,
+    upsert_scores,
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +75,10 @@ class Commands:
         """Fit and save a calibrated model, and review its errors at the business threshold."""
         review.calibrate_and_review(self._table(train), self._table(test), output, self.settings)
 
+    def review(self, model: str, train: str, test: str, output: str) -> None:
+        """Calibrate a saved model, and write its fold scores, learning curve and explanations."""
+        review.review_winner(model, self._table(train), self._table(test), output, self.settings)
+
     def evaluate(self, model: str, test: str, output: str) -> DataFrame:
         """Write the metrics, curves and explanations of a saved model."""
         return evaluation.evaluate(load_model(self.spark, model), self._table(test), output, self.settings)
@@ -100,6 +111,10 @@ class Commands:
         stream = self._stream(log, SCORE_LOG_SCHEMA, progress)
         monitor_models(self.spark, stream, output, self.settings.business_threshold)
 
+    def compact(self, table: str, figures: bool = False) -> None:
+        """Merge the versions of a table of current scores, or of daily figures, so that reading it stays fast."""
+        (daily_figures(table) if figures else current_scores(table, self.settings)).compact(self.spark)
+
     def run(self, exports: str, output: str) -> DataFrame:
         """Go from CSV exports to an evaluated model, resuming after the last finished stage."""
         return Run(read_numbered_lines(self.spark, exports), output, self.settings).complete()
@@ -122,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The options that all commands share, and a subcommand for each method of ``Commands``."""
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     parser.add_argument("--config", help="JSON or YAML file whose fields override the settings")
-    parser.add_argument("--quick", action="store_true", help="train small models on small grids")
+    parser.add_argument("--exhaustive", action="store_true", help="search grids of some thousands of fits")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--files-per-batch", type=int, help="for streams: the most files in one micro-batch")
     parser.add_argument("--interval", help="for streams: keep running, and look for new files this often")
@@ -144,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    settings = SHOP_QUICK if arguments.pop("quick") else SHOP
+    settings = SHOP_EXHAUSTIVE if arguments.pop("exhaustive") else SHOP
     if config := arguments.pop("config"):
         settings = settings.overridden_by(config)
     spark = SparkSession.getActiveSession() or build_session(arguments["master"])

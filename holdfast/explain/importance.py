@@ -68,8 +68,8 @@ def importances_by_method(
     repeats: int = 10,
     shap_rows: int | None = None,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """``(method_name, feature, importance)`` on prepared, labelled rows. A method that fails is left out.
+) -> tuple[DataFrame, dict[str, str]]:
+    """``(method_name, feature, importance)`` on prepared, labelled rows, and the error of each method that failed.
 
     Shapley values are averaged over all rows, or over a sample of ``shap_rows``.
     """
@@ -91,14 +91,17 @@ def importances_by_method(
     if not set(methods) <= set(known):
         raise ValueError(f"Unknown importance methods in {list(methods)}; choose from {METHODS}.")
 
+    failures = {}
+
     def attempt(method: str) -> list:
         try:
             return [(method, *found) for found in known[method]()]
-        except Exception:
+        except Exception as error:
+            failures[method] = f"{type(error).__name__}: {error}".partition("\n")[0]
             logger.warning("Importance method %r failed and is left out.", method, exc_info=True)
             return []
 
     found = [row for part in in_parallel(spark, attempt, methods) for row in part]
     if not found:
         raise RuntimeError("Every importance method failed.")
-    return small_table(spark, found, "method_name string, feature string, importance double")
+    return small_table(spark, found, "method_name string, feature string, importance double"), failures

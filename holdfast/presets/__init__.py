@@ -19,7 +19,5 @@ SHOP = Settings(
     f1_models=searches.F1_MODELS,
 )
 
-# The same data work, with small models and grids.
-SHOP_QUICK = dataclasses.replace(
-    SHOP, models=searches.QUICK_MODELS, f1_models=searches.QUICK_F1_MODELS, calibrated_model=searches.QUICK_BOOSTING
-)
+# The same jobs with grids of some thousands of fits.
+SHOP_EXHAUSTIVE = dataclasses.replace(SHOP, models=searches.EXHAUSTIVE_MODELS, f1_models=searches.EXHAUSTIVE_F1_MODELS)

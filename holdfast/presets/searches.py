@@ -1,9 +1,7 @@
 """The models to try and the grids of settings to search for each, as ``Settings`` takes them."""
 
-MLLIB_MAX_DEPTH = 30
-
-# The full search: some thousands of fits, for a cluster.
-MODELS = {
+# The exhaustive search: some thousands of fits, for a cluster.
+EXHAUSTIVE_MODELS = {
     "logistic": {
         "kind": "logistic",
         "grids": {
@@ -48,7 +46,7 @@ MODELS = {
         "grids": {
             "wide": {
                 "trees": [100, 200, 300],
-                "max_depth": [3, 5, 7, MLLIB_MAX_DEPTH],
+                "max_depth": [3, 5, 6, 7],
                 "learning_rate": [0.01, 0.1, 0.3],
                 "min_leaf_rows": [10, 20, 30],
             },
@@ -59,7 +57,7 @@ MODELS = {
 }
 
 # ``degree`` is a setting of the preparation, and is tuned together with the classifier.
-F1_MODELS = {
+EXHAUSTIVE_F1_MODELS = {
     "logistic": {
         "kind": "logistic",
         "grids": {"f1": {"degree": [1, 2], "c": [0.5, 0.8, 1.0, 3.0], "iteration_limit": [400, 500, 600]}},
@@ -85,35 +83,31 @@ F1_MODELS = {
     },
 }
 
-# The quick search: two small candidates per family and grid, for a first result or a single machine.
-QUICK_BOOSTING = {"kind": "boosted", "trees": 10, "max_depth": 3, "learning_rate": 0.5}
+# The default search: two candidates per family and grid, with 100 trees in every forest and boosted model.
+SHALLOW_BOOSTING = {"kind": "boosted", "max_depth": 2, "learning_rate": 0.2}
+CONVERGED_LOGISTIC = {"kind": "logistic", "tolerance": 1e-6}
 
-QUICK_MODELS = {
-    "logistic": {
-        "kind": "logistic",
-        "tolerance": 1e-3,
-        "grids": {"wide": {"c": [0.1, 10.0]}, "narrow": {"c": [0.5, 2.0]}},
-    },
-    "forest": {
-        "kind": "forest",
-        "trees": 20,
-        "grids": {"wide": {"max_depth": [4, 6]}, "narrow": {"min_leaf_rows": [1, 10]}},
-    },
+MODELS = {
+    "logistic": {**CONVERGED_LOGISTIC, "grids": {"wide": {"c": [0.1, 10.0]}, "narrow": {"c": [0.5, 2.0]}}},
+    "forest": {"kind": "forest", "grids": {"wide": {"max_depth": [4, 6]}, "narrow": {"min_leaf_rows": [1, 10]}}},
     "boosted_a": {
-        **QUICK_BOOSTING,
+        **SHALLOW_BOOSTING,
         "row_share": 0.8,
-        "grids": {"wide": {"feature_share": [0.3, 0.7]}, "narrow": {"learning_rate": [0.4, 0.6]}},
+        "grids": {"wide": {"feature_share": [0.3, 0.7]}, "narrow": {"learning_rate": [0.1, 0.3]}},
     },
     "boosted_b": {
-        **QUICK_BOOSTING,
+        **SHALLOW_BOOSTING,
         "min_leaf_rows": 20,
-        "grids": {"wide": {"max_depth": [2, 3]}, "narrow": {"min_leaf_rows": [10, 30]}},
+        "grids": {"wide": {"max_depth": [1, 2]}, "narrow": {"min_leaf_rows": [10, 30]}},
     },
 }
 
-QUICK_F1_MODELS = {
-    "logistic": {"kind": "logistic", "grids": {"f1": {"degree": [1, 2]}}},
-    "forest": {"kind": "forest", "trees": 20, "grids": {"f1": {"degree": [1, 2]}}},
-    "tree": {"kind": "tree", "min_leaf_rows": 20, "grids": {"f1": {"degree": [1, 2]}}},
-    "boosted": {**QUICK_BOOSTING, "grids": {"f1": {"degree": [1, 2]}}},
+F1_MODELS = {
+    "logistic": {**CONVERGED_LOGISTIC, "grids": {"f1": {"degree": [1, 2], "c": [0.5, 3.0]}}},
+    "forest": {"kind": "forest", "grids": {"f1": {"degree": [1, 2], "max_depth": [4, 6]}}},
+    "tree": {"kind": "tree", "min_leaf_rows": 20, "grids": {"f1": {"degree": [1, 2], "max_depth": [5, 7]}}},
+    "boosted": {**SHALLOW_BOOSTING, "grids": {"f1": {"degree": [1, 2], "learning_rate": [0.1, 0.3]}}},
 }
+
+# The candidates for the model that is reviewed.
+REVIEWED_MODEL = {**SHALLOW_BOOSTING, "grids": {"f1": {"learning_rate": [0.1, 0.3]}}}

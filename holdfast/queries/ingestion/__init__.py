@@ -1,13 +1,11 @@
 """Checking and loading the shop's CSV exports."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.exports import check_files
 from holdfast.plans.end_to_end import Run
 from holdfast.plans.ingestion import ingest
-from holdfast.presets import SHOP, SHOP_QUICK
+from holdfast.presets import SHOP
 from holdfast.queries import table
 from holdfast.runtime import scratch_folder
 
@@ -24,7 +22,5 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the exports to an evaluated logistic or forest model in six stored stages, and give their figures."""
-    models = {family: SHOP_QUICK.models[family] for family in ("logistic", "forest")}
-    settings = dataclasses.replace(SHOP_QUICK, models=models, fold_count=3)
-    return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), settings).complete()
+    """Go from the exports to an evaluated model in six stored stages, and give their figures."""
+    return Run(table(spark, data_dir, "export_lines"), scratch_folder(spark, "run"), SHOP).complete()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.explain.contributions import with_contributions
 from holdfast.explain.importance import model_importance, rank_inputs
 from holdfast.functions import sql
 from holdfast.models import preparations, validation
@@ -15,11 +16,11 @@ from holdfast.operators.cleaning import deduplicate, labelled
 from holdfast.operators.metrics import apply_thresholds, as_scored
 from holdfast.operators.splitting import part, split_rows
 from holdfast.plans import families, review, training
-from holdfast.presets import SHOP, SHOP_QUICK, searches
-from holdfast.presets.tables import ROLES
+from holdfast.presets import SHOP, searches
+from holdfast.presets.tables import FEATURES, ROLES
 from holdfast.queries import table
 from holdfast.runtime import cut_lineage, scratch_folder, small_table, together
-from holdfast.sources.files import write_csv
+from holdfast.sources.files import read_csv, write_csv
 
 # For results that are read as coefficients or exact probabilities, and not only as a ranking.
 TIGHT_TOLERANCE = 1e-9
@@ -132,7 +133,7 @@ def sampled_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_val_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stability of boosted trees over five folds, keeping every out-of-fold prediction."""
     folds = CrossValidation(_train_rows(spark, data_dir), ROLES, preparations.compact)
-    scores = validation.out_of_fold_scores(folds, SHOP.family(searches.QUICK_BOOSTING))
+    scores = validation.out_of_fold_scores(folds, SHOP.family(SHOP.calibrated_model))
     return scores.select(*ROLES.columns, "fold", "prediction", "fold_accuracy", "mean_accuracy", "std_accuracy")
 
 
@@ -145,16 +146,37 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_select_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune four families, keep the 50 best features, tune again, and score the test customers with the winner."""
-    return training.train_and_test(*_both_tables(spark, data_dir), scratch_folder(spark, "training"), SHOP_QUICK)
+    return training.train_and_test(*_both_tables(spark, data_dir), scratch_folder(spark, "training"), SHOP)
 
 
 def train_families_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the preparation together with four families by F1, and score the test customers with each."""
-    return families.compare_families(*_both_tables(spark, data_dir), scratch_folder(spark, "families"), SHOP_QUICK)
+    return families.compare_families(*_both_tables(spark, data_dir), scratch_folder(spark, "families"), SHOP)
 
 
 def calibrate_and_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate boosted trees over ten folds, flag test customers at 0.2, and mark the errors."""
-    marked = review.calibrate_and_review(*_both_tables(spark, data_dir), scratch_folder(spark, "review"), SHOP_QUICK)
+    marked = review.calibrate_and_review(*_both_tables(spark, data_dir), scratch_folder(spark, "review"), SHOP)
     renamed = sql.aliased({"churn": "y_true", "probability": "y_prob", "prediction": "y_pred"})
     return marked.selectExpr("customer_id", *renamed, "is_error", "confidence")
+
+
+def review_tuned_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and save boosted trees, review the saved winner, and give each test customer's scores and their reasons."""
+    folder, declared = scratch_folder(spark, "winner"), searches.REVIEWED_MODEL
+    folds = CrossValidation(_train_rows(spark, data_dir), ROLES, preparations.compact)
+    winner = folds.search(SHOP.family(declared), SHOP.candidates(declared, "f1"), "f1").model
+    winner.save(f"{folder}/model")
+    marked = review.review_winner(f"{folder}/model", *_both_tables(spark, data_dir), folder, SHOP)
+    stability = read_csv(spark, f"{folder}/fold_scores").first()
+
+    # This preparation makes one input of each feature, under the feature's own name.
+    scored = winner.scorer.transform(winner.preparation.transform(marked))
+    explained = with_contributions(scored, open_model(spark, winner.scorer), FEATURES)
+    scores = {"churn": "y_true", "base_probability": "probability", "probability": "y_prob", "prediction": "y_pred"}
+    reasons = {f"{feature}_contribution": f"contributions[{i}]" for i, feature in enumerate(FEATURES)}
+    facts = {"rounds": winner.family.trees, "max_depth": winner.family.max_depth}
+    facts |= {"learning_rate": winner.family.learning_rate}
+    facts |= {name: float(stability[name]) for name in ("mean_accuracy", "std_accuracy")}
+    constants = {name: sql.literal(value) for name, value in facts.items()}
+    return explained.selectExpr("customer_id", *sql.aliased(scores), "base_value", *sql.aliased(reasons | constants))

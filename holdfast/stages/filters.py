@@ -98,3 +98,13 @@ class CorrelationFilter(Learner):
             for position, column in enumerate(columns)
         }
         return ColumnChoice(strongest, [c for c, r in strongest.items() if r is not None and r > self.threshold])
+
+
+@dataclass(eq=False)
+class KeepColumns(Step):
+    """Drop all but the listed columns and the working columns of a job, whose names begin with an underscore."""
+
+    columns: Sequence[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.drop(*(c for c in dataset.columns if c not in self.columns and not c.startswith("_")))

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from holdfast.plans.preparation import load_split
 from holdfast.presets import SHOP
 from holdfast.settings import enabled
 from holdfast.sources.saved_models import load_model
+from holdfast.stages.recipe import FittedRecipe
 from tests.helpers import PLANTED_COLUMNS, PLANTED_LAYOUT, column, pairwise_auc, planted_rows
 
 ROLES = ["id", "y"]
@@ -175,8 +177,19 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(job, tmp_path, monk
     assert figures["ingestion"] == {"loaded_lines": 501, "quarantined_lines": 1}
     assert sum(figures["preprocessing"].values()) == 500
     assert figures["evaluation"]["roc_auc"] > 0.8
+    split = pd.read_parquet(job.out / "preprocessing" / "customers")
+    repairs = FittedRecipe.load(str(job.out / "preprocessing" / "repairs"))
+    assert set(split.split) == {"train", "validation", "test"}
+    assert repairs.steps["impute"].values["x"] == pytest.approx(split.x[split.split == "train"].mean())
+
+    # Other settings, and other exports, each start again from ingestion.
+    other = shutil.copytree(job.out, tmp_path / "other")
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        job.run("run", tmp_path / "exports", other, seed=7)
+    with open(tmp_path / "exports" / "customers.csv", "a") as export:
+        export.write("8,1,0,0,0,new\n")
     with pytest.raises(RuntimeError, match="stopped by the test"):
-        job.run("run", tmp_path / "exports", job.out, seed=7)
+        job.run("run", tmp_path / "exports", job.out)
 
 
 def test_ready_made_queries_run_by_name(spark, tiny_dir, tmp_path):
