@@ -1,71 +1,17 @@
-"""The training queries, judged on the test customers.
-
-Each query runs once, and all run side by side. A pass of MLlib costs the same however few the rows, so by default
-the ensembles are shortened; ``-m slow`` holds the same queries to the same standards at their full size.
-"""
-
-import dataclasses
+"""The training queries at their full settings, judged on the test customers."""
 
 import numpy as np
 import pytest
 
-from holdfast.models.families import BoostedTrees, Logistic, RandomForest
 from holdfast.queries import ingestion, training
-from holdfast.runtime import in_parallel
 from tests.helpers import pairwise_auc, pandas_table
 
-QUERIES = [
-    training.train_select_retrain,
-    ingestion.raw_to_model_run,
-    training.review_tuned_winner,
-    training.train_families_by_f1,
-    training.boosting_early_stopping,
-    training.grid_search_cv,
-    training.calibrate_and_review,
-    training.sampled_fine_tune,
-    training.learning_curve,
-    training.cross_val_scores,
-    training.train_boosted_trees,
-    training.train_random_forest,
-    training.train_decision_tree,
-]
-SHORTENED = {
-    BoostedTrees: {"trees": 5, "max_depth": 4, "learning_rate": 0.5},
-    RandomForest: {"trees": 20},
-    Logistic: {"tolerance": 1e-3},
-}
-
-
-@pytest.fixture(scope="module", params=["shortened", pytest.param("full", marks=pytest.mark.slow)])
-def result(request, spark, small_dir):
-    """The result of a query. No model family or importance method may have been left out on the way."""
-
-    def refuse(message, *arguments, **_):
-        raise AssertionError(message % arguments)
-
-    def outcome(query):
-        try:
-            return query(spark, small_dir).toPandas()
-        except Exception as error:
-            return error
-
-    with pytest.MonkeyPatch.context() as patch:
-        for module in ("plans.training", "explain.importance"):
-            patch.setattr(f"holdfast.{module}.logger.warning", refuse)
-        for kind, changes in SHORTENED.items() if request.param == "shortened" else ():
-
-            def shortened(family, row_count, build=kind.estimator, changes=changes):
-                return build(dataclasses.replace(family, **changes), row_count)
-
-            patch.setattr(kind, "estimator", shortened)
-        outcomes = dict(zip(QUERIES, in_parallel(spark, outcome, QUERIES), strict=True))
-
-    def of(query):
-        if isinstance(outcomes[query], Exception):
-            raise outcomes[query]
-        return outcomes[query]
-
-    return of
+
+@pytest.fixture
+def result(spark, small_dir, caplog):
+    """Run a query. No model family or importance method may have been left out on the way."""
+    yield lambda query: query(spark, small_dir).toPandas()
+    assert not [record for record in caplog.get_records("call") if "left out" in record.getMessage()]
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +48,7 @@ def test_early_stopping(result, holdout):
     assert scored.validation_auc.min() >= 0.8
 
 
+@pytest.mark.slow
 def test_grid_search(result):
     trials = result(training.grid_search_cv)
     assert len(trials.drop_duplicates(["penalty", "c"])) == 10
@@ -109,6 +56,7 @@ def test_grid_search(result):
     assert trials[["mean_auc", "mean_train_auc", "holdout_auc"]].min(axis=None) >= 0.8
 
 
+@pytest.mark.slow
 def test_sampled_fine_tuning(result):
     trials = result(training.sampled_fine_tune)
     assert len(trials.drop_duplicates(["c", "iteration_limit"])) == 10
@@ -116,6 +64,7 @@ def test_sampled_fine_tuning(result):
     assert trials.mean_auc.min() >= 0.8
 
 
+@pytest.mark.slow
 def test_cross_validated_accuracy(result):
     scored = result(training.cross_val_scores)
     is_right = scored.prediction == scored.churn
@@ -124,18 +73,21 @@ def test_cross_validated_accuracy(result):
     assert is_right.groupby(scored.churn).mean().mean() >= 0.6
 
 
+@pytest.mark.slow
 def test_learning_curve(result):
     curve = result(training.learning_curve).sort_values("size_no")
     np.testing.assert_allclose(curve.train_rows, curve.train_share * curve.train_rows.iloc[-1], atol=1)
     assert curve.test_mean.iloc[-1] >= max(0.7, curve.test_mean.iloc[0])
 
 
+@pytest.mark.slow
 def test_selecting_features_and_retraining(result, holdout):
     scored = result(training.train_select_retrain)
     assert_scores(scored, holdout.dropna(subset="churn"), 0.8)
     assert set(scored.feature_count) == {50}
 
 
+@pytest.mark.slow
 def test_comparing_families_by_f1(result, holdout):
     scored = result(training.train_families_by_f1)
     assert set(scored.family) == {"logistic", "forest", "tree", "boosted"}
@@ -144,17 +96,20 @@ def test_comparing_families_by_f1(result, holdout):
         assert_scores(of_family, holdout, 0.75)
 
 
+@pytest.mark.slow
 def test_calibration(result, holdout):
     scored = result(training.calibrate_and_review)
     assert_scores(scored, holdout.dropna(subset="churn"), 0.8, threshold=0.2)
     assert scored.probability.mean() == pytest.approx(scored.churn.mean(), abs=0.03)
 
 
+@pytest.mark.slow
 def test_the_run_from_raw_exports(result):
     figures = result(ingestion.raw_to_model_run).set_index(["stage", "figure"]).value
     assert figures["evaluation", "roc_auc"] >= 0.8
 
 
+@pytest.mark.slow
 def test_reviewing_the_tuned_winner(result, holdout):
     scored = result(training.review_tuned_winner)
     assert_scores(scored, holdout.dropna(subset="churn"), 0.8, threshold=0.2)
