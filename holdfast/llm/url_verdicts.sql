@@ -22,10 +22,10 @@ WITH site_rules(verdict, host, path) AS (
     FROM pages
 ), judged AS (
     SELECT *,
-        (SELECT max({'length': length(r.host || r.path), 'verdict': r.verdict, 'name': r.host || r.path})
+        (SELECT max(struct_pack(size := length(r.host || r.path), verdict := r.verdict, name := r.host || r.path))
          FROM site_rules r
          WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)) AS by_site,
-        (SELECT max({'length': length(e.pattern), 'verdict': e.verdict, 'name': e.pattern})
+        (SELECT max(struct_pack(size := length(e.pattern), verdict := e.verdict, name := e.pattern))
          FROM expressions e
          WHERE regexp_matches(p.host || p.rest, e.regex, 'is')) AS by_pattern
     FROM parts p
