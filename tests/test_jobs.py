@@ -70,7 +70,7 @@ def test_exploring_twice_replaces_the_reports_and_nothing_else(job):
     job.run("explore", job.test, job.out)
     (job.out / "notes.txt").write_text("mine")
     job.run("explore", job.train, job.out)
-    charts = {"box_plots", "histograms", "rank_correlations", "label_by_feature"}
+    charts = {"box_plots", "histograms", "densities", "rank_correlations", "label_by_feature"}
     assert outputs(job.out) == {"missing_summary", "duplicates", "outlier_summary", "notes.txt", *charts}
     assert list(read_csv(job.out / "missing_summary").column_name) == ["x", "plan"]
     assert len(read_json(job.out / "duplicates")) == 5
