@@ -3,13 +3,14 @@ import math
 import numpy as np
 import pytest
 
+from holdfast.explain.importance import rank_inputs, split_importance, term_importance
 from holdfast.functions.classification import FROM_COUNTS
 from holdfast.models.calibration import fit_sigmoids
 from holdfast.operators import curves, errors, metrics, selection
-from holdfast.operators.campaigns import segment_by_rules, top_share
+from holdfast.operators.campaigns import route, segment_by_rules, top_share
 from holdfast.operators.columns import with_formulas
-from holdfast.queries import evaluation
 from holdfast.operators.distributions import density_by_group
+from holdfast.queries import evaluation
 from tests.helpers import column, pairwise_auc, pandas_table, rows
 
 SCORED = "y_true int, y_prob double"
@@ -143,3 +144,53 @@ def test_calibration_bins_include_their_upper_edge(frame):
 def test_the_recall_threshold_flags_all_of_a_tie(frame):
     levels = curves.score_levels(frame(SCORED, [(1, 0.9), (1, 0.5), (0, 0.5), (1, 0.5), (1, 0.1)]))
     assert curves.threshold_for_recall(levels, 0.5).collect() == [(0.5, 4, 0.8, 0.75, 0.75)]
+
+
+def test_score_bins_span_each_class_and_centre_a_single_score(frame):
+    scored = frame(SCORED, [(0, 0.0), (0, 0.25), (0, 0.5), (0, 0.5), (1, 0.75), (None, 0.9)])
+    assert sorted(curves.score_distribution(scored, bins=2).collect()) == [
+        (0, 0, 0.125, 0.25, 1, 1),
+        (0, 1, 0.375, 0.25, 3, 3),
+        (1, 0, 0.5, 0.5, 0, 0),
+        (1, 1, 1, 0.5, 1, 2),
+    ]
+
+
+def test_tied_scores_are_one_point_of_precision_and_recall(frame):
+    levels = curves.score_levels(frame(SCORED, [(0, 0.9), (1, 0.5), (0, 0.5), (0, 0.5), (1, 0.1)]))
+    expected = [(0, None, 1, 0), (1, 0.9, 0, 0), (2, 0.5, 0.25, 0.5), (3, 0.1, 0.4, 1)]
+    assert sorted(curves.precision_recall_curve(levels).collect()) == expected
+
+
+def test_the_lower_of_two_equally_cheap_thresholds_wins(frame):
+    scored = frame(SCORED, [(0, 0.1), (1, 0.3), (0, 0.4), (0, 0.4), (1, 0.8)])
+    priced = metrics.cost_sweep(scored, [0.9, 0.5, 0.3, 0.1], miss_cost=2, alarm_cost=1)
+    expected = [(0.1, 0, 3, 3, False), (0.3, 0, 2, 2, True), (0.5, 1, 0, 2, False), (0.9, 2, 0, 4, False)]
+    assert rows(priced.select("threshold", "fn", "fp", "cost", "is_cheapest")) == expected
+
+
+def test_stability_counts_the_folds_that_lack_a_feature(frame):
+    logged = [(0, "a", 2.0), (0, "b", 2.0), (1, "a", 3.0), (1, "b", 1.0), (2, "b", 1.0), (3, "a", None), (3, "c", 0.0)]
+    importances = frame("fold int, feature string, importance double", logged).selectExpr("*", "'tree' AS method_name")
+    expected = [("a", 4, 2, 0.5, True), ("b", 4, 1, 0.25, False), ("c", 4, 1, 0.25, False)]
+    assert rows(selection.stability(importances, top=1, min_share=0.5)) == expected
+
+
+def test_a_customer_gets_every_action_that_fits_or_the_fallback(frame):
+    customers = frame("id int, complain int, tenure double", [(1, 1, 2.0), (2, 0, 3.0), (3, None, None), (4, 1, None)])
+    routed = route(customers, {"call": "complain = 1", "welcome": "tenure < 3"}, fallback="offer")
+    assert rows(routed.select("id", "action")) == [(1, "call"), (1, "welcome"), (2, "offer"), (3, "offer"), (4, "call")]
+
+
+def test_segment_percentages_leave_out_cases_without_the_feature(frame):
+    marked = frame("plan string, is_error int", [("a", 1), ("a", 0), ("A", 0), ("", 1), (None, 1)])
+    found = errors.errors_by_segment(marked, ["plan"]).select("segment", "error_rate", "error_pct", "correct_pct")
+    assert sorted(found.collect()) == [("", 1, 25, 0), ("A", 0, 0, 25), ("a", 0.5, 25, 25)]
+
+
+def test_importance_is_mean_gain_or_absolute_weight_with_ties_by_name(frame):
+    splits = [("numeric", "b", 1.0), ("numeric", "b", 3.0), ("category", "a", 2.0), ("leaf", "", 0.0)]
+    trees = split_importance(frame("kind string, feature string, gain double", splits), ["a", "b", "c"])
+    assert rows(rank_inputs(trees).drop("in_top_ten")) == [("a", 1, 0.5, 1), ("b", 2, 0.5, 2), ("c", 0, 0, 3)]
+    terms = frame("term string, kind string, weight double", [("base", "intercept", 9.0), ("x", "numeric", -2.0)])
+    assert rows(term_importance(terms)) == [("x", None, 2)]
