@@ -1,7 +1,8 @@
 """Packing documents, in their order, into training sequences with the cheapest cuts.
 
 The order is divided into shards of similar size, which are packed independently after one shuffle. A task
-streams through its shards, so its memory is bounded by ``RUN_TOKENS`` and the longest document.
+streams through its shards, so its memory is bounded by ``RUN_TOKENS`` and the longest document. The copies of a
+much repeated row travel as counts, and are spread over as many shards as they fill.
 """
 
 import itertools
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from holdfast.functions import sql
 from holdfast.llm.tables import uniform
 from holdfast.llm.tokens import Encoder, Vocabulary
+from holdfast.operators.lookups import look_up
+from holdfast.runtime import cut_lineage
 
 MAX_SHARDS = 32_768
 SAMPLES_PER_SHARD = 8
 # Cuts are optimised together over whole documents of about this many ids, or to the end of the shard.
 RUN_TOKENS = 1 << 21
+ORDER = ("doc_id", "text_hash", "first_copy")
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -92,7 +96,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, rule: PackingRule =
     null or empty text is the separator alone.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    keyed = texts.withColumn("text_hash", F.xxhash64("text"))
+    keyed = _in_lots(texts, rule.shard_bytes // SAMPLES_PER_SHARD).withColumn("text_hash", F.xxhash64("text"))
     sharded = keyed.withColumn("shard", F.expr(_shard_number(keyed, rule.shard_bytes)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, rule: PackingRule =
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text_hash")
+    ordered = sharded.repartition("shard").sortWithinPartitions("shard", *ORDER)
     return ordered.mapInArrow(pack, PIECE_SCHEMA)
 
 
@@ -115,31 +119,54 @@ def assemble_sequences(pieces: DataFrame, window: int = PackingRule.window, padd
     return gathered.selectExpr("sequence_id", f"{ids} AS ids", "p.length AS piece_lengths")
 
 
+def _in_lots(texts: DataFrame, lot_bytes: int) -> DataFrame:
+    """Rows that each stand for some ``copies`` of a row of ``texts``, from its ``first_copy`` on.
+
+    Copies that together exceed ``lot_bytes`` are counted, and dealt into lots of that size. Every other row is a
+    lot of its own, and its text is not shuffled for the count.
+    """
+    size = "(octet_length(text) + 1L)"
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    judged = hashed.groupBy("row_hash").agg(F.expr(f"count(*) > 1 AND sum({size}) > {lot_bytes} AS is_crowded"))
+    crowded = cut_lineage(judged.where("is_crowded").select("row_hash"))
+    alone = ["doc_id", "text", "0L AS first_copy", "1L AS copies"]
+    if crowded.isEmpty():
+        return texts.selectExpr(*alone)
+
+    counted = look_up(hashed, crowded, ["row_hash"], "left_semi", row_id="row_hash").groupBy("doc_id", "text").count()
+    sized = counted.selectExpr("*", f"greatest({lot_bytes} DIV {size}, 1) AS lot_size")
+    dealt = sized.selectExpr("*", "explode(sequence(0L, count - 1, lot_size)) AS first_copy")
+    lots = dealt.selectExpr("doc_id", "text", "first_copy", "least(lot_size, count - first_copy) AS copies")
+    return look_up(hashed, crowded, ["row_hash"], "left_anti", row_id="row_hash").selectExpr(*alone).unionByName(lots)
+
+
 def _shard_number(keyed: DataFrame, shard_bytes: int) -> str:
     """SQL for a shard that rises with the order, from a bounded sample drawn in proportion to the texts' bytes.
 
     A corpus of over ``MAX_SHARDS`` times ``shard_bytes`` gets larger shards.
     """
-    priority = f"{uniform('doc_id', 'text_hash')} / (octet_length(text) + 1) AS priority"
-    drawn = keyed.selectExpr(priority, "doc_id", "text_hash").where(f"priority * {shard_bytes} < {SAMPLES_PER_SHARD}")
+    priority = f"{uniform(*ORDER)} / (copies * (octet_length(text) + 1L)) AS priority"
+    drawn = keyed.selectExpr(priority, *ORDER).where(f"priority * {shard_bytes} < {SAMPLES_PER_SHARD}")
     sample = drawn.distinct().orderBy("priority").limit(MAX_SHARDS * SAMPLES_PER_SHARD).drop("priority")
-    starts = sample.orderBy("doc_id", "text_hash").collect()[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]
+    starts = sample.orderBy(*ORDER).collect()[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]
     if not starts:
         return "0"
 
-    def sort_key(doc_id: str, text_hash: str) -> str:
-        return sql.struct({"doc_id": f"bigint({doc_id})", "text_hash": f"bigint({text_hash})"})
+    def sort_key(values: Iterable[str]) -> str:
+        return sql.struct({column: f"bigint({value})" for column, value in zip(ORDER, values, strict=True)})
 
-    ascending = sql.array(sort_key(*map(sql.literal, start)) for start in starts)
-    return sql.sorted_position(sort_key("doc_id", "text_hash"), ascending, len(starts))
+    ascending = sql.array(sort_key(map(sql.literal, start)) for start in starts)
+    return sql.sorted_position(sort_key(ORDER), ascending, len(starts))
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
-    """The shard, id and token ids of each document."""
+    """The shard, id and token ids of each copy of each document."""
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(vocabulary)
-        yield from zip(batch["shard"].tolist(), batch["doc_id"].tolist(), encoder.encode(batch["text"]), strict=True)
+        documents = zip(batch["shard"].tolist(), batch["doc_id"].tolist(), encoder.encode(batch["text"]), strict=True)
+        for document, copies in zip(documents, batch["copies"].tolist(), strict=True):
+            yield from itertools.repeat(document, copies)
 
 
 def _runs(documents: Iterable[tuple], separator_id: int) -> Iterator[tuple[list, list[np.ndarray]]]:

@@ -89,6 +89,22 @@ def test_odd_rows_come_back_in_order_from_any_layout(encoder, documents, monkeyp
         assert sequence.ids == content + b"\7\0\0\0" * (64 - filled[sequence.sequence_id])
 
 
+@pytest.mark.parametrize("repeated", [(7, "The same row again. And again."), (None, None)])
+def test_the_copies_of_one_row_are_spread_over_shards_in_any_layout(encoder, documents, repeated):
+    rows = [repeated] * 6_000 + [(number, f"Text number {number}.") for number in range(8, 40)]
+    rule = packing.PackingRule(window=64, shard_bytes=500 * (len(repeated[1] or "") + 1))
+    pieces, again = (
+        packing.pack_documents(docs, encoder.vocabulary, rule).orderBy("sequence_id", "offset").collect()
+        for docs in (documents(rows), documents(rows[::-1]).repartition(5))
+    )
+    expected = [number for _, text in rows for number in (*plain_ids(encoder, text), 0)]
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == [doc_id for doc_id, _ in rows]
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(pieces) / 8
+    assert_sequences_are_gapless(pieces, 64)
+    assert again == pieces
+
+
 def test_cuts_fall_between_sentences_where_that_costs_no_sequence(encoder, documents):
     docs = documents([(1, "This sentence has exactly seven words. " * 9 + "The end.")])
     pieces = packing.pack_documents(docs, encoder.vocabulary, packing.PackingRule(window=30)).collect()
