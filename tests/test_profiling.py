@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from holdfast.operators import correlation, distributions, profile
@@ -66,6 +67,16 @@ def test_spearman_ranks_each_pair_over_its_own_rows(frame):
     assert (found["b", "b"], found["a", "constant"], found["a", "empty"]) == ((4, 1), (5, None), (0, None))
 
 
+def test_spearman_of_a_hundred_columns_is_summed_in_several_steps(frame):
+    width, random = 100, np.random.default_rng(0)
+    values = random.integers(0, 12, size=(3 * correlation.RANKS_AT_ONCE // width**2, width)).astype(float)
+    values[random.random(values.shape) < 0.1] = NAN
+    df = frame(", ".join(f"c{i} double" for i in range(width)), values.tolist())
+    found = correlation.spearman_matrix(df, df.columns).toPandas()
+    matrix = found.pivot(index="column_a", columns="column_b", values="spearman").loc[df.columns, df.columns]
+    np.testing.assert_allclose(matrix, pd.DataFrame(values).corr("spearman"), atol=1e-12)
+
+
 def test_pearson_matrix_is_accurate_far_from_zero(frame):
     values = np.random.default_rng(0).normal(size=(200, 3)) @ np.triu(np.ones((3, 3))) + 1e9
     df = frame("a double, b double, c double", values.tolist()).repartition(3).selectExpr("*", "0.1D AS constant")
