@@ -25,7 +25,7 @@ from holdfast.sources.files import read_csv, write_csv
 # For results that are read as coefficients or exact probabilities, and not only as a ranking.
 TIGHT_TOLERANCE = 1e-9
 
-_LOGISTIC_GRIDS = SHOP.models["logistic"]["grids"]
+_LOGISTIC_GRIDS = searches.EXHAUSTIVE_MODELS["logistic"]["grids"]
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,10 @@ def test_early_stopping(result, holdout):
     assert scored.validation_auc.min() >= 0.8
 
 
-@pytest.mark.slow
 def test_grid_search(result):
     trials = result(training.grid_search_cv)
     assert len(trials.drop_duplicates(["penalty", "c"])) == 10
+    assert set(trials.penalty) == {"l1", "l2"} and set(trials.c) == {0.1, 0.5, 1, 5, 10}
     assert list(trials.index[trials.is_best]) == list(trials.holdout_auc.dropna().index) == [trials.mean_auc.idxmax()]
     assert trials[["mean_auc", "mean_train_auc", "holdout_auc"]].min(axis=None) >= 0.8
 
