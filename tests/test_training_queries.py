@@ -56,10 +56,10 @@ def test_grid_search(result):
     assert trials[["mean_auc", "mean_train_auc", "holdout_auc"]].min(axis=None) >= 0.8
 
 
-@pytest.mark.slow
 def test_sampled_fine_tuning(result):
     trials = result(training.sampled_fine_tune)
     assert len(trials.drop_duplicates(["c", "iteration_limit"])) == 10
+    assert set(trials.c) <= {0.8, 1, 1.2, 1.5, 2} and set(trials.iteration_limit) <= {800, 1000, 1200}
     assert list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
     assert trials.mean_auc.min() >= 0.8
 
