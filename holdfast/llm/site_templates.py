@@ -14,10 +14,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.kernels import each_text
+from holdfast.llm.kernels import each_bytes, each_text
 from holdfast.llm.page_outline import Subtree, outline
 from holdfast.llm.urls import host_of
-from holdfast.operators.lookups import look_up
+from holdfast.operators.lookups import fits_broadcast, look_up
 from holdfast.runtime import cut_lineage
 
 
@@ -25,6 +25,7 @@ from holdfast.runtime import cut_lineage
 class TemplateRule:
     """A subtree is template if it is on ``min_pages`` different pages of a host and on ``min_share`` of them.
 
+    On ``many_pages`` it is template whatever its share, as is the banner of one section of a very large host.
     Articles quote and repeat each other, so inside the article a single block must be on ``article_share`` of the
     pages, and a subtree of several blocks on half that share.
     """
@@ -32,29 +33,15 @@ class TemplateRule:
     min_pages: int = 3
     min_share: float = 0.02
     article_share: float = 0.8
+    many_pages: int = 100
 
 
 def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """One row for each ``host`` that has a ``template``: its recurring subtrees' ``digest`` and ``share`` of pages.
+    """One row for each subtree of a host's template: ``host``, ``digest``, and its ``share`` of the host's pages.
 
     Pages that differ only in their furniture count once, so copies of an article do not turn it into template.
-    However large a host is, its template has at most ``1 / min_share`` times the subtrees of its average page.
     """
-
-    def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, digests = zip(*(_page_digests(outline(html)) for html in each_text(batch["html"])))
-            columns = [batch["host"], pa.array(contents, pa.int64()), pa.array(digests, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, names=["host", "content", "digests"])
-
-    hosted = pages.selectExpr(f"{host_of('url')} AS host", "html").where("host != '' AND html != ''")
-    hashed = hosted.mapInArrow(hash_subtrees, "host string, content bigint, digests array<bigint>")
-    distinct = cut_lineage(hashed.groupBy("host", "content").agg(F.min("digests").alias("digests")))
-    counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
-    totals = distinct.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= rule.min_pages)
-    recurring = look_up(counts.where(F.col("count") >= rule.min_pages), totals, ["host"], "inner")
-    shares = recurring.selectExpr("host", "digest", "count / pages AS share").where(F.col("share") >= rule.min_share)
-    return shares.groupBy("host").agg(F.expr("collect_list(struct(digest, share)) AS template"))
+    return _recurring_subtrees(cut_lineage(_hash_pages(pages)), rule)
 
 
 def extract_main_text(
@@ -64,33 +51,43 @@ def extract_main_text(
 
     Blocks are joined in page order by two line feeds. Null or textless HTML gives empty text, and a page without
     a host has no template. ``templates`` may come from an earlier crawl; by default they are found in ``pages``.
+    They are broadcast if they are small, which spares a shuffle of the HTML. Otherwise each page is joined to just
+    those of their subtrees that it holds, so a host's template may be of any size.
     """
+    hosted = pages.selectExpr("page_id", "url", "html", f"{host_of('url')} AS host")
+    hashed, by_host = _hash_pages(pages), None
+    if templates is None:
+        hashed = cut_lineage(hashed)
+        templates = _recurring_subtrees(hashed, rule)
+    templates = cut_lineage(templates)
+    if fits_broadcast(templates):
+        by_host = pages.sparkSession.sparkContext.broadcast(_shares_by_host(templates.toArrow()))
+    else:
+        hosted = _with_template(hosted, hashed, templates)
+
+    def page_shares(batch: pa.RecordBatch) -> Iterator[Mapping[int, float]]:
+        if by_host is not None:
+            return (by_host.value.get(host, {}) for host in each_bytes(batch["host"]))
+        return ({entry["digest"]: entry["share"] for entry in template.as_py() or ()} for template in batch["template"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares_by_host, results = {}, []
-            for host, template, html in zip(batch["host"].tolist(), batch["template"], each_text(batch["html"])):
-                if host not in shares_by_host:
-                    shares_by_host[host] = {entry["digest"]: entry["share"] for entry in template.as_py() or ()}
-                results.append(main_text(outline(html), shares_by_host[host], rule))
-            texts, deleted = zip(*results)
+            paired = zip(each_text(batch["html"]), page_shares(batch))
+            texts, deleted = zip(*(main_text(outline(html), shares, rule) for html, shares in paired))
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(deleted, pa.int64())]
             yield pa.record_batch(columns, names=["page_id", "url", "text", "template_blocks"])
 
-    hosted = pages.selectExpr("page_id", "url", "html", f"{host_of('url')} AS host")
-    templates = find_templates(pages, rule) if templates is None else templates
-    joined = look_up(hosted, templates, ["host"], row_id="page_id")
-    return joined.mapInArrow(extract, hosted.selectExpr("page_id", "url", "'' AS text", "0L AS template_blocks").schema)
+    return hosted.mapInArrow(extract, hosted.selectExpr("page_id", "url", "'' AS text", "0L AS template_blocks").schema)
 
 
 def main_text(subtrees: Sequence[Subtree], shares: Mapping[int, float], rule: TemplateRule) -> tuple[str, int]:
-    """The main text of one page, given the shares of its host's recurring subtrees, and the blocks deleted as such."""
+    """The main text of one page, given the shares of its host's template subtrees, and the blocks deleted as such."""
     content = _content_blocks(subtrees)
     roots, is_delimited = _article(subtrees, content, shares)
     article = _below(subtrees, roots)
 
     def needed_share(subtree: Subtree) -> float:
-        return rule.article_share / min(subtree.blocks, 2) if subtree in article else rule.min_share
+        return rule.article_share / min(subtree.blocks, 2) if subtree in article else 0
 
     around = {ancestor for root in roots for ancestor in _ancestors(root)}
     recurring = {s for s in subtrees if s.digest in shares and s not in around and shares[s.digest] >= needed_share(s)}
@@ -106,6 +103,46 @@ def main_text(subtrees: Sequence[Subtree], shares: Mapping[int, float], rule: Te
     return "\n\n".join(kept), sum(1 for subtree in template if subtree.text)
 
 
+def _hash_pages(pages: DataFrame) -> DataFrame:
+    """For each page with a ``host``: hashes of the ``page`` and its ``content``, and its subtrees' ``digests``."""
+
+    def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, digests = zip(*(_page_digests(outline(html)) for html in each_text(batch["html"])))
+            hashes = [pa.array(contents, pa.int64()), pa.array(digests, pa.list_(pa.int64()))]
+            yield pa.record_batch([batch["host"], batch["page"], *hashes], names=["host", "page", "content", "digests"])
+
+    hosted = pages.selectExpr(f"{host_of('url')} AS host", "html").where("host != '' AND html != ''")
+    keyed = hosted.withColumn("page", F.xxhash64("html"))
+    return keyed.mapInArrow(hash_subtrees, "host string, page bigint, content bigint, digests array<bigint>")
+
+
+def _recurring_subtrees(hashed: DataFrame, rule: TemplateRule) -> DataFrame:
+    distinct = hashed.groupBy("host", "content").agg(F.min("digests").alias("digests"))
+    counts = distinct.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
+    totals = distinct.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= rule.min_pages)
+    recurring = look_up(counts.where(F.col("count") >= rule.min_pages), totals, ["host"], "inner")
+    share = F.col("count") / F.col("pages")
+    is_template = (share >= rule.min_share) | (F.col("count") >= rule.many_pages)
+    return recurring.where(is_template).select("host", "digest", share.alias("share"))
+
+
+def _shares_by_host(templates: pa.Table) -> dict[bytes, dict[int, float]]:
+    by_host, hosts = {}, each_bytes(templates["host"])
+    for host, digest, share in zip(hosts, templates["digest"].to_pylist(), templates["share"].to_pylist()):
+        by_host.setdefault(host, {})[digest] = share
+    return by_host
+
+
+def _with_template(hosted: DataFrame, hashed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page a ``template``: the ``digest`` and ``share`` of its subtrees that are in ``templates``."""
+    subtrees = hashed.select("host", "page", F.explode("digests").alias("digest"))
+    found = look_up(subtrees, templates, ["host", "digest"], "inner", broadcast=False, row_id="page")
+    by_page = found.groupBy("host", "page").agg(F.expr("collect_set(struct(digest, share)) AS template"))
+    keyed = hosted.withColumn("page", F.xxhash64("html"))
+    return look_up(keyed, by_page, ["host", "page"], broadcast=False, row_id="page_id")
+
+
 def _page_digests(subtrees: Sequence[Subtree]) -> tuple[int, list[int]]:
     """A hash of the page without its furniture, and the distinct hashes of all its subtrees."""
     content = xxhash.xxh3_64_intdigest(str([block.digest for block in _content_blocks(subtrees)])) >> 1

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm import queries
 from holdfast.llm.page_outline import outline
-from holdfast.llm.site_templates import TemplateRule, extract_main_text, main_text
+from holdfast.llm.site_templates import TemplateRule, extract_main_text, find_templates, main_text
 
 SCRAPS = "<p> </p> <div> </div> <li> <td> <h1> <article> <nav> <script> </script> <svg/> <!-- --> <![x < > & &#0; a b"
 
@@ -79,6 +79,32 @@ def test_recurring_subtrees_go_but_copied_articles_and_shared_lines_stay(frame,
     assert {row.template_blocks for row in found if row.page_id in range(20)} == {6}
 
 
+def test_a_banner_on_many_pages_goes_however_large_the_host(frame, at_any_size):
+    # The pages are made up for the test. Both extra lines are on under 2% of the large host's pages.
+    def page(number, host, extra, is_kept):
+        story = [f"The first paragraph of story {number} is a long one.", f"More on {number}."]
+        markup = f"<div><p>{story[0]}<p>{story[1]}</div><div>{extra}</div>"
+        return (number, f"http://{host}/{number}", markup), "\n\n".join(story + [extra] * is_kept)
+
+    cases = [page(n, "big.example", "Section banner", False) for n in range(100)]
+    cases += [page(n, "big.example", "A shared note", True) for n in range(100, 199)]
+    cases += [page(n, "big.example", "", False) for n in range(199, 5100)]
+    cases += [cases[0], page(0, "other.example", "Section banner", True)]
+
+    found = extract_main_text(frame("page_id bigint, url string, html string", [row for row, _ in cases])).collect()
+    assert sum(row.template_blocks for row in found) == 101
+    assert Counter(row[:3] for row in found) == Counter((*row[:2], text) for row, text in cases)
+
+
+def test_templates_of_an_earlier_crawl_apply_to_new_pages(frame, at_any_size):
+    def crawl(numbers):
+        rows = [(n, f"http://big.example/{n}", unmarked_page(f"Story {n}", [f"The text of {n}."])) for n in numbers]
+        return frame("page_id bigint, url string, html string", rows)
+
+    [found] = extract_main_text(crawl([9]), templates=find_templates(crawl(range(3)))).collect()
+    assert found.text == "Story 9\n\nThe text of 9."
+
+
 def test_an_empty_table_has_no_pages(frame):
     assert extract_main_text(frame("page_id bigint, url string, html string", [])).isEmpty()
 
