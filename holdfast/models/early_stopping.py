@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions import numeric, sql
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees
-from holdfast.models.training import Classifier, TrainingSet, VectorModel, settle, training_set
+from holdfast.models.training import Classifier, TrainingSet, VectorModel, as_vectors, settle, training_set
 from holdfast.models.trees import TreeEnsemble
 from holdfast.operators import curves
 from holdfast.operators.columns import Roles, with_formulas
@@ -78,7 +78,7 @@ def boost_until_no_gain(
 def boosting_rounds(data: TrainingSet, family: BoostedTrees) -> Iterator[VectorModel]:
     """An endless series of regression trees, each fitted to the logistic residuals of those before it."""
     weight = balanced_weight("label", data.sizes) if family.balanced else "1D"
-    rows = data.vectors.selectExpr("id", "label", "features", f"{weight} AS weight", "0D AS margin")
+    rows = as_vectors(data.vectors).selectExpr("id", "label", "features", f"{weight} AS weight", "0D AS margin")
     settings = {"maxDepth": family.max_depth, "minInstancesPerNode": family.min_leaf_rows, "seed": family.seed}
     learner = DecisionTreeRegressor(labelCol="residual", weightCol="weight", **settings)
     # The loss curves by at most a quarter, so four times the residual never overshoots.
