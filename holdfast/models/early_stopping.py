@@ -1,18 +1,21 @@
 """Boosting until the validation ROC-AUC stops improving."""
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
+from holdfast.models import boosting
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees
+from holdfast.models.roc_areas import roc_aucs
 from holdfast.models.training import Classifier, TrainingSet, VectorModel, as_vectors, settle, training_set
-from holdfast.models.trees import TreeEnsemble
-from holdfast.operators import curves
+from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.operators.columns import Roles, with_formulas
 from holdfast.operators.splitting import balanced_weight
 from holdfast.runtime import cut_lineage, in_parallel, spread
@@ -42,14 +45,18 @@ def best_round(aucs: Sequence[float | None], patience: int) -> int:
     return best + 1
 
 
-def staged_roc_auc(model: TreeEnsemble, rows: DataFrame, label: str) -> list[float | None]:
-    """The exact ROC-AUC after each tree, all from one pass over the rows."""
-    staged = model.with_staged_margins(rows).selectExpr(
-        f"{sql.name(label)} AS y_true", "posexplode_outer(margins) AS (tree_no, margin)"
+def staged_roc_auc(model: TreeEnsemble, rows: DataFrame, label: str, skip: int = 0) -> list[float | None]:
+    """The exact ROC-AUC after each tree but the first ``skip``, all measured together."""
+    numbered = with_formulas(rows, {"_row": f"xxhash64({model.inputs()})"})
+    scored = model.with_staged_margins(numbered, skip).selectExpr(
+        "0 AS group_no",
+        "_row AS id",
+        f"{sql.name(label)} AS y_true",
+        f"transform(margins, margin -> {numeric.sigmoid('margin')}) AS y_probs",
     )
-    scored = staged.selectExpr("tree_no", "y_true", f"{numeric.sigmoid('margin')} AS y_prob")
-    aucs = dict(curves.measure(scored, ["tree_no"]).select("tree_no", "roc_auc").collect())
-    return [aucs.get(tree_no) for tree_no in range(len(model.trees))]
+    stages, row_count = len(model.trees) - skip, rows.count()
+    aucs = roc_aucs(scored, stages, row_count, row_count)
+    return [aucs.get((0, stage)) for stage in range(stages)]
 
 
 def boost_until_no_gain(
@@ -64,17 +71,41 @@ def boost_until_no_gain(
     spark, train = train.sparkSession, settle(train, roles)
     preparation = recipe.fit(train)
     validation = spread(cut_lineage(preparation.transform(validation)))
-    rounds = boosting_rounds(training_set(preparation.transform(train), roles), family)
-
-    trees, best = [], 1
-    while (needed := min(family.trees, best + patience) - len(trees)) > 0:
-        fitted = itertools.islice(rounds, needed)
-        trees += in_parallel(spark, lambda tree: open_model(spark, tree, family.learning_rate).trees[0], fitted)
-        aucs = staged_roc_auc(TreeEnsemble(trees), validation, roles.label)
-        best = best_round(aucs, patience)
+    data, step = training_set(preparation.transform(train), roles), float(family.learning_rate)
+    if family.row_share == 1 and data.is_worth_packing and boosting.can_bin(family, len(data.inputs)):
+        weights, steps = data.class_weights(family), [step] * family.trees
+        rounds = boosting.boost(data.vectors, data.sizes, weights, family, steps, boosting.log_odds_residuals)
+    else:
+        rounds = boosting_rounds(data, family)
+
+    def opened(tree: boosting.Branch | VectorModel) -> Node:
+        is_binned = isinstance(tree, boosting.Branch)
+        return _named(tree, data.inputs, step) if is_binned else open_model(spark, tree, step).trees[0]
+
+    trees, aucs, best = [], [], 1
+    with closing(rounds):
+        while (needed := min(family.trees, best + patience) - len(trees)) > 0:
+            trees += in_parallel(spark, opened, itertools.islice(rounds, needed))
+            aucs += staged_roc_auc(TreeEnsemble(trees), validation, roles.label, skip=len(aucs))
+            best = best_round(aucs, patience)
     return StoppedBoosting(Classifier(preparation, TreeEnsemble(trees[:best])), best, len(trees), aucs[best - 1])
 
 
+def _named(node: boosting.Branch, inputs: Sequence[str], step: float) -> Node:
+    """A round's tree over named columns, with its outputs times ``step`` as log-odds."""
+    if not node.children:
+        return Node(node.weight, step * node.mean)
+    return Node(
+        node.weight,
+        feature=inputs[node.feature],
+        threshold=math.nextafter(node.threshold, math.inf),
+        missing_left=node.threshold >= 0,
+        gain=node.gain * node.weight,
+        left=_named(node.children[0], inputs, step),
+        right=_named(node.children[1], inputs, step),
+    )
+
+
 def boosting_rounds(data: TrainingSet, family: BoostedTrees) -> Iterator[VectorModel]:
     """An endless series of regression trees, each fitted to the logistic residuals of those before it."""
     weight = balanced_weight("label", data.sizes) if family.balanced else "1D"
