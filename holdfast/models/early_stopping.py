@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import numeric, sql
 from holdfast.models import boosting
+from holdfast.models.bins import Branch
 from holdfast.models.conversion import open_model
 from holdfast.models.families import BoostedTrees
 from holdfast.models.roc_areas import roc_aucs
@@ -78,8 +79,8 @@ def boost_until_no_gain(
     else:
         rounds = boosting_rounds(data, family)
 
-    def opened(tree: boosting.Branch | VectorModel) -> Node:
-        is_binned = isinstance(tree, boosting.Branch)
+    def opened(tree: Branch | VectorModel) -> Node:
+        is_binned = isinstance(tree, Branch)
         return _named(tree, data.inputs, step) if is_binned else open_model(spark, tree, step).trees[0]
 
     trees, aucs, best = [], [], 1
@@ -91,7 +92,7 @@ def boost_until_no_gain(
     return StoppedBoosting(Classifier(preparation, TreeEnsemble(trees[:best])), best, len(trees), aucs[best - 1])
 
 
-def _named(node: boosting.Branch, inputs: Sequence[str], step: float) -> Node:
+def _named(node: Branch, inputs: Sequence[str], step: float) -> Node:
     """A round's tree over named columns, with its outputs times ``step`` as log-odds."""
     if not node.children:
         return Node(node.weight, step * node.mean)

@@ -1,6 +1,7 @@
 """Rows and switches for checking how large tables are fitted against how small ones are."""
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import blocks
@@ -22,3 +23,10 @@ def use_blocks(monkeypatch: pytest.MonkeyPatch, learner: type) -> None:
     monkeypatch.setattr(blocks, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(blocks, "ROWS_PER_TASK", 6_000)
     monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("The rows were not fitted as blocks."))
+
+
+def record_passes(monkeypatch: pytest.MonkeyPatch) -> list[RDD]:
+    """A list that gets an entry for each job over blocks from now on."""
+    passes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: passes.append(rdd) or collect(rdd))
+    return passes
