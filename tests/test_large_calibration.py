@@ -8,8 +8,9 @@ from holdfast.models import preparations
 from holdfast.models.calibration import CalibratedClassifier, calibrate
 from holdfast.models.families import BoostedTrees
 from holdfast.models.tuning import CrossValidation
+from holdfast.stages import encoding
 from tests.helpers import column
-from tests.large_fits import ROLES, drawn_rows, use_blocks
+from tests.large_fits import ROLES, drawn_rows, record_passes, use_blocks
 
 
 def test_a_model_calibrated_on_bins_meets_the_rate_and_survives_saving(spark, monkeypatch, tmp_path):
@@ -20,3 +21,21 @@ def test_a_model_calibrated_on_bins_meets_the_rate_and_survives_saving(spark, mo
     probabilities = column(model.transform(rows), "probability")
     assert column(CalibratedClassifier.load(path).transform(rows), "probability") == probabilities
     assert np.mean(probabilities) == pytest.approx(np.mean(column(rows, "y")), abs=0.01)
+
+
+def test_the_members_share_their_passes_and_score_without_joins(spark, monkeypatch):
+    use_blocks(monkeypatch, GBTClassifier)
+    rows, passes = drawn_rows(spark).selectExpr("id", "y", "x", "string(level) AS level"), record_passes(monkeypatch)
+    model = calibrate(CrossValidation(rows, ROLES, preparations.compact, 2), BoostedTrees(trees=1, max_depth=2))
+    assert (len(model.members), len(passes)) == (2, 2)
+    assert "Join" not in model.transform(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("odd_level", ["concat('it', chr(39), chr(92), '$', '{x}')", "string(X'FF')"])
+def test_rates_in_formulas_equal_joined_rates(spark, monkeypatch, odd_level):
+    level = f"array('a', 'A', '', NULL, {odd_level}, 'unseen')[int(id % 6)] AS level"
+    rows = spark.range(0, 60, 1, 1).selectExpr("id", "int(id % 7 < id % 6) AS y", level)
+    learner, seen = encoding.LevelRates(["level"], "y"), rows.where("id % 6 < 5")
+    inline = column(learner.fit(seen).transform(rows), "level")
+    monkeypatch.setattr(encoding, "MAX_INLINE_RATES", 0)
+    assert inline == column(learner.fit(seen).transform(rows), "level")
